@@ -188,3 +188,24 @@ def usage_by_feature_model(logs: DataFrame, window: int | None = None) -> DataFr
     return out.withColumn(
         "out_in_ratio",
         F.when(F.col("tokens_in") != 0, F.col("tokens_out") / F.col("tokens_in")))
+
+
+def price_requests(logs: DataFrame, in_price=3, out_price=15) -> DataFrame:
+    """Every response re-priced exactly, with a flag where the logged cost disagrees."""
+    from chatlens.functions.scoring import price
+    rows = logs.where((F.col("event") == "response_sent") & F.col("tokens_in").isNotNull()
+                      & F.col("tokens_out").isNotNull())
+    cost = price(F.col("tokens_in"), F.col("tokens_out"), in_price, out_price)
+    priced = rows.select("ts", "correlation_id", "model", "tokens_in", "tokens_out",
+                         cost.alias("cost_usd"), F.col("cost_usd").alias("logged_cost_usd"))
+    mismatch = (F.col("logged_cost_usd").isNull()
+                | (F.abs(F.col("logged_cost_usd") - F.col("cost_usd").cast("double")) > F.lit(0.0000005)))
+    return priced.withColumn("mismatch", mismatch)
+
+
+def flag_doubtful_answers(logs: DataFrame) -> DataFrame:
+    """Each response fact with whether its preview looks doubtful."""
+    from chatlens.functions.scoring import doubtful_answer
+    facts = response_facts(logs)
+    return facts.select("ts", "correlation_id", "feature",
+                        doubtful_answer(F.col("answer_preview")).alias("doubtful"))
