@@ -107,7 +107,7 @@ def ordered_logs(logs: DataFrame) -> DataFrame:
     timed = logs.where(F.col("ts").isNotNull())
     order = [F.col("ts").asc(), F.col("correlation_id").asc_nulls_first(),
              F.col("event").asc_nulls_first()]
-    numbered = global_row_number(timed, order, "position")
+    numbered = global_row_number(timed, order, "position", F.unix_micros("ts"))
     return numbered.select("position", *LOG_COLUMNS)
 
 
@@ -158,24 +158,30 @@ def enrich_log_context(logs: DataFrame,
     return joined.select(*[filled.get(c, F.col(c)).alias(c) for c in LOG_COLUMNS])
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str,
+                      split_key: Column) -> DataFrame:
     """Number rows 1..n in ``order`` without funnelling them through one task.
 
-    Rows are range-partitioned on the sort key and sorted within each
-    partition; a row's number is its index in its partition plus the number
-    of rows in all earlier partitions. Only the per-partition counts (one
-    row per partition) are brought together.
+    ``split_key`` is a long that never decreases along ``order``. A few of
+    its quantiles (a small driver-side result) cut the rows into ranges; a
+    row's range depends only on its own key, so every pass over the data
+    agrees. Rows are numbered inside their range by a window partitioned by
+    the range, and offset by the sizes of all earlier ranges (one row per
+    range).
     """
-    parts = df.sparkSession.sparkContext.defaultParallelism
-    local = (df.repartitionByRange(parts, *order)
-             .sortWithinPartitions(*order)
-             .withColumn("_pid", F.spark_partition_id())
-             .withColumn("_mid", F.monotonically_increasing_id()))
-    local = local.withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, F.col("_offset") + F.col("_idx") + F.lit(1))
-            .drop("_pid", "_mid", "_idx", "_offset"))
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1) * 4
+    keyed = df.withColumn("_k", split_key)
+    probs = [i / parts for i in range(1, parts)]
+    cuts = sorted(set(v for v in keyed.approxQuantile("_k", probs, 0.001) if v is not None))
+    if cuts:
+        rng = F.size(F.filter(F.array(*[F.lit(int(c)).cast("long") for c in cuts]),
+                              lambda c: c <= F.col("_k")))
+    else:
+        rng = F.lit(0)
+    keyed = keyed.withColumn("_r", rng)
+    sizes = keyed.groupBy("_r").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_r", (F.sum("_n").over(Window.orderBy("_r")) - F.col("_n")).alias("_offset"))
+    local = keyed.withColumn("_idx", F.row_number().over(Window.partitionBy("_r").orderBy(*order)))
+    return (local.join(F.broadcast(offsets), "_r")
+            .withColumn(name, F.col("_offset") + F.col("_idx"))
+            .drop("_k", "_r", "_idx", "_offset"))

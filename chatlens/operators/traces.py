@@ -46,7 +46,11 @@ def trace_catalog(logs: DataFrame, window: int | None = None, tz: str = "UTC+7")
         "correlation_id", "ts", F.lit("failed").alias("status"),
         F.col("latency_ms").alias("duration_ms"), "error_type", F.lit(1).alias("_grp"))
     both = ok.unionByName(bad)
-    numbered = global_row_number(both, [F.col("_grp"), F.col("ts")], "entry_no")
+    # Ties in ts may be numbered in any order; the extra keys only make
+    # reruns agree.
+    numbered = global_row_number(both, [F.col("_grp"), F.col("ts"), F.col("correlation_id"),
+                                        F.col("duration_ms"), F.col("error_type")], "entry_no",
+                                 F.col("_grp").cast("long") * F.lit(1 << 56) + F.unix_micros("ts"))
     return numbered.select("entry_no", "correlation_id", "ts",
                            tc.local_clock("ts", tz).alias("local_time"), "status",
                            "duration_ms", "error_type")

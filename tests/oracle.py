@@ -38,17 +38,17 @@ def norm(value, digits: int = 9):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
+    if hasattr(value, "asDict"):
+        return norm(value.asDict(recursive=False), digits)
     if isinstance(value, dict):
         return tuple(sorted((k, norm(v, digits)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(norm(v, digits) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(norm(v, digits) for v in value)
     return value
 
 
 def rows_of_spark(df, digits=9):
-    return [tuple(norm(v, digits) for v in row) for row in df.collect()]
+    return [tuple(norm(v, digits) for v in tuple(row)) for row in df.collect()]
 
 
 def rows_of_duck(con, sql, digits=9):
