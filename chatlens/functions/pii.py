@@ -31,6 +31,25 @@ DEFAULT_RULES: list[tuple[str, str, bool]] = [
 ]
 
 _WORD = r"\p{L}\p{N}_"
+_W = f"[{_WORD}]"
+_S = r"[\s\x{1c}-\x{1f}]"
+
+# The same six rules written for Java's engine. Each word boundary of the
+# rules above borders a digit or a letter on one side, so it is spelled as
+# a one-sided look-around, which is much cheaper than a general boundary.
+# The address keywords that end in '.' and spaces need a word character
+# next; the others need a non-word character next.
+JAVA_DEFAULT_RULES: list[tuple[str, str]] = [
+    ("EMAIL", r"(?U)[\p{L}\p{N}_.-]+@[\p{L}\p{N}_.-]+\.[\p{L}\p{N}_]+"),
+    ("PHONE_VN", r"(?U)(?:\+84|0)[ .-]?\p{Nd}{3}[ .-]?\p{Nd}{3}[ .-]?\p{Nd}{3,4}"),
+    ("CCCD", rf"(?U)(?<!{_W})\p{{Nd}}{{12}}(?!{_W})"),
+    ("CREDIT_CARD", rf"(?U)(?<!{_W})\p{{Nd}}{{4}}[- ]?\p{{Nd}}{{4}}[- ]?\p{{Nd}}{{4}}[- ]?\p{{Nd}}{{4}}(?!{_W})"),
+    ("PASSPORT", rf"(?U)(?<!{_W})[A-Z][0-9]{{7}}(?!{_W})"),
+    ("VN_ADDRESS",
+     rf"(?iU)(?<!{_W})(?:\p{{Nd}}{{1,4}}[\p{{L}}\p{{N}}_/-]*{_S}+)?"
+     rf"(?:(?:duong|pho|ngo|hem|to|ap|khu pho|quan|huyen|phuong|xa|tp\.?{_S}*hcm|ha noi|da nang|can tho"
+     rf"|phố|đường|ngõ|hẻm|quận|huyện|phường|xã|thành phố)(?!{_W})|[dp]\.{_S}*(?={_W}))"),
+]
 _SPACE = r"\s\x{1c}-\x{1f}"
 _BOUNDARY = f"(?:(?<=[{_WORD}])(?![{_WORD}])|(?<![{_WORD}])(?=[{_WORD}]))"
 
@@ -69,8 +88,10 @@ def java_unicode_regex(pattern: str, ignore_case: bool = False) -> str:
 
 def compile_rules(rules: Sequence[tuple] | None = None) -> list[tuple[str, str]]:
     """(name, Java pattern) pairs for rules given as (name, pattern[, ignore_case])."""
+    if rules is None:
+        return list(JAVA_DEFAULT_RULES)
     compiled = []
-    for rule in (DEFAULT_RULES if rules is None else rules):
+    for rule in rules:
         name, pattern = rule[0], rule[1]
         ignore_case = bool(rule[2]) if len(rule) > 2 else False
         compiled.append((name, java_unicode_regex(pattern, ignore_case)))
@@ -100,10 +121,11 @@ def redact_with_hits(text: Column, rules: Sequence[tuple] | None = None) -> tupl
     hits = F.lit(0)
     for name, pattern in compile_rules(rules):
         guard = _guard(name, pattern, out)
-        count = F.when(guard, F.regexp_count(out, F.lit(pattern))).otherwise(F.lit(0))
+        replaced = F.when(guard, F.regexp_replace(out, F.lit(pattern), F.lit(f"[REDACTED_{name}]"))).otherwise(out)
+        # Matches are counted only where the rule changed the text.
+        count = F.when(replaced != out, F.regexp_count(out, F.lit(pattern))).otherwise(F.lit(0))
         hits = hits + F.coalesce(count, F.lit(0))
-        replaced = F.regexp_replace(out, F.lit(pattern), F.lit(f"[REDACTED_{name}]"))
-        out = F.when(guard, replaced).otherwise(out)
+        out = replaced
     return out, hits.cast("int")
 
 

@@ -326,3 +326,12 @@ def test_ingest_and_serve_write_without_duplicates(spark, sf0001, tmp_path):
     n_events = spark.read.parquet(f"{serve_out}/events").count()
     plans.serve_chat_requests(spark, sf0001, out=serve_out)
     assert spark.read.parquet(f"{serve_out}/events").count() == n_events > 0
+
+
+def test_generic_translation_agrees_with_java_default_rules(spark, sf001):
+    generic = [(name, p, ci) for name, p, ci in pii.DEFAULT_RULES]
+    rows = plans._message_rows(spark, sf001)
+    a, ha = pii.redact_with_hits(F.col("message"))
+    b, hb = pii.redact_with_hits(F.col("message"), generic)
+    diff = rows.where((a != b) | (ha != hb)).count()
+    assert diff == 0
