@@ -102,11 +102,22 @@ def trailing_window(logs: DataFrame, minutes: int | None = 60) -> DataFrame:
     )
 
 
+TIE_BREAK_COLUMNS = ["level", "service", "env", "user_id_hash", "session_id", "feature", "model",
+                     "latency_ms", "tokens_in", "tokens_out", "cost_usd", "quality_score", "error_type",
+                     "tool_name", "duration_ms", "payload.message_preview", "payload.answer_preview",
+                     "payload.detail", "payload.name", "payload.tracing_enabled", "spans.parse",
+                     "spans.retrieval", "spans.llm_call", "spans.quality_check", "spans.post_process",
+                     "spans.total"]
+
+
 def ordered_logs(logs: DataFrame) -> DataFrame:
     """Timed rows numbered from 1 in (ts, correlation_id, event) order."""
     timed = logs.where(F.col("ts").isNotNull())
     order = [F.col("ts").asc(), F.col("correlation_id").asc_nulls_first(),
              F.col("event").asc_nulls_first()]
+    # Rows tied on all three keys may come in any order; the other scalar
+    # columns only make reruns agree.
+    order += [F.col(c).asc_nulls_first() for c in TIE_BREAK_COLUMNS]
     numbered = global_row_number(timed, order, "position", F.unix_micros("ts"))
     return numbered.select("position", *LOG_COLUMNS)
 

@@ -68,20 +68,23 @@ def fill_gaps(agg: DataFrame, values: dict[str, Column | None], step: str = "1 m
     spine = spine.repartition(_parallelism(agg), "_day")
     first = F.greatest(F.col("_day"), F.col("_lo"))
     last = F.least(F.col("_day") + F.lit(day_us - step_us), F.col("_hi"))
-    exploded = spine.withColumn("_b", F.explode(F.sequence(first, last, F.lit(step_us))))
-    hit = F.try_element_at(F.col("_m"), F.col("_b"))
-    cols = [F.timestamp_micros(F.col("_b")).alias(bucket_col)]
-    for name in names:
-        fill = values[name]
-        if name in carry:
-            before = F.try_element_at(
-                F.filter(F.col("_c"), lambda x: x["_b"] <= F.col("_b")), F.lit(-1))
-            carried = F.coalesce(before[name], F.col("_carry_in")[name])
-            cols.append(F.coalesce(carried, fill if fill is not None else F.lit(None)).alias(name))
-        else:
-            got = hit[name]
-            cols.append((F.coalesce(got, fill) if fill is not None else got).alias(name))
-    return exploded.select(*cols)
+
+    def bucket_row(b: Column) -> Column:
+        # Each day row builds its own buckets, so the day's lookup map is
+        # read in place and never copied onto every generated row.
+        hit = F.try_element_at(F.col("_m"), b)
+        fields = [F.timestamp_micros(b).alias(bucket_col)]
+        for name in names:
+            fill = values[name]
+            if name in carry:
+                before = F.try_element_at(F.filter(F.col("_c"), lambda x: x["_b"] <= b), F.lit(-1))
+                got = F.coalesce(before[name], F.col("_carry_in")[name])
+            else:
+                got = hit[name]
+            fields.append((F.coalesce(got, fill) if fill is not None else got).alias(name))
+        return F.struct(*fields)
+
+    return spine.select(F.inline(F.transform(F.sequence(first, last, F.lit(step_us)), bucket_row)))
 
 
 def _series_input(logs: DataFrame, start=None, end=None) -> DataFrame:

@@ -24,7 +24,7 @@ catalog0 AS (
   UNION ALL
   SELECT correlation_id, ts, 'failed', latency_ms, error_type, 1 FROM pairs),
 catalog AS (
-  SELECT row_number() OVER (ORDER BY grp, ts, correlation_id, duration_ms, error_type)::BIGINT AS entry_no,
+  SELECT row_number() OVER (ORDER BY grp, ts, correlation_id NULLS FIRST, duration_ms NULLS FIRST, error_type NULLS FIRST)::BIGINT AS entry_no,
          correlation_id, ts,
          strftime(ts + INTERVAL 7 HOUR, '%H:%M:%S') AS local_time, status, duration_ms::BIGINT AS duration_ms, error_type
   FROM catalog0)
