@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The service's six redaction rules, in the order they run:
@@ -98,35 +98,48 @@ def compile_rules(rules: Sequence[tuple] | None = None) -> list[tuple[str, str]]
     return compiled
 
 
-def _guard(name: str, pattern: str, text: Column) -> Column:
-    # An e-mail needs an '@'; skipping other rows avoids the rule's slow
-    # backtracking on long unbroken words.
-    if name == "EMAIL":
-        return text.contains("@")
-    return F.lit(True)
-
-
 def redact(text: Column, rules: Sequence[tuple] | None = None) -> Column:
-    """``text`` with every rule's matches replaced by ``[REDACTED_<NAME>]``."""
+    """``text`` with every rule's matches replaced by ``[REDACTED_<NAME>]``.
+
+    Each rule reads the previous rule's output exactly once, so the
+    expression stays linear in the number of rules.
+    """
     out = text
-    for name, pattern in compile_rules(rules):
+    for i, (name, pattern) in enumerate(compile_rules(rules)):
         replaced = F.regexp_replace(out, F.lit(pattern), F.lit(f"[REDACTED_{name}]"))
-        out = F.when(_guard(name, pattern, out), replaced).otherwise(out)
+        if i == 0 and name == "EMAIL":
+            # An e-mail needs an '@'; skipping other texts avoids the rule's
+            # slow backtracking on long unbroken words.
+            replaced = F.when(out.contains("@"), replaced).otherwise(out)
+        out = replaced
     return out
 
 
-def redact_with_hits(text: Column, rules: Sequence[tuple] | None = None) -> tuple[Column, Column]:
-    """The redacted text and the total number of replacements made."""
-    out = text
-    hits = F.lit(0)
-    for name, pattern in compile_rules(rules):
-        guard = _guard(name, pattern, out)
-        replaced = F.when(guard, F.regexp_replace(out, F.lit(pattern), F.lit(f"[REDACTED_{name}]"))).otherwise(out)
-        # Matches are counted only where the rule changed the text.
-        count = F.when(replaced != out, F.regexp_count(out, F.lit(pattern))).otherwise(F.lit(0))
-        hits = hits + F.coalesce(count, F.lit(0))
-        out = replaced
-    return out, hits.cast("int")
+def with_redaction(df: DataFrame, text: Column, out_col: str, hits_col: str,
+                   rules: Sequence[tuple] | None = None) -> DataFrame:
+    """Add the redacted text and the number of replacements made.
+
+    Every rule's output is its own column, so each regex runs once per row;
+    matches are counted only where a rule changed the text.
+    """
+    compiled = compile_rules(rules)
+    step = "_redact_0"
+    df = df.withColumn(step, text)
+    hits = []
+    for i, (name, pattern) in enumerate(compiled, start=1):
+        prev, step = step, f"_redact_{i}"
+        replaced = F.regexp_replace(F.col(prev), F.lit(pattern), F.lit(f"[REDACTED_{name}]"))
+        if i == 1 and name == "EMAIL":
+            replaced = F.when(F.col(prev).contains("@"), replaced).otherwise(F.col(prev))
+        df = df.withColumn(step, replaced)
+        df = df.withColumn(f"_hits_{i}", F.when(F.col(step) != F.col(prev), F.regexp_count(F.col(prev), F.lit(pattern)))
+                           .otherwise(F.lit(0)))
+        hits.append(F.coalesce(F.col(f"_hits_{i}"), F.lit(0)))
+    total = hits[0] if hits else F.lit(0)
+    for h in hits[1:]:
+        total = total + h
+    df = df.withColumn(out_col, F.col(step)).withColumn(hits_col, total.cast("int"))
+    return df.drop(*[f"_redact_{i}" for i in range(len(compiled) + 1)], *[f"_hits_{i}" for i in range(1, len(compiled) + 1)])
 
 
 def strip_unicode(text: Column) -> Column:

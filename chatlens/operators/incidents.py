@@ -54,16 +54,19 @@ def incident_intervals(logs: DataFrame, known: Sequence[str] = KNOWN_INCIDENTS)
                          F.col("_next_off").isNull().alias("active"))
 
 
-def step_lookup(rows: DataFrame, ts: str, steps: DataFrame, value_cols: Sequence[str]) -> DataFrame:
+def step_lookup(rows: DataFrame, ts: str, steps: DataFrame, value_cols: Sequence[str],
+                block: str = "1 hour") -> DataFrame:
     """Attach to each row the values of the step holding its timestamp.
 
     ``steps`` has ``start`` (timestamp) and ``value_cols``; a step lasts
-    until the next start. Rows before the first step get nulls.
+    until the next start. Rows before the first step get nulls. Steps are
+    listed once per ``block`` they cover, and rows join on their block, so
+    even a sort-merge join spreads one day's rows over many tasks.
     """
     order = Window.orderBy("start")
     segs = steps.select("start", *value_cols).withColumn("end", F.lead("start").over(order))
     bounded = segs.where(F.col("end").isNotNull())
-    day_us = tc.MICROS_PER_DAY
+    day_us = tc.step_micros(block)
     start_us = F.unix_micros("start")
     end_us = F.unix_micros("end") - F.lit(1)
     days = bounded.select(

@@ -162,11 +162,18 @@ def enrich_log_context(logs: DataFrame,
         .alias(f"_ctx_{f}")
         for f in fields
     ])
-    joined = logs.join(ctx, usable_id("correlation_id") & (F.col("correlation_id") == F.col("_ctx_id")), "left")
+    # Rows without a usable id skip the join: at scale they could be a hot
+    # key (null, '' or 'MISSING') that would land on one reducer.
+    usable = logs.where(usable_id("correlation_id"))
+    other = logs.where(~F.coalesce(usable_id("correlation_id"), F.lit(False)))
+    joined = usable.join(ctx, F.col("correlation_id") == F.col("_ctx_id"), "left")
     filled = {f: F.coalesce(F.col(f), F.col(f"_ctx_{f}")) for f in fields}
+    plain = {f: F.col(f) for f in fields}
     if "env" in filled:
         filled["env"] = F.coalesce(filled["env"], F.lit(default_env))
-    return joined.select(*[filled.get(c, F.col(c)).alias(c) for c in LOG_COLUMNS])
+        plain["env"] = F.coalesce(F.col("env"), F.lit(default_env))
+    return (joined.select(*[filled.get(c, F.col(c)).alias(c) for c in LOG_COLUMNS])
+            .unionByName(other.select(*[plain.get(c, F.col(c)).alias(c) for c in LOG_COLUMNS])))
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str,

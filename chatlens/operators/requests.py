@@ -83,7 +83,7 @@ def corpus_size_checked(corpus: DataFrame, limit: int = MAX_INLINE_KEYWORDS) ->
 
 
 def retrieve_by_keyword(requests: DataFrame, corpus: DataFrame, message: str = "message",
-                        fallback: str = sc.FALLBACK_DOCUMENT) -> DataFrame:
+                        fallback: str = sc.FALLBACK_DOCUMENT, key: str = "request_id") -> DataFrame:
     """Add ``keyword`` and ``docs``: the first corpus keyword found in the message.
 
     A corpus of checked small size is compiled into one ordered CASE
@@ -106,11 +106,11 @@ def retrieve_by_keyword(requests: DataFrame, corpus: DataFrame, message: str = "
             F.when(F.col("_pick").isNotNull(), F.element_at(keywords, F.col("_pick") + 1)).alias("keyword"),
             F.when(F.col("_pick").isNotNull(), F.element_at(docs, F.col("_pick") + 1))
             .otherwise(F.array(F.lit(fallback))).alias("docs"))
-    return _retrieve_by_join(requests, corpus, low, fallback)
+    return _retrieve_by_join(requests, corpus, low, fallback, key)
 
 
-def _retrieve_by_join(requests, corpus, low, fallback):
-    keyed = requests.withColumn("_rid", F.monotonically_increasing_id()).withColumn("_low", low)
+def _retrieve_by_join(requests, corpus, low, fallback, key):
+    keyed = requests.withColumn("_rid", F.col(key)).withColumn("_low", low)
     grams = keyed.select("_rid", "_low", F.explode(F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.greatest(F.length("_low") - 2, F.lit(1))),
         lambda i: F.substring(F.col("_low"), i, 3)))).alias("_g"))

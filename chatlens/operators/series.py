@@ -70,8 +70,8 @@ def fill_gaps(agg: DataFrame, values: dict[str, Column | None], step: str = "1 m
     last = F.least(F.col("_day") + F.lit(day_us - step_us), F.col("_hi"))
 
     def bucket_row(b: Column) -> Column:
-        # Each day row builds its own buckets, so the day's lookup map is
-        # read in place and never copied onto every generated row.
+        # A day with data builds its own buckets, reading the day's lookup
+        # map in place instead of copying it onto every generated row.
         hit = F.try_element_at(F.col("_m"), b)
         fields = [F.timestamp_micros(b).alias(bucket_col)]
         for name in names:
@@ -84,7 +84,21 @@ def fill_gaps(agg: DataFrame, values: dict[str, Column | None], step: str = "1 m
             fields.append((F.coalesce(got, fill) if fill is not None else got).alias(name))
         return F.struct(*fields)
 
-    return spine.select(F.inline(F.transform(F.sequence(first, last, F.lit(step_us)), bucket_row)))
+    busy = spine.where(F.col("_m").isNotNull()).select(
+        F.inline(F.transform(F.sequence(first, last, F.lit(step_us)), bucket_row)))
+    # Idle days (most of a long, sparse range) only need constant fills.
+    idle_cols = [F.timestamp_micros(F.col("_b")).alias(bucket_col)]
+    for name in names:
+        fill = values[name]
+        if name in carry:
+            got = F.coalesce(F.col("_carry_in")[name], fill if fill is not None else F.lit(None))
+        else:
+            got = fill if fill is not None else F.lit(None).cast(agg.schema[name].dataType)
+        idle_cols.append(got.cast(agg.schema[name].dataType).alias(name))
+    idle = (spine.where(F.col("_m").isNull())
+            .select("*", F.explode(F.sequence(first, last, F.lit(step_us))).alias("_b"))
+            .select(*idle_cols))
+    return busy.unionByName(idle)
 
 
 def _series_input(logs: DataFrame, start=None, end=None) -> DataFrame:

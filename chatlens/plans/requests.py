@@ -52,8 +52,7 @@ def _message_rows(spark, root):
 def redact_pii(spark, root):
     """Chat messages with personal data redacted and the number of replacements."""
     rows = _message_rows(spark, root)
-    text, hits = pii.redact_with_hits(F.col("message"))
-    return rows.select("request_id", text.alias("redacted"), hits.alias("hits"))
+    return pii.with_redaction(rows, F.col("message"), "redacted", "hits").select("request_id", "redacted", "hits")
 
 
 def safe_previews(spark, root):

@@ -331,7 +331,7 @@ def test_ingest_and_serve_write_without_duplicates(spark, sf0001, tmp_path):
 def test_generic_translation_agrees_with_java_default_rules(spark, sf001):
     generic = [(name, p, ci) for name, p, ci in pii.DEFAULT_RULES]
     rows = plans._message_rows(spark, sf001)
-    a, ha = pii.redact_with_hits(F.col("message"))
-    b, hb = pii.redact_with_hits(F.col("message"), generic)
-    diff = rows.where((a != b) | (ha != hb)).count()
-    assert diff == 0
+    rows = pii.with_redaction(rows, F.col("message"), "a", "ha")
+    rows = pii.with_redaction(rows, F.col("message"), "b", "hb", generic)
+    assert rows.where((F.col("a") != F.col("b")) | (F.col("ha") != F.col("hb"))).count() == 0
+    assert rows.where(F.col("a") != pii.redact(F.col("message"))).count() == 0
