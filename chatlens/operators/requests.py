@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions import pii
 from chatlens.functions import scoring as sc
-from chatlens.sources.json_text import describe_json
+from chatlens.sources.json_text import with_json_description
 
 # Checks of a request body, in the order their names are reported.
 REQUEST_FIELDS = ["user_id", "session_id", "feature", "message"]
@@ -45,8 +45,7 @@ def request_correlation_id(header: Column, request_id: Column) -> tuple[Column,
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Validate raw chat request bodies against the request contract."""
-    d = describe_json(F.col("body"))
-    rows = requests.withColumn("_d", d)
+    rows = with_json_description(requests, "body", "_d")
     d = F.col("_d")
     is_obj = d["kind"] == "object"
     u_present, u_type, u_value = _field(d, "user_id")

@@ -10,7 +10,7 @@ from chatlens.functions import pii
 from chatlens.operators import requests as Q
 from chatlens.plans.raw_logs import append_new_keys
 from chatlens.session import new_subdir
-from chatlens.sources.json_text import describe_json
+from chatlens.sources.json_text import with_json_description
 from chatlens.sources.tables import read_table
 
 PARSED_COLUMNS = ["request_id", "received_at", "user_id", "session_id", "feature", "message", "valid",
@@ -43,8 +43,7 @@ def ingest_chat_requests(spark: SparkSession, root: str, out: str | None = None)
 
 def _message_rows(spark, root):
     (requests,) = _tables(spark, root, "chat_requests")
-    d = describe_json(F.col("body"))
-    rows = requests.withColumn("_d", d)
+    rows = with_json_description(requests, "body", "_d")
     is_text = (F.col("_d.kind") == "object") & (F.try_element_at(F.col("_d.types"), F.lit("message")) == "string")
     return rows.where(is_text).select("request_id", F.try_element_at(F.col("_d.values"), F.lit("message")).alias("message"))
 
@@ -64,8 +63,7 @@ def safe_previews(spark, root):
 def pseudonymize_users(spark, root):
     """Each request's user id replaced by its 12-hex-digit pseudonym."""
     (requests,) = _tables(spark, root, "chat_requests")
-    d = describe_json(F.col("body"))
-    rows = requests.withColumn("_d", d)
+    rows = with_json_description(requests, "body", "_d")
     user = F.when((F.col("_d.kind") == "object") & (F.try_element_at(F.col("_d.types"), F.lit("user_id")) == "string"),
                   F.try_element_at(F.col("_d.values"), F.lit("user_id")))
     return rows.select("request_id", pii.pseudonym(user).alias("user_id_hash"))

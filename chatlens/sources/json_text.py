@@ -18,20 +18,12 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STRING_MAP = T.MapType(T.StringType(), T.StringType())
 
-DESCRIPTION = T.StructType([
-    T.StructField("kind", T.StringType()),        # blank | malformed | not_object | object
-    T.StructField("types", T.StringType()),       # JSON object: key -> JSON type name
-    T.StructField("values", T.StringType()),      # JSON object: key -> value text (null for null)
-    T.StructField("children", T.StringType()),    # JSON object: key -> {"types":..., "values":...}
-    T.StructField("escaped", T.StringType()),     # re-serialised text, non-ASCII as \\uXXXX
-])
-
 
 def _type_name(value) -> str:
     if value is None:
@@ -85,31 +77,41 @@ def describe_one(text):
     return ("object", dump(types), dump(values), dump(children), escaped)
 
 
-@F.pandas_udf(DESCRIPTION)
-def _describe(texts: pd.Series) -> pd.DataFrame:
-    rows = [describe_one(t) for t in texts]
-    return pd.DataFrame(rows, columns=[f.name for f in DESCRIPTION.fields])
-
-
 CHILDREN_TYPE = T.MapType(T.StringType(), T.StructType([
     T.StructField("types", STRING_MAP), T.StructField("values", STRING_MAP)]))
 
+_RAW = ["_jkind", "_jtypes", "_jvalues", "_jchildren", "_jescaped"]
 
-def describe_json(text: Column) -> Column:
-    """Struct describing ``text``: kind, types, values, children, escaped.
-
-    ``types`` and ``values`` are map<string,string> of the top-level keys;
-    ``children`` holds the same two maps for each object-valued key.
-    """
-    d = _describe(text)
-    return F.struct(
-        d["kind"].alias("kind"),
-        F.from_json(d["types"], STRING_MAP).alias("types"),
-        F.from_json(d["values"], STRING_MAP).alias("values"),
-        F.from_json(d["children"], CHILDREN_TYPE).alias("children"),
-        d["escaped"].alias("escaped"))
 
+def with_json_description(df: DataFrame, column: str, name: str = "d") -> DataFrame:
+    """Add struct ``name`` describing the JSON text in ``column``.
 
-# Ship this module's code with the task so executors need not have the
+    The struct holds kind (blank, malformed, not_object or object), types
+    and values (map<string,string> of the top-level keys), children (the
+    same two maps for each object-valued key) and escaped (the text
+    re-serialised with non-ASCII characters as \\uXXXX). Texts are
+    tokenised in Arrow batches by ``mapInPandas``; its output columns are
+    plain attributes, so later filters never repeat the Python work.
+    """
+    schema = T.StructType(df.schema.fields + [T.StructField(c, T.StringType()) for c in _RAW])
+    position = df.columns.index(column)
+
+    def tokenise(batches):
+        for pdf in batches:
+            described = [describe_one(t) for t in pdf.iloc[:, position]]
+            extra = pd.DataFrame(described, columns=_RAW, index=pdf.index)
+            yield pd.concat([pdf, extra], axis=1)
+
+    out = df.mapInPandas(tokenise, schema)
+    desc = F.struct(
+        F.col("_jkind").alias("kind"),
+        F.from_json(F.col("_jtypes"), STRING_MAP).alias("types"),
+        F.from_json(F.col("_jvalues"), STRING_MAP).alias("values"),
+        F.from_json(F.col("_jchildren"), CHILDREN_TYPE).alias("children"),
+        F.col("_jescaped").alias("escaped"))
+    return out.withColumn(name, desc).drop(*_RAW)
+
+
+# Ship this module's code with each task so executors need not have the
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
