@@ -204,9 +204,18 @@ def error_budget_remaining(spark, root, as_of=None):
 
 # Incidents and diagnostics ------------------------------------------------
 
-def incident_intervals(spark, root):
-    """Active intervals per incident."""
-    return I.incident_intervals(_logs(spark, root))
+def incident_intervals(spark, root, out=None):
+    """Active intervals per incident.
+
+    Toggles naming an unknown incident are rejected and reported to
+    ``<out>/rejected_toggles`` (a fresh folder in the shared folder by
+    default).
+    """
+    from chatlens.session import new_subdir
+    logs = _logs(spark, root)
+    target = out or new_subdir(spark, "incidents")
+    I.rejected_toggles(logs).write.mode("overwrite").parquet(f"{target}/rejected_toggles")
+    return I.incident_intervals(logs)
 
 
 def tag_incident_requests(spark, root):

@@ -300,7 +300,8 @@ def stream_alerts(spark: SparkSession, root: str, out: str | None = None,
     Per-minute rule inputs are aggregated in update mode and upserted by
     minute; after each batch the rules run over the stored minutes and the
     full episode set is written for that batch, together with the episodes
-    that started, fired or resolved since the previous batch.
+    that started, fired or resolved since the previous batch and each
+    rule's current state (ok, pending, firing or resolved).
     """
     out = out or new_subdir(spark, "stream-alerts")
     mpath, epath, cpath = f"{out}/minutes", f"{out}/episodes", f"{out}/changes"
@@ -317,6 +318,7 @@ def stream_alerts(spark: SparkSession, root: str, out: str | None = None,
         last = previous.agg(F.max("batch_id").alias("_b"))
         before = previous.join(last, previous["batch_id"] == last["_b"]).select(*empty_e.columns)
         write_batch(current.exceptAll(before), cpath, batch_id)
+        write_batch(A.rule_states(minutes), f"{out}/states", batch_id)
 
     run_available(_minute_stream_aggregate(_source(spark, root, "service_logs", max_files)), out, handle, "update")
     stored = _read(spark, epath, empty_e)

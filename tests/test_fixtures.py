@@ -220,3 +220,52 @@ def test_pad_to_now(spark, seven):
     padded = S.pad_to_now(series, "2024-01-01 00:05:30").orderBy("bucket").collect()
     assert [r.requests for r in padded] == [2, 0, 1, 0, 0, 0]
     assert S.pad_to_now(series, "2024-01-01 00:01:00").count() == 3
+
+
+def test_rule_states(spark):
+    # Four breaching minutes at the end: pending for the error rule (hold 5).
+    minutes = A.minute_measures(error_minutes(spark, [False, True, True, True, True]))
+    states = {r.rule: (r.state, r.run_minutes) for r in A.rule_states(minutes).collect()}
+    assert states["high_error_rate"] == ("pending", 4)
+    assert states["high_latency_p95"] == ("ok", 0)
+    minutes = A.minute_measures(error_minutes(spark, [False] + [True] * 6))
+    assert {r.rule: r.state for r in A.rule_states(minutes).collect()}["high_error_rate"] == "firing"
+    minutes = A.minute_measures(error_minutes(spark, [True] * 6 + [False]))
+    assert {r.rule: r.state for r in A.rule_states(minutes).collect()}["high_error_rate"] == "resolved"
+
+
+def test_log_files_round_trip(spark, seven, tmp_path):
+    from chatlens.sources.files import read_log_lines, write_log_lines
+    assert read_log_lines(spark, str(tmp_path / "missing")).count() == 0
+    out = str(tmp_path / "jsonl")
+    write_log_lines(seven, out)
+    lines = read_log_lines(spark, out)
+    kept, rejected = R.ingest_log_lines(lines)
+    assert kept.count() == 7 and rejected.count() == 0
+    back = {(r.event, r.correlation_id, r.latency_ms) for r in kept.collect()}
+    assert back == {(r["event"], r["correlation_id"], r["latency_ms"]) for r in SEVEN}
+    per_file = {}
+    for r in lines.collect():
+        per_file.setdefault(r.source_file, []).append(r.line_no)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_file.values())
+    one = str(tmp_path / "one")
+    write_log_lines(seven.coalesce(1), one)
+    assert sorted(r.line_no for r in read_log_lines(spark, one).collect()) == list(range(1, 8))
+
+
+def test_line_numbers_across_file_splits(spark, tmp_path):
+    from chatlens.sources.files import read_log_lines
+    folder = tmp_path / "split"
+    folder.mkdir()
+    for f in range(3):
+        # Made-up log lines whose body is their own line number.
+        (folder / f"app-{f}.jsonl").write_text("".join('{"n": %d}\n' % i for i in range(1, 1501)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_log_lines(spark, str(folder))
+        assert spark.read.text(str(folder)).rdd.getNumPartitions() > 3
+        wrong = lines.where("cast(get_json_object(value, '$.n') as long) != line_no").count()
+        assert lines.count() == 4500 and wrong == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
