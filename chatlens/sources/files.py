@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from chatlens.functions import timecols as tc
 from chatlens.sources.tables import RAW_LOG_LINES
 
 
@@ -48,7 +49,7 @@ def write_log_lines(logs: DataFrame, path: str, partition_by_date: bool = True)
     out = logs
     writer_cols = logs.columns
     if partition_by_date and "ts" in logs.columns:
-        out = logs.withColumn("date", F.to_date(F.date_format("ts", "yyyy-MM-dd")))
+        out = logs.withColumn("date", tc.local_date("ts"))
     writer = out.write.mode("append").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     if partition_by_date and "ts" in writer_cols:
         writer = writer.partitionBy("date")

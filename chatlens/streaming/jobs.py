@@ -79,7 +79,7 @@ def stream_scrubbed_logs(spark: SparkSession, root: str, out: str | None = None,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept, rejected = R.scrubbed_log_lines(batch)
-        dated = kept.withColumn("date", F.to_date(F.date_format("ts", "yyyy-MM-dd")))
+        dated = kept.withColumn("date", tc.local_date("ts"))
         append_new_keys(dated, logs_path, ["source_file", "line_no"], ["date"])
         append_new_keys(rejected, quarantine_path, ["source_file", "line_no"])
 

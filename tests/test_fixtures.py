@@ -269,3 +269,31 @@ def test_line_numbers_across_file_splits(spark, tmp_path):
         assert lines.count() == 4500 and wrong == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001, tmp_path):
+    from chatlens.plans import dashboard, logs as log_jobs, raw_logs as raw_jobs
+
+    def run():
+        return (sorted(map(tuple, dashboard.traffic_qps(spark, sf0001).collect())),
+                sorted(map(tuple, log_jobs.daily_cost(spark, sf0001).collect())),
+                sorted(map(tuple, log_jobs.trace_catalog(spark, sf0001).select("entry_no", "local_time").collect())),
+                sorted(map(tuple, dashboard.weekly_quality(spark, sf0001).collect())))
+
+    utc = run()
+    out = str(tmp_path / "ingest-utc")
+    raw_jobs.ingest_log_files(spark, sf0001, out=out)
+    dates_utc = sorted(r.date for r in spark.read.parquet(f"{out}/logs").select("date").distinct().collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = run()
+        out2 = str(tmp_path / "ingest-la")
+        raw_jobs.ingest_log_files(spark, sf0001, out=out2)
+        dates_la = sorted(r.date for r in spark.read.parquet(f"{out2}/logs").select("date").distinct().collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Collected timestamps are shown in the session zone, so compare the
+    # zone-free parts: counts, dates and formatted local clock times.
+    assert [r[1:] for r in utc[0]] == [r[1:] for r in shifted[0]]
+    assert utc[1] == shifted[1] and utc[2] == shifted[2] and utc[3] == shifted[3]
+    assert dates_utc == dates_la
