@@ -209,3 +209,17 @@ def flag_doubtful_answers(logs: DataFrame) -> DataFrame:
     facts = response_facts(logs)
     return facts.select("ts", "correlation_id", "feature",
                         doubtful_answer(F.col("answer_preview")).alias("doubtful"))
+
+
+def cost_by_model_daily(logs: DataFrame, tz: str = "UTC+7") -> DataFrame:
+    """Spend and tokens per local day and model, with the model's share of the day.
+
+    Shows which model drives a day's cost; a null model is its own group.
+    """
+    facts = response_facts(logs)
+    per = facts.groupBy(tc.local_date("ts", tz).alias("day"), "model").agg(
+        F.count(F.lit(1)).alias("responses"), F.sum("tokens_in").alias("tokens_in"),
+        F.sum("tokens_out").alias("tokens_out"), F.sum("cost_usd").alias("cost_usd"))
+    day_total = F.sum("cost_usd").over(Window.partitionBy("day"))
+    return per.withColumn("day_share_pct",
+                          F.when(day_total != 0, F.col("cost_usd") / day_total * F.lit(100.0)))

@@ -157,9 +157,8 @@ def normalize_error_types(generations: DataFrame) -> DataFrame:
                          sc.normalize_error_type(F.col("error_class"), F.col("error_message")).alias("error_type"))
 
 
-def stage_durations(generations: DataFrame) -> DataFrame:
-    """Whole milliseconds per stage from each run's successive clock marks."""
-    g = distinct_generations(generations)
+def stage_columns() -> list[Column]:
+    """Per-stage milliseconds, total and stages done from ``clock_marks``."""
     marks = F.col("clock_marks")
     n = F.size(marks)
 
@@ -169,8 +168,13 @@ def stage_durations(generations: DataFrame) -> DataFrame:
                       .cast("long"))
 
     total = F.when(n >= 6, ((F.element_at(marks, 6) - F.element_at(marks, 1)) * F.lit(1000.0)).cast("long"))
-    return g.select("request_id", *[span(i + 1).alias(f"{s}_ms") for i, s in enumerate(sc.STAGES)],
-                    total.alias("total_ms"), (n - 1).cast("int").alias("stages_done"))
+    return [*[span(i + 1).alias(f"{s}_ms") for i, s in enumerate(sc.STAGES)],
+            total.alias("total_ms"), (n - 1).cast("int").alias("stages_done")]
+
+
+def stage_durations(generations: DataFrame) -> DataFrame:
+    """Whole milliseconds per stage from each run's successive clock marks."""
+    return distinct_generations(generations).select("request_id", *stage_columns())
 
 
 def score_quality(requests: DataFrame, generations: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -205,11 +209,12 @@ def serve_chat_requests(requests: DataFrame, generations: DataFrame, corpus: Dat
     and spans.
     """
     rows = retrieve_by_keyword(valid_requests(requests), corpus)
-    gens = distinct_generations(generations)
-    stages = stage_durations(generations)
-    joined = (rows.join(gens.select("request_id", F.col("model").alias("gen_model"), "answer", "tokens_out",
-                                    "error_class", "error_message"), "request_id")
-              .join(stages, "request_id", "left"))
+    # One de-duplicated pass over the model outputs gives both the outputs
+    # and their stage times.
+    gens = distinct_generations(generations).select(
+        "request_id", F.col("model").alias("gen_model"), "answer", "tokens_out", "error_class",
+        "error_message", *stage_columns())
+    joined = rows.join(gens, "request_id")
     failed = F.col("error_class").isNotNull()
     ok = ~failed
     chars = F.length(prompt_text(F.col("feature"), F.col("docs"), F.col("message"))).cast("long")
@@ -385,3 +390,16 @@ def span_tree_paths(spans: DataFrame, checkpoint: bool = True) -> DataFrame:
         F.when(good, F.col("_depth")).cast("int").alias("depth"),
         F.when(good, F.array_join(F.col("_path"), "/")).alias("path"),
         F.when(good, F.element_at(F.col("_path"), 1)).alias("root_name"))
+
+
+def retrieval_hit_rate(requests: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Share of valid requests per feature and UTC day whose retrieval found a keyword.
+
+    A miss means the request got only the fallback document.
+    """
+    from chatlens.functions import timecols as tc
+    rows = retrieve_by_keyword(valid_requests(requests), corpus)
+    return rows.groupBy(tc.local_date("received_at").alias("day"), "feature").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.col("keyword")).alias("matched")).withColumn(
+        "hit_pct", F.col("matched") / F.col("requests") * F.lit(100.0))

@@ -115,6 +115,11 @@ def usage_by_feature_model(spark, root, window=None):
     return M.usage_by_feature_model(_logs(spark, root), window)
 
 
+def cost_by_model_daily(spark, root, tz="UTC+7"):
+    """Spend and tokens per local day and model."""
+    return M.cost_by_model_daily(_logs(spark, root), tz)
+
+
 def price_requests(spark, root, in_price=3, out_price=15):
     """Re-priced responses with a flag where the logged cost disagrees."""
     return M.price_requests(_logs(spark, root), in_price, out_price)

@@ -76,6 +76,12 @@ def retrieve_by_keyword(spark, root):
     return rows.select("request_id", "keyword", "docs")
 
 
+def retrieval_hit_rate(spark, root):
+    """Share of requests per feature and day whose retrieval matched a keyword."""
+    requests, corpus = _tables(spark, root, "chat_requests", "rag_corpus")
+    return Q.retrieval_hit_rate(requests, corpus)
+
+
 def estimate_input_tokens(spark, root):
     """Prompt size and estimated input tokens per valid request."""
     requests, corpus = _tables(spark, root, "chat_requests", "rag_corpus")

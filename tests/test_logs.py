@@ -23,3 +23,12 @@ MAY_BE_EMPTY = {"alert_high_latency", "alert_high_error_rate", "alert_quality_dr
 def test_log_jobs_match_reference_sql(spark, sf0001, name):
     got = assert_same(getattr(logs, name)(spark, sf0001), load(name), sf0001)
     assert got or name in MAY_BE_EMPTY
+
+
+def test_cost_by_model_daily(spark, sf0001):
+    got = assert_same(logs.cost_by_model_daily(spark, sf0001), load("cost_by_model_daily"), sf0001)
+    assert got
+    shares = {}
+    for row in got:
+        shares[row[0]] = shares.get(row[0], 0) + (row[-1] or 0)
+    assert all(abs(v - 100) < 1e-6 for v in shares.values())

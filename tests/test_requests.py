@@ -335,3 +335,18 @@ def test_generic_translation_agrees_with_java_default_rules(spark, sf001):
     rows = pii.with_redaction(rows, F.col("message"), "b", "hb", generic)
     assert rows.where((F.col("a") != F.col("b")) | (F.col("ha") != F.col("hb"))).count() == 0
     assert rows.where(F.col("a") != pii.redact(F.col("message"))).count() == 0
+
+
+def test_retrieval_hit_rate_matches_python(spark, sf001):
+    import datetime as dt
+    corpus = corpus_of(sf001)
+    received = {r["request_id"]: r["received_at"] for r in pq.read_table(f"{sf001}/chat_requests.parquet").to_pylist()}
+    want = {}
+    for rid, obj in valid_rows(sf001).items():
+        ts = received[rid].astimezone(dt.timezone.utc) if received[rid].tzinfo else received[rid]
+        key = (ts.date(), obj.get("feature", "qa"))
+        hit = py_docs(obj["message"], corpus)[0] is not None
+        n, m = want.get(key, (0, 0))
+        want[key] = (n + 1, m + hit)
+    got = {(r.day, r.feature): (r.requests, r.matched) for r in plans.retrieval_hit_rate(spark, sf001).collect()}
+    assert got == want and any(m for _, m in got.values())
