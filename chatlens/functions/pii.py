@@ -30,6 +30,10 @@ DEFAULT_RULES: list[tuple[str, str, bool]] = [
      r"|thành phố)\b", True),
 ]
 
+# Default rules that need a decimal digit. They cannot match a text without
+# one, and a replacement marker adds none, so such texts skip them.
+DIGIT_RULES = {"PHONE_VN", "CCCD", "CREDIT_CARD", "PASSPORT"}
+
 _WORD = r"\p{L}\p{N}_"
 _W = f"[{_WORD}]"
 _S = r"[\s\x{1c}-\x{1f}]"
@@ -98,14 +102,14 @@ def compile_rules(rules: Sequence[tuple] | None = None) -> list[tuple[str, str]]
     return compiled
 
 
-def redact(text: Column, rules: Sequence[tuple] | None = None) -> Column:
-    """``text`` with every rule's matches replaced by ``[REDACTED_<NAME>]``.
+def has_digit(text: Column) -> Column:
+    """True when ``text`` holds any decimal digit, as the rules' ``\\p{Nd}`` sees it."""
+    return text.rlike(r"\p{Nd}")
 
-    Each rule reads the previous rule's output exactly once, so the
-    expression stays linear in the number of rules.
-    """
+
+def _chain(text: Column, compiled: list[tuple[str, str]]) -> Column:
     out = text
-    for i, (name, pattern) in enumerate(compile_rules(rules)):
+    for i, (name, pattern) in enumerate(compiled):
         replaced = F.regexp_replace(out, F.lit(pattern), F.lit(f"[REDACTED_{name}]"))
         if i == 0 and name == "EMAIL":
             # An e-mail needs an '@'; skipping other texts avoids the rule's
@@ -115,6 +119,22 @@ def redact(text: Column, rules: Sequence[tuple] | None = None) -> Column:
     return out
 
 
+def redact(text: Column, rules: Sequence[tuple] | None = None) -> Column:
+    """``text`` with every rule's matches replaced by ``[REDACTED_<NAME>]``.
+
+    Each rule reads the previous rule's output exactly once, so the
+    expression stays linear in the number of rules. With the default rules
+    a text without digits takes a shorter chain that leaves out the rules
+    that need digits; the result is the same.
+    """
+    compiled = compile_rules(rules)
+    full = _chain(text, compiled)
+    if rules is not None:
+        return full
+    without_digits = _chain(text, [r for r in compiled if r[0] not in DIGIT_RULES])
+    return F.when(has_digit(text), full).otherwise(without_digits)
+
+
 def with_redaction(df: DataFrame, text: Column, out_col: str, hits_col: str,
                    rules: Sequence[tuple] | None = None) -> DataFrame:
     """Add the redacted text and the number of replacements made.
@@ -124,13 +144,15 @@ def with_redaction(df: DataFrame, text: Column, out_col: str, hits_col: str,
     """
     compiled = compile_rules(rules)
     step = "_redact_0"
-    df = df.withColumn(step, text)
+    df = df.withColumn(step, text).withColumn("_redact_digits", has_digit(F.col(step)))
     hits = []
     for i, (name, pattern) in enumerate(compiled, start=1):
         prev, step = step, f"_redact_{i}"
         replaced = F.regexp_replace(F.col(prev), F.lit(pattern), F.lit(f"[REDACTED_{name}]"))
         if i == 1 and name == "EMAIL":
             replaced = F.when(F.col(prev).contains("@"), replaced).otherwise(F.col(prev))
+        elif rules is None and name in DIGIT_RULES:
+            replaced = F.when(F.col("_redact_digits"), replaced).otherwise(F.col(prev))
         df = df.withColumn(step, replaced)
         df = df.withColumn(f"_hits_{i}", F.when(F.col(step) != F.col(prev), F.regexp_count(F.col(prev), F.lit(pattern)))
                            .otherwise(F.lit(0)))
@@ -139,7 +161,8 @@ def with_redaction(df: DataFrame, text: Column, out_col: str, hits_col: str,
     for h in hits[1:]:
         total = total + h
     df = df.withColumn(out_col, F.col(step)).withColumn(hits_col, total.cast("int"))
-    return df.drop(*[f"_redact_{i}" for i in range(len(compiled) + 1)], *[f"_hits_{i}" for i in range(1, len(compiled) + 1)])
+    return df.drop("_redact_digits", *[f"_redact_{i}" for i in range(len(compiled) + 1)],
+                   *[f"_hits_{i}" for i in range(1, len(compiled) + 1)])
 
 
 def strip_unicode(text: Column) -> Column:

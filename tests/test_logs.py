@@ -32,3 +32,20 @@ def test_cost_by_model_daily(spark, sf0001):
     for row in got:
         shares[row[0]] = shares.get(row[0], 0) + (row[-1] or 0)
     assert all(abs(v - 100) < 1e-6 for v in shares.values())
+
+
+def test_scrub_logs_matches_python_rules(spark, sf001):
+    import pyarrow.parquet as pq
+    from tests.test_requests import py_redact
+    rows = pq.read_table(f"{sf001}/service_logs.parquet").to_pylist()
+    fields = ["message_preview", "answer_preview", "detail", "name"]
+    want = []
+    for r in rows:
+        p = r["payload"]
+        want.append((py_redact(r["event"])[0] if r["event"] is not None else None,
+                     None if p is None else tuple(py_redact(p[f])[0] if p[f] is not None else None for f in fields),
+                     r["session_id"]))
+    got = [(r.event, None if r.payload is None else tuple(r.payload[f] for f in fields), r.session_id)
+           for r in logs.scrub_logs(spark, sf001).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert any("[REDACTED_" in (v or "") for _, p, _ in got if p for v in p)
