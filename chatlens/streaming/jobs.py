@@ -52,12 +52,42 @@ def _read(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
         return empty.withColumn("batch_id", F.lit(None).cast("int"))
 
 
-def latest_rows(spark: SparkSession, path: str, keys: list[str], empty: DataFrame) -> DataFrame:
-    """The newest version of each key among batch-keyed rows."""
-    stored = _read(spark, path, empty)
-    values = [c for c in stored.columns if c not in keys and c != "batch_id"]
-    return stored.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")) \
-        .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def _last_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The newest committed version of a versioned table (optionally below ``before``)."""
+    try:
+        marks = spark.read.parquet(f"{path}/_committed")
+    except AnalysisException:
+        return None
+    if before is not None:
+        marks = marks.where(F.col("version") < before)
+    row = marks.agg(F.max("version").alias("v")).collect()[0]
+    return row.v
+
+
+def read_current(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    """The newest committed version of a versioned table."""
+    version = _last_version(spark, path)
+    if version is None:
+        return empty
+    return spark.read.parquet(f"{path}/version={version}")
+
+
+def upsert_version(spark: SparkSession, path: str, changed: DataFrame, keys: list[str], batch_id: int,
+                   empty: DataFrame) -> DataFrame:
+    """Merge one micro-batch's changed rows into a new version of the table.
+
+    The previous committed version keeps its rows for keys the batch did not
+    change; the merged table is written as version ``batch_id`` and only then
+    marked committed, so a retried batch rewrites the same version and a
+    batch reads one version, not the whole history.
+    """
+    previous = _last_version(spark, path, before=batch_id)
+    base = empty if previous is None else spark.read.parquet(f"{path}/version={previous}")
+    merged = base.join(changed.select(*keys), keys, "left_anti").unionByName(changed.select(*base.columns))
+    merged.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+    spark.range(1).select(F.lit(batch_id).cast("long").alias("version")) \
+        .write.mode("overwrite").parquet(f"{path}/_committed/batch={batch_id}")
+    return spark.read.parquet(f"{path}/version={batch_id}")
 
 
 def _empty(spark: SparkSession, name: str) -> DataFrame:
@@ -155,18 +185,18 @@ def stream_minute_panels(spark: SparkSession, root: str, out: str | None = None,
                          max_files: int | None = None) -> DataFrame:
     """Keep per-minute traffic, error, latency, cost and token panels current.
 
-    The stream aggregates per minute in update mode; each micro-batch
-    writes the minutes it changed, and the newest version of a minute wins.
+    The stream aggregates per minute in update mode; each micro-batch merges
+    the minutes it changed into a new version of the minute table.
     """
     out = out or new_subdir(spark, "stream-minute-panels")
     path = f"{out}/minutes"
+    empty = _panel_aggregate(_empty(spark, "service_logs"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
+        upsert_version(spark, path, batch, ["bucket"], batch_id, empty)
 
     run_available(_panel_aggregate(_source(spark, root, "service_logs", max_files)), out, handle, "update")
-    empty = _panel_aggregate(_empty(spark, "service_logs"))
-    return _panel_rows(latest_rows(spark, path, ["bucket"], empty)).select(*PANEL_COLUMNS)
+    return _panel_rows(read_current(spark, path, empty)).select(*PANEL_COLUMNS)
 
 
 # Event log -> lifetime snapshot ---------------------------------------------
@@ -309,8 +339,7 @@ def stream_alerts(spark: SparkSession, root: str, out: str | None = None,
     empty_e = A.all_alerts_from_minutes(empty_m)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, mpath, batch_id)
-        minutes = latest_rows(spark, mpath, ["m"], empty_m)
+        minutes = upsert_version(spark, mpath, batch, ["m"], batch_id, empty_m)
         current = A.all_alerts_from_minutes(minutes).checkpoint()
         write_batch(current, epath, batch_id)
         stored = _read(spark, epath, empty_e)
@@ -349,9 +378,10 @@ def stream_distinct_ids_approx(spark: SparkSession, root: str, out: str | None =
     """Approximate distinct correlation ids per hour, kept current from the stream."""
     out = out or new_subdir(spark, "stream-distinct-ids")
     path = f"{out}/hours"
+    empty = _hourly_ids(_empty(spark, "service_logs"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
+        upsert_version(spark, path, batch, ["hour"], batch_id, empty)
 
     run_available(_hourly_ids(_source(spark, root, "service_logs", max_files)), out, handle, "update")
-    return latest_rows(spark, path, ["hour"], _hourly_ids(_empty(spark, "service_logs")))
+    return read_current(spark, path, empty)
