@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from chatlens.functions import timecols as tc
@@ -276,44 +277,91 @@ def failed_traces_bounded(logs: DataFrame, bound_minutes: int = 10) -> DataFrame
     return bounded_failed_traces(_failures(logs), _arrivals(logs), bound_minutes)
 
 
+def _hour_of(ts: str = "ts"):
+    return tc.floor_micros(F.unix_micros(F.col(ts)), tc.MICROS_PER_HOUR)
+
+
+def _hours(frame: DataFrame, shift_from: int, shift_to: int) -> list[int]:
+    """Distinct hour keys of ``frame``'s rows, widened by whole hours."""
+    hours = [r.hour for r in frame.select("hour").distinct().collect()]
+    step = tc.MICROS_PER_HOUR
+    return sorted({h + k * step for h in hours for k in range(shift_from, shift_to + 1)})
+
+
 def stream_failed_traces(spark: SparkSession, root: str, out: str | None = None, bound_minutes: int = 10,
                          max_files: int | None = None) -> DataFrame:
     """Pair failed requests with their arrival lines as events stream in.
 
-    Failures and arrivals are kept in batch-keyed tables. Each batch emits
-    the pairs its new rows complete (new failures with every stored
-    arrival, older failures with new arrivals) to ``<out>/pairs``, and
-    failures still unpaired once the stream's latest time is past their
-    bound to ``<out>/unmatched``. Late arrivals still pair later. The
-    returned result is the pairing over everything stored.
+    Failures and arrivals are stored by batch and hour. Each batch emits the
+    pairs its new rows complete to ``<out>/pairs``: new failures with stored
+    arrivals up to ``bound_minutes`` earlier, and older failures with new
+    arrivals; only the hours those rows can reach are read. Failures whose
+    bound has passed since the previous batch (by the stream's latest event
+    time) and that are still unpaired go to ``<out>/unmatched``. A late
+    arrival still pairs later. The returned result is the pairing over
+    everything stored.
     """
     out = out or new_subdir(spark, "stream-failed-traces")
-    fpath, apath = f"{out}/failures", f"{out}/arrivals"
-    empty_f = _failures(_empty(spark, "service_logs"))
-    empty_a = _arrivals(_empty(spark, "service_logs"))
+    fpath, apath, hpath = f"{out}/failures", f"{out}/arrivals", f"{out}/horizon"
+    logs0 = _empty(spark, "service_logs")
+    f_schema = _failures(logs0).withColumn("hour", _hour_of()).schema
+    a_schema = _arrivals(logs0).withColumn("hour", _hour_of()).schema
+    stored_f = T.StructType(f_schema.fields + [T.StructField("batch_id", T.IntegerType())])
+    stored_a = T.StructType(a_schema.fields + [T.StructField("batch_id", T.IntegerType())])
+    h_schema = T.StructType([T.StructField("now", T.TimestampType()), T.StructField("batch_id", T.IntegerType())])
+    reach = -(-bound_minutes // 60)
+    bound = F.make_dt_interval(mins=F.lit(bound_minutes))
+
+    def pairs_of(failures: DataFrame, arrivals: DataFrame) -> DataFrame:
+        return bounded_failed_traces(failures.drop("hour", "batch_id"), arrivals.drop("hour", "batch_id"),
+                                     bound_minutes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_f, new_a = _failures(batch), _arrivals(batch)
-        write_batch(new_f, fpath, batch_id)
-        write_batch(new_a, apath, batch_id)
-        all_f = _read(spark, fpath, empty_f)
-        all_a = _read(spark, apath, empty_a)
-        old_f = all_f.where(F.col("batch_id") < batch_id).drop("batch_id")
-        pairs = (bounded_failed_traces(new_f, all_a.drop("batch_id"), bound_minutes)
-                 .where(F.col("arrival_ts").isNotNull())
-                 .unionByName(bounded_failed_traces(old_f, new_a, bound_minutes)
-                              .where(F.col("arrival_ts").isNotNull())))
+        _failures(batch).withColumn("hour", _hour_of()).write.mode("overwrite").partitionBy("hour") \
+            .parquet(f"{fpath}/batch_id={batch_id}")
+        _arrivals(batch).withColumn("hour", _hour_of()).write.mode("overwrite").partitionBy("hour") \
+            .parquet(f"{apath}/batch_id={batch_id}")
+        new_f = spark.read.schema(f_schema).parquet(f"{fpath}/batch_id={batch_id}")
+        new_a = spark.read.schema(a_schema).parquet(f"{apath}/batch_id={batch_id}")
+        all_f = spark.read.schema(stored_f).parquet(fpath)
+        all_a = spark.read.schema(stored_a).parquet(apath)
+        arrivals_near = all_a.where(F.col("hour").isin(_hours(new_f, -reach, 0)))
+        failures_near = all_f.where((F.col("batch_id") < batch_id) & F.col("hour").isin(_hours(new_a, 0, reach)))
+        pairs = (pairs_of(new_f, arrivals_near).where(F.col("arrival_ts").isNotNull())
+                 .unionByName(pairs_of(failures_near, new_a).where(F.col("arrival_ts").isNotNull())))
         write_batch(pairs, f"{out}/pairs", batch_id)
-        horizon = all_a.select("ts").unionByName(all_f.select("ts")).agg(F.max("ts").alias("_now"))
-        due = (bounded_failed_traces(all_f.drop("batch_id"), all_a.drop("batch_id"), bound_minutes)
-               .where(F.col("arrival_ts").isNull()).crossJoin(horizon)
-               .where(F.col("ts") + F.make_dt_interval(mins=F.lit(bound_minutes)) < F.col("_now"))
-               .drop("_now"))
-        write_batch(due, f"{out}/unmatched", batch_id)
+
+        # The stream's event-time horizon is the latest ts seen so far.
+        prev_now = (_read(spark, hpath, spark.createDataFrame([], h_schema).drop("batch_id"))
+                    .where(F.col("batch_id") < batch_id).agg(F.max("now")).collect()[0][0])
+        batch_now = new_f.select("ts").unionByName(new_a.select("ts")).agg(F.max("ts")).collect()[0][0]
+        now = max([t for t in (prev_now, batch_now) if t is not None], default=None)
+        write_batch(spark.range(1).select(F.lit(now).cast("timestamp").alias("now")), hpath, batch_id)
+        window = spark.range(1).select(F.lit(prev_now).cast("timestamp").alias("p"),
+                                       F.lit(now).cast("timestamp").alias("n"))
+        # Failures whose bound ended in (prev_now, now]; the hour range
+        # prunes the stored partitions.
+        due = (all_f.crossJoin(F.broadcast(window))
+               .where(F.col("n").isNotNull() & (F.col("ts") + bound <= F.col("n"))
+                      & (F.col("p").isNull() | (F.col("ts") + bound > F.col("p"))))
+               .where(F.col("hour") <= _hour_of("n"))
+               .where(F.col("p").isNull() | (F.col("hour") >= _hour_of("p") - F.lit((reach + 1) * tc.MICROS_PER_HOUR)))
+               .select(*f_schema.names))
+        near = all_a.where(F.col("hour").isin(_hours(due, -reach, 0)))
+        write_batch(pairs_of(due, near).where(F.col("arrival_ts").isNull()), f"{out}/unmatched", batch_id)
 
     run_available(_source(spark, root, "service_logs", max_files), out, handle)
-    return bounded_failed_traces(_read(spark, fpath, empty_f).drop("batch_id"),
-                                 _read(spark, apath, empty_a).drop("batch_id"), bound_minutes)
+    return pairs_of(spark.read.schema(stored_f).parquet(fpath), spark.read.schema(stored_a).parquet(apath)) \
+        if _has_rows_folder(spark, fpath) else pairs_of(spark.createDataFrame([], f_schema),
+                                                        spark.createDataFrame([], a_schema))
+
+
+def _has_rows_folder(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False
 
 
 # Event log -> alert episodes --------------------------------------------------

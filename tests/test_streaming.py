@@ -1,5 +1,6 @@
 """Streams equal their batch definitions, across a restart and with late rows."""
 
+import datetime as dt
 import math
 import os
 import random
@@ -66,7 +67,13 @@ def test_failed_traces_stream_equals_batch(spark, sf0001, tmp_path):
     want = jobs.failed_traces_bounded(spark.read.parquet(f"{sf0001}/service_logs.parquet"))
     assert same_rows(rows(got), rows(want)) and rows(got)
     emitted = spark.read.parquet(str(tmp_path / "out" / "pairs")).drop("batch_id")
-    assert emitted.count() == emitted.distinct().count() or emitted.count() == got.where("arrival_ts is not null").count()
+    assert emitted.count() == got.where("arrival_ts is not null").count()
+    latest = spark.read.parquet(f"{sf0001}/service_logs.parquet").agg(F.max("ts")).collect()[0][0]
+    final_unmatched = {(r.correlation_id, r.ts) for r in got.where("arrival_ts is null").collect()
+                       if r.ts + dt.timedelta(minutes=10) <= latest}
+    unmatched = spark.read.parquet(str(tmp_path / "out" / "unmatched")).collect()
+    keys = [(r.correlation_id, r.ts) for r in unmatched]
+    assert final_unmatched <= set(keys) and len(keys) == len(set(keys))
 
 
 def test_alerts_stream_equals_batch(spark, sf0001, tmp_path):
