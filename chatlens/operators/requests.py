@@ -355,6 +355,9 @@ def span_tree_paths(spans: DataFrame, checkpoint: bool = True) -> DataFrame:
     missing parent, or is still open after as many hops as its trace has
     spans (a loop), gets nulls.
     """
+    if checkpoint:
+        from chatlens.session import shared_dir
+        shared_dir(spans.sparkSession)
     nodes = spans.select("request_id", "span_id", "parent_span_id", "span_name")
     sizes = nodes.groupBy("request_id").agg(F.count(F.lit(1)).alias("_size"))
     state = nodes.join(sizes, "request_id").select(
