@@ -93,10 +93,11 @@ PAYLOAD_TEXT_FIELDS = ["message_preview", "answer_preview", "detail", "name"]
 
 
 def scrub_logs(logs: DataFrame, rules: Sequence[tuple] | None = None,
-               extra_columns: Sequence[str] = ()) -> DataFrame:
+               extra_columns: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """Redact the event name and the payload's text fields (and ``extra_columns``).
 
-    Other columns, nested values and non-text payload fields are copied.
+    Other columns, nested values and non-text payload fields are copied;
+    ``keep`` names further columns to carry along after the log columns.
     """
     payload = F.when(F.col("payload").isNotNull(), F.struct(*[
         (redact(F.col(f"payload.{f}"), rules) if f in PAYLOAD_TEXT_FIELDS else F.col(f"payload.{f}")).alias(f)
@@ -104,4 +105,4 @@ def scrub_logs(logs: DataFrame, rules: Sequence[tuple] | None = None,
     changed = {"event": redact(F.col("event"), rules), "payload": payload}
     for c in extra_columns:
         changed[c] = redact(F.col(c), rules)
-    return logs.select(*[changed.get(c, F.col(c)).alias(c) for c in LOG_COLUMNS])
+    return logs.select(*[changed.get(c, F.col(c)).alias(c) for c in LOG_COLUMNS], *keep)

@@ -4,9 +4,7 @@ stage timings, the served-request table and what it writes to logs and traces.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions import pii
@@ -298,7 +296,7 @@ def request_log_events(served: DataFrame, env: str = "dev") -> DataFrame:
 
 
 def events_as_log_rows(events: DataFrame) -> DataFrame:
-    """Request events in the event-log layout (spans and payload as structs)."""
+    """Request events in the event-log layout, followed by request_id and position."""
     return events.select(
         "ts", "level", "service", "event", "correlation_id", "env", "user_id_hash", "session_id", "feature",
         "model", "latency_ms", "tokens_in", "tokens_out", "cost_usd", "quality_score", "error_type",
@@ -307,7 +305,8 @@ def events_as_log_rows(events: DataFrame) -> DataFrame:
                          "post_process:bigint,total:bigint>").alias("spans"),
         F.struct(F.col("message_preview"), F.col("answer_preview"), F.col("detail"),
                  F.lit(None).cast("string").alias("name"),
-                 F.lit(None).cast("boolean").alias("tracing_enabled")).alias("payload"))
+                 F.lit(None).cast("boolean").alias("tracing_enabled")).alias("payload"),
+        "request_id", "position")
 
 
 SPAN_COLUMNS = ["request_id", "trace_id", "span_id", "parent_span_id", "span_name", "depth", "correlation_id",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.functions import pii
+from chatlens.operators import diagnostics as D
 from chatlens.operators import requests as Q
 from chatlens.plans.raw_logs import append_new_keys
 from chatlens.session import new_subdir
@@ -121,27 +122,22 @@ def serve_chat_requests(spark: SparkSession, root: str, out: str | None = None,
     """Serve valid requests from their model outputs and record the telemetry.
 
     Quarantines invalid requests, appends each served request's log events
-    (scrubbed) to ``<out>/events`` and its spans to ``<out>/spans``; reruns
-    add nothing already stored. Returns the per-request results.
+    to ``<out>/events`` in the event-log layout (event names and previews
+    scrubbed, plus request_id and position) and its spans to
+    ``<out>/spans``; reruns add nothing already stored. Returns the
+    per-request results.
     """
     (requests,) = _tables(spark, root, "chat_requests")
     target = out or new_subdir(spark, "serve")
     store_requests(Q.parse_requests(requests), f"{target}/requests")
     served = served_requests(spark, root)
     events = Q.request_log_events(served, env)
-    log_rows = _scrubbed_events(events)
+    log_rows = D.scrub_logs(Q.events_as_log_rows(events), keep=["request_id", "position"])
     append_new_keys(log_rows, f"{target}/events", ["request_id", "position"])
     append_new_keys(Q.trace_table(served), f"{target}/spans", ["request_id", "span_name"])
     return served.select(*Q.SERVED_COLUMNS)
 
 
-def _scrubbed_events(events: DataFrame) -> DataFrame:
-    """Request events with the event name and preview texts redacted."""
-    return events.select(
-        *[pii.redact(F.col(c)).alias(c) if c in ("event", "message_preview", "answer_preview", "detail")
-          else F.col(c) for c in Q.EVENT_COLUMNS])
-
-
 def request_log_events(spark, root, env="dev"):
     """Ordered log events of each served request."""
     return Q.request_log_events(served_requests(spark, root), env)

@@ -49,3 +49,14 @@ def test_scrub_logs_matches_python_rules(spark, sf001):
            for r in logs.scrub_logs(spark, sf001).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert any("[REDACTED_" in (v or "") for _, p, _ in got if p for v in p)
+
+
+ODD = ["dedupe_log_events", "enrich_log_context", "request_outcome_reconciliation", "session_usage",
+       "failed_traces", "metrics_snapshot", "incident_intervals", "ordered_logs", "trace_catalog",
+       "rank_percentiles", "low_quality_traces", "quality_drift", "incident_impact_summary"]
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_log_jobs_on_odd_tables(spark, odd_dir, name):
+    got = assert_same(getattr(logs, name)(spark, odd_dir), load(name), odd_dir)
+    assert got

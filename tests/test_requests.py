@@ -350,3 +350,12 @@ def test_retrieval_hit_rate_matches_python(spark, sf001):
         want[key] = (n + 1, m + hit)
     got = {(r.day, r.feature): (r.requests, r.matched) for r in plans.retrieval_hit_rate(spark, sf001).collect()}
     assert got == want and any(m for _, m in got.values())
+
+
+def test_stored_events_use_the_event_log_layout(spark, sf0001, tmp_path):
+    from chatlens.sources.tables import LOG_COLUMNS
+    out = str(tmp_path / "serve-layout")
+    plans.serve_chat_requests(spark, sf0001, out=out)
+    stored = spark.read.parquet(f"{out}/events")
+    assert stored.columns[:len(LOG_COLUMNS)] == LOG_COLUMNS
+    assert stored.where("payload.message_preview like '%@%.%'").count() == 0

@@ -7,7 +7,6 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from chatlens.operators import metrics as M
@@ -92,6 +91,10 @@ def test_distinct_ids_stream_within_bound(spark, sf0001, tmp_path):
         F.count(F.lit(1)).alias("lines"), F.count_distinct(usable).alias("ids")).collect()}
     result = {r.hour: (r.lines, r.ids) for r in got.collect()}
     assert set(result) == set(exact)
+    # Merged sketches equal the sketch of all rows, so the stream equals the batch form.
+    batch = {r.hour: (r.lines, r.ids) for r in jobs.hourly_distinct_ids(
+        spark.read.parquet(f"{sf0001}/service_logs.parquet")).collect()}
+    assert result == batch
     for hour, (lines, ids) in result.items():
         assert lines == exact[hour][0]
         assert abs(ids - exact[hour][1]) <= 0.05 * exact[hour][1]
