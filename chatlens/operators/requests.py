@@ -85,8 +85,8 @@ def retrieve_by_keyword(requests: DataFrame, corpus: DataFrame, message: str = "
 
     A corpus of checked small size is compiled into one ordered CASE
     expression: no join and no shuffle. A larger corpus is joined on the
-    keyword's first three characters against the message's three-character
-    windows, and the smallest priority wins per row.
+    keyword's first three characters (or whole, when shorter) against the
+    message's character windows, and the smallest priority wins per row.
     """
     low = F.lower(F.col(message))
     small = corpus_size_checked(corpus)
@@ -106,17 +106,30 @@ def retrieve_by_keyword(requests: DataFrame, corpus: DataFrame, message: str = "
     return _retrieve_by_join(requests, corpus, low, fallback, key)
 
 
+def _windows(text: Column, n: int) -> Column:
+    """Distinct ``n``-character windows of ``text`` (the text itself if shorter)."""
+    return F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(text) - (n - 1), F.lit(1))),
+        lambda i: F.substring(text, i, n)))
+
+
 def _retrieve_by_join(requests, corpus, low, fallback, key):
+    # A keyword of length L < 3 occurs in the message exactly when it equals
+    # one of the message's L-character windows; a longer keyword is looked
+    # up by its first three characters and then checked with contains. All
+    # three are equi-joins, so no side has to be broadcast.
     keyed = requests.withColumn("_rid", F.col(key)).withColumn("_low", low)
-    grams = keyed.select("_rid", "_low", F.explode(F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length("_low") - 2, F.lit(1))),
-        lambda i: F.substring(F.col("_low"), i, 3)))).alias("_g"))
-    long_kw = corpus.where(F.length("keyword") >= 3).withColumn("_g", F.substring("keyword", 1, 3))
-    hits = grams.join(long_kw, "_g").where(F.col("_low").contains(F.col("keyword")))
-    short_kw = corpus.where(F.length("keyword") < 3)
-    hits = hits.select("_rid", "priority", "keyword", "docs").unionByName(
-        keyed.join(F.broadcast(short_kw), F.col("_low").contains(F.col("keyword")))
-        .select("_rid", "priority", "keyword", "docs"))
+    hits = None
+    for n in (1, 2, 3):
+        grams = keyed.select("_rid", "_low", F.explode(_windows(F.col("_low"), n)).alias("_g"))
+        if n < 3:
+            kw = corpus.where(F.length("keyword") == n).withColumn("_g", F.col("keyword"))
+            found = grams.join(kw, "_g")
+        else:
+            kw = corpus.where(F.length("keyword") >= 3).withColumn("_g", F.substring("keyword", 1, 3))
+            found = grams.join(kw, "_g").where(F.col("_low").contains(F.col("keyword")))
+        found = found.select("_rid", "priority", "keyword", "docs")
+        hits = found if hits is None else hits.unionByName(found)
     best = hits.groupBy("_rid").agg(F.min_by(F.struct("keyword", "docs"), F.col("priority")).alias("_best"))
     out = keyed.join(best, "_rid", "left")
     return out.select(*requests.columns, F.col("_best.keyword").alias("keyword"),

@@ -359,3 +359,17 @@ def test_stored_events_use_the_event_log_layout(spark, sf0001, tmp_path):
     stored = spark.read.parquet(f"{out}/events")
     assert stored.columns[:len(LOG_COLUMNS)] == LOG_COLUMNS
     assert stored.where("payload.message_preview like '%@%.%'").count() == 0
+
+
+def test_join_path_with_short_keywords(spark, monkeypatch):
+    # Made-up messages and a corpus with one- and two-character keywords.
+    requests = spark.createDataFrame(
+        [(1, "an ox"), (2, "x"), (3, "nothing here"), (4, "Shipping soon")], "request_id long, message string")
+    corpus = spark.createDataFrame(
+        [(1, "ox", ["d-ox"]), (2, "x", ["d-x"]), (3, "ship", ["d-ship"]), (4, "zz", ["d-zz"]), (5, "g", ["d-g"])],
+        "priority int, keyword string, docs array<string>")
+    inline = {r.request_id: (r.keyword, r.docs) for r in Q.retrieve_by_keyword(requests, corpus).collect()}
+    monkeypatch.setattr(Q, "corpus_size_checked", lambda c, limit=1: None)
+    joined = {r.request_id: (r.keyword, r.docs) for r in Q.retrieve_by_keyword(requests, corpus).collect()}
+    assert joined == inline == {1: ("ox", ["d-ox"]), 2: ("x", ["d-x"]), 3: ("g", ["d-g"]),
+                                4: ("ship", ["d-ship"])}
