@@ -207,6 +207,11 @@ def error_budget_remaining(spark, root, as_of=None):
     return A.error_budget_remaining(slo_report(spark, root, as_of))
 
 
+def error_budget_burn_rate(spark, root):
+    """Hourly burn rate of each objective's error budget over 1 h and 6 h."""
+    return A.error_budget_burn_rate(_logs(spark, root))
+
+
 # Incidents and diagnostics ------------------------------------------------
 
 def incident_intervals(spark, root, out=None):

@@ -60,3 +60,9 @@ ODD = ["dedupe_log_events", "enrich_log_context", "request_outcome_reconciliatio
 def test_log_jobs_on_odd_tables(spark, odd_dir, name):
     got = assert_same(getattr(logs, name)(spark, odd_dir), load(name), odd_dir)
     assert got
+
+
+def test_error_budget_burn_rate(spark, sf0001, sf001):
+    got = assert_same(logs.error_budget_burn_rate(spark, sf0001), load("error_budget_burn_rate"), sf0001)
+    assert got
+    assert assert_same(logs.error_budget_burn_rate(spark, sf001), load("error_budget_burn_rate"), sf001)
