@@ -43,7 +43,7 @@ def request_correlation_id(header: Column, request_id: Column) -> tuple[Column,
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Validate raw chat request bodies against the request contract."""
-    rows = with_json_description(requests, "body", "_d")
+    rows = with_json_description(requests, "body", "_d", nested=False, escaped=False)
     d = F.col("_d")
     is_obj = d["kind"] == "object"
     u_present, u_type, u_value = _field(d, "user_id")

@@ -44,7 +44,7 @@ def ingest_chat_requests(spark: SparkSession, root: str, out: str | None = None)
 
 def _message_rows(spark, root):
     (requests,) = _tables(spark, root, "chat_requests")
-    rows = with_json_description(requests, "body", "_d")
+    rows = with_json_description(requests, "body", "_d", nested=False, escaped=False)
     is_text = (F.col("_d.kind") == "object") & (F.try_element_at(F.col("_d.types"), F.lit("message")) == "string")
     return rows.where(is_text).select("request_id", F.try_element_at(F.col("_d.values"), F.lit("message")).alias("message"))
 
@@ -64,7 +64,7 @@ def safe_previews(spark, root):
 def pseudonymize_users(spark, root):
     """Each request's user id replaced by its 12-hex-digit pseudonym."""
     (requests,) = _tables(spark, root, "chat_requests")
-    rows = with_json_description(requests, "body", "_d")
+    rows = with_json_description(requests, "body", "_d", nested=False, escaped=False)
     user = F.when((F.col("_d.kind") == "object") & (F.try_element_at(F.col("_d.types"), F.lit("user_id")) == "string"),
                   F.try_element_at(F.col("_d.values"), F.lit("user_id")))
     return rows.select("request_id", pii.pseudonym(user).alias("user_id_hash"))

@@ -56,25 +56,30 @@ def _level(obj: dict) -> tuple[dict, dict]:
             {k: _value_text(v) for k, v in obj.items()})
 
 
-def describe_one(text):
-    """(kind, types, values, children, escaped) for one text."""
+def describe_one(text, nested: bool = True, escaped: bool = True):
+    """(kind, types, values, children, escaped) for one text.
+
+    ``nested`` and ``escaped`` can be turned off when a job needs neither
+    the maps of object-valued keys nor the re-serialised text.
+    """
     if text is None or text.strip() == "":
         return ("blank", None, None, None, None)
     try:
         obj = json.loads(text)
     except (ValueError, RecursionError):
         return ("malformed", None, None, None, None)
-    escaped = json.dumps(obj)
+    again = json.dumps(obj) if escaped else None
     if not isinstance(obj, dict):
-        return ("not_object", None, None, None, escaped)
+        return ("not_object", None, None, None, again)
     types, values = _level(obj)
     children = {}
-    for key, value in obj.items():
-        if isinstance(value, dict):
-            ctypes, cvalues = _level(value)
-            children[key] = {"types": ctypes, "values": cvalues}
+    if nested:
+        for key, value in obj.items():
+            if isinstance(value, dict):
+                ctypes, cvalues = _level(value)
+                children[key] = {"types": ctypes, "values": cvalues}
     dump = lambda d: json.dumps(d, ensure_ascii=False)
-    return ("object", dump(types), dump(values), dump(children), escaped)
+    return ("object", dump(types), dump(values), dump(children) if nested else None, again)
 
 
 CHILDREN_TYPE = T.MapType(T.StringType(), T.StructType([
@@ -83,7 +88,8 @@ CHILDREN_TYPE = T.MapType(T.StringType(), T.StructType([
 _RAW = ["_jkind", "_jtypes", "_jvalues", "_jchildren", "_jescaped"]
 
 
-def with_json_description(df: DataFrame, column: str, name: str = "d") -> DataFrame:
+def with_json_description(df: DataFrame, column: str, name: str = "d", nested: bool = True,
+                          escaped: bool = True) -> DataFrame:
     """Add struct ``name`` describing the JSON text in ``column``.
 
     The struct holds kind (blank, malformed, not_object or object), types
@@ -98,7 +104,7 @@ def with_json_description(df: DataFrame, column: str, name: str = "d") -> DataFr
 
     def tokenise(batches):
         for pdf in batches:
-            described = [describe_one(t) for t in pdf.iloc[:, position]]
+            described = [describe_one(t, nested, escaped) for t in pdf.iloc[:, position]]
             extra = pd.DataFrame(described, columns=_RAW, index=pdf.index)
             yield pd.concat([pdf, extra], axis=1)
 
