@@ -66,3 +66,25 @@ def test_error_budget_burn_rate(spark, sf0001, sf001):
     got = assert_same(logs.error_budget_burn_rate(spark, sf0001), load("error_budget_burn_rate"), sf0001)
     assert got
     assert assert_same(logs.error_budget_burn_rate(spark, sf001), load("error_budget_burn_rate"), sf001)
+
+
+def test_slo_report_with_explicit_as_of(spark, sf001):
+    as_of = "2026-03-30 00:00:00"
+    sql = load("slo_report").replace("SELECT max(ts) AS as_of FROM service_logs",
+                                     f"SELECT TIMESTAMPTZ '{as_of}+00' AS as_of")
+    got = assert_same(logs.slo_report(spark, sf001, as_of=as_of), sql, sf001)
+    assert all(row[3] >= 20 for row in got)
+    budget = load("error_budget_remaining").replace("SELECT max(ts) AS as_of FROM service_logs",
+                                                    f"SELECT TIMESTAMPTZ '{as_of}+00' AS as_of")
+    assert assert_same(logs.error_budget_remaining(spark, sf001, as_of=as_of), budget, sf001)
+
+
+def test_before_after_with_explicit_cutoff(spark, sf001):
+    cutoff = "2026-03-16 00:00:00"
+    sql = load("before_after_comparison").replace("SELECT max(started_at) AS c FROM intervals",
+                                                  f"SELECT TIMESTAMP '{cutoff}' AS c")
+    got = assert_same(logs.before_after_comparison(spark, sf001, cutoff=cutoff), sql, sf001)
+    assert all(row[1] > 1000 for row in got)
+    spanned = logs.before_after_comparison(spark, sf001, cutoff=cutoff, span_minutes=60).collect()
+    full = {r.period: r for r in logs.before_after_comparison(spark, sf001, cutoff=cutoff).collect()}
+    assert all(r.requests <= full[r.period].requests for r in spanned)
