@@ -63,8 +63,11 @@ def step_lookup(rows: DataFrame, ts: str, steps: DataFrame, value_cols: Sequence
     listed once per ``block`` they cover, and rows join on their block, so
     even a sort-merge join spreads one day's rows over many tasks.
     """
+    from chatlens.session import materialize
     order = Window.orderBy("start")
-    segs = steps.select("start", *value_cols).withColumn("end", F.lead("start").over(order))
+    # The few steps feed both the listed blocks and the open-ended tail;
+    # they are computed once.
+    segs = materialize(steps.select("start", *value_cols).withColumn("end", F.lead("start").over(order)))
     bounded = segs.where(F.col("end").isNotNull())
     day_us = tc.step_micros(block)
     start_us = F.unix_micros("start")

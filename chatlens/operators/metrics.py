@@ -88,9 +88,50 @@ def snapshot_parts(logs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return hist, sums, failures
 
 
+def snapshot_keys(logs: DataFrame) -> DataFrame:
+    """One mergeable aggregate holding every part of the snapshot.
+
+    Rows keyed (kind, latency_ms, error_type): 'lat' rows count response
+    facts per latency value with their cost, token and quality sums; 'err'
+    rows count failures per error type. The same aggregation runs on a
+    stream.
+    """
+    from chatlens.operators.logs import is_response_fact
+    fact = is_response_fact()
+    failed = F.col("event") == "request_failed"
+    rows = logs.where(fact | failed)
+    cost = F.col("cost_usd").cast("decimal(18,6)")
+    quality = F.col("quality_score").cast("decimal(18,6)")
+    return rows.groupBy(
+        F.when(fact, F.lit("lat")).otherwise(F.lit("err")).alias("kind"),
+        F.when(fact, F.col("latency_ms")).alias("latency_ms"),
+        F.when(~fact, F.coalesce(F.col("error_type"), F.lit("unknown"))).alias("error_type"),
+    ).agg(F.count(F.lit(1)).alias("cnt"), F.sum(F.when(fact, cost)).alias("cost_sum"),
+          F.count(F.when(fact, cost)).alias("cost_n"), F.sum(F.when(fact, F.col("tokens_in"))).alias("tokens_in"),
+          F.sum(F.when(fact, F.col("tokens_out"))).alias("tokens_out"),
+          F.sum(F.when(fact, quality)).alias("quality_sum"), F.count(F.when(fact, quality)).alias("quality_n"))
+
+
+def snapshot_from_keys(keys: DataFrame) -> DataFrame:
+    """The lifetime snapshot from ``snapshot_keys`` rows."""
+    lat = keys.where(F.col("kind") == "lat")
+    hist = lat.select("latency_ms", "cnt")
+    sums = lat.agg(F.sum("cnt").alias("traffic"), F.sum("cost_sum").alias("cost_sum"),
+                   F.sum("cost_n").alias("cost_n"), F.sum("tokens_in").alias("tokens_in"),
+                   F.sum("tokens_out").alias("tokens_out"), F.sum("quality_sum").alias("quality_sum"),
+                   F.sum("quality_n").alias("quality_n"))
+    failures = keys.where(F.col("kind") == "err").select("error_type", "cnt")
+    return snapshot_from_parts(hist, sums, failures)
+
+
 def metrics_snapshot(logs: DataFrame) -> DataFrame:
-    """Lifetime metrics over successful requests plus failures per error type."""
-    return snapshot_from_parts(*snapshot_parts(logs))
+    """Lifetime metrics over successful requests plus failures per error type.
+
+    The log is scanned and aggregated once; the small keyed aggregate is
+    materialised and every part of the snapshot is read from it.
+    """
+    from chatlens.session import materialize
+    return snapshot_from_keys(materialize(snapshot_keys(logs)))
 
 
 def approx_latency_percentiles(logs: DataFrame, step: str = "1 hour", accuracy: int = 1000) -> DataFrame:
@@ -152,9 +193,10 @@ def top_users_by_cost(logs: DataFrame, k: int = 10) -> DataFrame:
 def daily_cost(logs: DataFrame, tz: str = "UTC+7", budget: float = 2.5) -> DataFrame:
     """Spend per local day, idle days included, against the daily budget."""
     facts = response_facts(logs)
-    agg = facts.groupBy(tc.local_date("ts", tz).alias("day")).agg(
+    from chatlens.session import materialize
+    agg = materialize(facts.groupBy(tc.local_date("ts", tz).alias("day")).agg(
         F.count(F.lit(1)).alias("responses"), F.sum("tokens_in").alias("tokens_in"),
-        F.sum("tokens_out").alias("tokens_out"), F.sum("cost_usd").alias("cost_usd"))
+        F.sum("tokens_out").alias("tokens_out"), F.sum("cost_usd").alias("cost_usd")))
     days = (agg.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
             .where(F.col("lo").isNotNull())
             .select(F.explode(F.sequence("lo", "hi")).alias("day")))

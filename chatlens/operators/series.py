@@ -20,6 +20,7 @@ from chatlens.functions import timecols as tc
 from chatlens.operators.logs import (is_response_fact, response_facts,
                                      restrict_time, trailing_window)
 from chatlens.functions.scoring import doubtful_answer
+from chatlens.session import materialize
 
 PCTS = (0.5, 0.95, 0.99)
 
@@ -44,6 +45,9 @@ def fill_gaps(agg: DataFrame, values: dict[str, Column | None], step: str = "1 m
     if day_us % step_us:
         raise ValueError("bucket step must divide a day")
     names = list(values)
+    # The aggregate (one row per bucket) feeds the bounds, the per-day maps
+    # and both kinds of day; it is computed once.
+    agg = materialize(agg)
     keyed = agg.select(F.unix_micros(F.col(bucket_col)).alias("_b"), *names)
     keyed = keyed.withColumn("_day", tc.floor_micros(F.col("_b"), day_us))
     if bounds is None:
@@ -191,9 +195,9 @@ def weekly_quality(logs: DataFrame, tz: str = "UTC+7", start=None, end=None) ->
     """Share of non-doubtful responses per week (Tuesday to closing Monday)."""
     facts = response_facts(_series_input(logs, start, end))
     week = tc.week_ending_monday(tc.local_date("ts", tz))
-    agg = facts.groupBy(week.alias("week")).agg(
+    agg = materialize(facts.groupBy(week.alias("week")).agg(
         F.count(F.lit(1)).alias("samples"),
-        F.count_if(doubtful_answer(F.col("answer_preview"))).alias("bad"))
+        F.count_if(doubtful_answer(F.col("answer_preview"))).alias("bad")))
     bounds = agg.agg(F.min("week").alias("lo"), F.max("week").alias("hi"))
     weeks = bounds.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week"))
@@ -242,12 +246,14 @@ def minute_health(logs: DataFrame, start=None, end=None, step: str = "1 minute")
 
 
 def pad_to_now(series: DataFrame, as_of, step: str = "1 minute",
-               fills: dict[str, Column] | None = None) -> DataFrame:
+               fills: dict[str, Column] | None = None, last: DataFrame | None = None) -> DataFrame:
     """Append idle buckets after the series' last bucket through ``as_of``.
 
     ``as_of`` is a timestamp value, or a one-row DataFrame with an ``as_of``
     column (for a "now" derived from data); the clock is never read.
     Nothing is added to an empty series or one that already reaches it.
+    ``last`` may give the series' last bucket as a one-row frame (column
+    ``_last``), so a long series is not generated twice.
     """
     fills = fills or {"requests": F.lit(0).cast("long"), "qps": F.lit(0.0)}
     if isinstance(as_of, DataFrame):
@@ -255,7 +261,8 @@ def pad_to_now(series: DataFrame, as_of, step: str = "1 minute",
     else:
         now = series.sparkSession.range(1).select(F.lit(as_of).cast("timestamp").alias("as_of"))
     step_secs = tc.step_micros(step) // tc.MICROS_PER_SECOND
-    bounds = series.agg(F.max("bucket").alias("_last")).crossJoin(now).select(
+    last = series.agg(F.max("bucket").alias("_last")) if last is None else last
+    bounds = last.crossJoin(now).select(
         (F.col("_last") + F.make_dt_interval(secs=F.lit(step_secs))).alias("lo"),
         tc.bucket(F.col("as_of"), step).alias("hi"))
     empty = series.where(F.lit(False)).select("bucket", *fills)

@@ -79,10 +79,14 @@ def pad_to_now(spark, root, as_of=None):
     Without ``as_of`` the series is padded to the latest timestamp in the
     log, so the job never reads the clock.
     """
+    from chatlens.functions import timecols as tc
+    from chatlens.session import materialize
     logs = service_logs(spark, root)
-    if as_of is None:
-        as_of = logs.agg(F.max("ts").alias("as_of"))
-    return S.pad_to_now(S.traffic_qps(logs), as_of)
+    arrival = (F.col("event") == "request_received") & F.col("ts").isNotNull()
+    # One pass finds both the series' last minute and the log's latest time.
+    ends = materialize(logs.agg(F.max(F.when(arrival, tc.bucket("ts", "1 minute"))).alias("_last"),
+                                F.max("ts").alias("as_of")))
+    return S.pad_to_now(S.traffic_qps(logs), ends if as_of is None else as_of, last=ends.select("_last"))
 
 
 def panel_breaches(spark, root, tz="UTC+7"):

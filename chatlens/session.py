@@ -63,6 +63,17 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def materialize(df):
+    """Write a small, reused intermediate result to the shared checkpoint folder.
+
+    Used for aggregates that several branches of a plan read: the input is
+    scanned and aggregated once, and the lineage is cut, so a lost executor
+    re-reads the checkpoint instead of recomputing from the raw log.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_subdir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one run's output."""
     base = shared_dir(spark)

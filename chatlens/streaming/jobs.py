@@ -203,30 +203,11 @@ def stream_minute_panels(spark: SparkSession, root: str, out: str | None = None,
 # Event log -> lifetime snapshot ---------------------------------------------
 
 def _snapshot_keys(logs: DataFrame) -> DataFrame:
-    fact = is_response_fact()
-    failed = F.col("event") == "request_failed"
-    rows = logs.where(fact | failed)
-    cost = F.col("cost_usd").cast("decimal(18,6)")
-    quality = F.col("quality_score").cast("decimal(18,6)")
-    return rows.groupBy(
-        F.when(fact, F.lit("lat")).otherwise(F.lit("err")).alias("kind"),
-        F.when(fact, F.col("latency_ms")).alias("latency_ms"),
-        F.when(~fact, F.coalesce(F.col("error_type"), F.lit("unknown"))).alias("error_type"),
-    ).agg(F.count(F.lit(1)).alias("cnt"), F.sum(F.when(fact, cost)).alias("cost_sum"),
-          F.count(F.when(fact, cost)).alias("cost_n"), F.sum(F.when(fact, F.col("tokens_in"))).alias("tokens_in"),
-          F.sum(F.when(fact, F.col("tokens_out"))).alias("tokens_out"),
-          F.sum(F.when(fact, quality)).alias("quality_sum"), F.count(F.when(fact, quality)).alias("quality_n"))
+    return M.snapshot_keys(logs)
 
 
 def snapshot_from_keys(keys: DataFrame) -> DataFrame:
-    lat = keys.where(F.col("kind") == "lat")
-    hist = lat.select("latency_ms", "cnt")
-    sums = lat.agg(F.sum("cnt").alias("traffic"), F.sum("cost_sum").alias("cost_sum"),
-                   F.sum("cost_n").alias("cost_n"), F.sum("tokens_in").alias("tokens_in"),
-                   F.sum("tokens_out").alias("tokens_out"), F.sum("quality_sum").alias("quality_sum"),
-                   F.sum("quality_n").alias("quality_n"))
-    failures = keys.where(F.col("kind") == "err").select("error_type", "cnt")
-    return M.snapshot_from_parts(hist, sums, failures)
+    return M.snapshot_from_keys(keys)
 
 
 def stream_snapshot(spark: SparkSession, root: str, out: str | None = None,
