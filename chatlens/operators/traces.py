@@ -45,7 +45,11 @@ def trace_catalog(logs: DataFrame, window: int | None = None, tz: str = "UTC+7")
     bad = failed_traces(logs, window).select(
         "correlation_id", "ts", F.lit("failed").alias("status"),
         F.col("latency_ms").alias("duration_ms"), "error_type", F.lit(1).alias("_grp"))
-    both = ok.unionByName(bad)
+    # Numbering reads the catalog rows several times (quantiles, range sizes,
+    # numbering); the narrow rows are materialised once instead of
+    # re-deriving them from the log each time.
+    from chatlens.session import materialize
+    both = materialize(ok.unionByName(bad))
     # Ties in ts may be numbered in any order; the extra keys only make
     # reruns agree.
     numbered = global_row_number(both, [F.col("_grp"), F.col("ts"), F.col("correlation_id"),
