@@ -118,5 +118,5 @@ def dashboard_refresh(spark, root, window=None, out=None, tz="UTC+7"):
         "weekly_quality": S.weekly_quality(rows, tz),
     }
     for name, frame in panels.items():
-        frame.write.mode("overwrite").parquet(f"{target}/{name}")
+        frame.write.mode("overwrite").option("compression", "zstd").parquet(f"{target}/{name}")
     return S.window_summary(logs, window, tz)

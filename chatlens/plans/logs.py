@@ -224,7 +224,8 @@ def incident_intervals(spark, root, out=None):
     from chatlens.session import new_subdir
     logs = _logs(spark, root)
     target = out or new_subdir(spark, "incidents")
-    I.rejected_toggles(logs).write.mode("overwrite").parquet(f"{target}/rejected_toggles")
+    I.rejected_toggles(logs).write.mode("overwrite").option("compression", "zstd") \
+        .parquet(f"{target}/rejected_toggles")
     return I.incident_intervals(logs)
 
 

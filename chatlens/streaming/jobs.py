@@ -43,7 +43,7 @@ def run_available(stream: DataFrame, out: str, handler, mode: str = "append") ->
 
 def write_batch(frame: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows; a retried batch replaces its own folder."""
-    frame.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    frame.write.mode("overwrite").option("compression", "zstd").parquet(f"{path}/batch_id={batch_id}")
 
 
 def _read(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def upsert_version(spark: SparkSession, path: str, changed: DataFrame, keys: lis
     previous = _last_version(spark, path, before=batch_id)
     base = empty if previous is None else spark.read.parquet(f"{path}/version={previous}")
     merged = base.join(changed.select(*keys), keys, "left_anti").unionByName(changed.select(*base.columns))
-    merged.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+    merged.write.mode("overwrite").option("compression", "zstd").parquet(f"{path}/version={batch_id}")
     spark.range(1).select(F.lit(batch_id).cast("long").alias("version")) \
         .write.mode("overwrite").parquet(f"{path}/_committed/batch={batch_id}")
     return spark.read.parquet(f"{path}/version={batch_id}")
@@ -298,9 +298,11 @@ def stream_failed_traces(spark: SparkSession, root: str, out: str | None = None,
                                      bound_minutes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _failures(batch).withColumn("hour", _hour_of()).write.mode("overwrite").partitionBy("hour") \
+        _failures(batch).withColumn("hour", _hour_of()).write.mode("overwrite").option("compression", "zstd") \
+            .partitionBy("hour") \
             .parquet(f"{fpath}/batch_id={batch_id}")
-        _arrivals(batch).withColumn("hour", _hour_of()).write.mode("overwrite").partitionBy("hour") \
+        _arrivals(batch).withColumn("hour", _hour_of()).write.mode("overwrite").option("compression", "zstd") \
+            .partitionBy("hour") \
             .parquet(f"{apath}/batch_id={batch_id}")
         new_f = spark.read.schema(f_schema).parquet(f"{fpath}/batch_id={batch_id}")
         new_a = spark.read.schema(a_schema).parquet(f"{apath}/batch_id={batch_id}")
