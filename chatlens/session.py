@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpointed intermediate results are removed once no plan uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
