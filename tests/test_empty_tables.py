@@ -43,3 +43,14 @@ def test_job_runs_on_empty_tables(spark, empty_root, name, fn):
         assert len(rows) == 22 and all(r.violations == 0 and r.share is None for r in rows)
     else:
         assert rows == []
+
+
+STREAMS = ["stream_scrubbed_logs", "stream_minute_panels", "stream_snapshot", "stream_failed_traces",
+           "stream_alerts", "stream_distinct_ids_approx", "stream_request_intake"]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stream_runs_on_empty_tables(spark, empty_root, tmp_path, name):
+    from chatlens.streaming import jobs
+    rows = getattr(jobs, name)(spark, empty_root, out=str(tmp_path / name)).collect()
+    assert len(rows) == (1 if name == "stream_snapshot" else 0)
