@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -77,11 +77,21 @@ def materialize(df):
 
 
 def new_subdir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder below the shared folder for one run's output."""
-    base = shared_dir(spark)
-    if base.startswith("file:") or "://" not in base:
-        local = base[5:] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
-    return f"{base}/{name}-{uuid.uuid4().hex}"
+    """A fresh, unique path below the shared folder for one run's output.
+
+    Only the name is made here. The folder itself is created by whatever
+    writes to it, on the file system that the shared folder belongs to.
+    """
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def store(df, name: str):
+    """Write an intermediate result below the shared folder and read it back.
+
+    Like ``materialize`` this cuts the lineage, so lost executors cost a read
+    instead of a recomputation. The compressed columns suit large results, and
+    later readers load only the columns that they use.
+    """
+    path = new_subdir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
