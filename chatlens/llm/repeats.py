@@ -35,7 +35,7 @@ TRIGGER_BYTES = 20
 CHUNK_BYTES = 2 << 20
 BUCKET_BYTES = 16 << 20
 # One in so many triggers ends a phrase.
-PHRASE_TRIGGERS = 64
+PHRASE_TRIGGERS = 8
 LAST = np.iinfo(np.int64).max
 
 BYTE_HASH = np.random.default_rng(7).integers(0, 2 ** 64, 256, dtype=np.uint64)
@@ -127,7 +127,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
         row = {"chunk": int.from_bytes(os.urandom(8), "little", signed=True), "n_bytes": int(ends[-1]),
                "doc_ids": np.array(ids, np.int64).tobytes(), "ends": ends.tobytes(),
-               "texts": zstandard.compress(b"".join(texts))}
+               "texts": zstandard.compress(b"".join(texts), 6)}
         return pa.RecordBatch.from_pylist([row], pa.schema([
             ("chunk", pa.int64()), ("n_bytes", pa.int64()), ("doc_ids", pa.binary()), ("ends", pa.binary()),
             ("texts", pa.binary())]))
