@@ -155,14 +155,14 @@ def before_after_comparison(logs: DataFrame, cutoff, span_minutes: int | None =
 
     ``cutoff`` is a timestamp value or a one-row DataFrame with ``cutoff``.
     'before' covers [cutoff - span, cutoff) and 'after' [cutoff, cutoff + span);
-    without a span both sides are unbounded.
+    without a span both sides are unbounded. With a null cutoff both are empty.
     """
     if isinstance(cutoff, DataFrame):
         cut = cutoff.select(F.col("cutoff").cast("timestamp").alias("_cut"))
     else:
         cut = logs.sparkSession.range(1).select(F.lit(cutoff).cast("timestamp").alias("_cut"))
     rows = logs.where(F.col("ts").isNotNull()).crossJoin(F.broadcast(cut))
-    period = F.when(F.col("ts") < F.col("_cut"), "before").otherwise("after")
+    period = F.when(F.col("ts") < F.col("_cut"), "before").when(F.col("ts") >= F.col("_cut"), "after")
     if span_minutes is not None:
         span = F.make_dt_interval(mins=F.lit(span_minutes))
         rows = rows.where((F.col("ts") >= F.col("_cut") - span) & (F.col("ts") < F.col("_cut") + span))

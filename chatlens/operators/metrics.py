@@ -187,7 +187,7 @@ def top_users_by_cost(logs: DataFrame, k: int = 10) -> DataFrame:
         Window.orderBy(F.col("cost_usd").desc(), F.col("user_id_hash").asc())))
     return ranked.crossJoin(total).select(
         F.col("rank").cast("int"), "user_id_hash", "responses", "tokens_out", "cost_usd",
-        (F.col("cost_usd") / F.col("_total") * F.lit(100.0)).alias("share_pct"))
+        (F.try_divide("cost_usd", "_total") * F.lit(100.0)).alias("share_pct"))
 
 
 def daily_cost(logs: DataFrame, tz: str = "UTC+7", budget: float = 2.5) -> DataFrame:

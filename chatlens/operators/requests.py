@@ -15,9 +15,6 @@ from chatlens.sources.json_text import with_json_description
 REQUEST_FIELDS = ["user_id", "session_id", "feature", "message"]
 DEFAULT_FEATURE = "qa"
 
-# Largest corpus compiled into the plan as literals; a larger one is matched
-# with a join on the keyword's leading three characters.
-MAX_INLINE_KEYWORDS = 2000
 
 
 def _field(d: Column, key: str) -> tuple[Column, Column, Column]:
@@ -73,67 +70,20 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return parse_requests(requests).where("valid")
 
 
-def corpus_size_checked(corpus: DataFrame, limit: int = MAX_INLINE_KEYWORDS) -> list | None:
-    """The corpus rows when it holds at most ``limit`` keywords, else None."""
-    probe = corpus.select("priority", "keyword", "docs").limit(limit + 1).collect()
-    return None if len(probe) > limit else sorted(probe, key=lambda r: r.priority)
-
-
 def retrieve_by_keyword(requests: DataFrame, corpus: DataFrame, message: str = "message",
-                        fallback: str = sc.FALLBACK_DOCUMENT, key: str = "request_id") -> DataFrame:
+                        fallback: str = sc.FALLBACK_DOCUMENT) -> DataFrame:
     """Add ``keyword`` and ``docs``: the first corpus keyword found in the message.
 
-    A corpus of checked small size is compiled into one ordered CASE
-    expression: no join and no shuffle. A larger corpus is joined on the
-    keyword's first three characters (or whole, when shorter) against the
-    message's character windows, and the smallest priority wins per row.
+    The corpus is a list that people maintain and does not grow with the traffic.
+    It becomes one row, in order of priority, that every message is held against.
     """
-    low = F.lower(F.col(message))
-    small = corpus_size_checked(corpus)
-    if small is not None:
-        pick = F.lit(None).cast("int")
-        for i, row in reversed(list(enumerate(small))):
-            pick = F.when(F.coalesce(low.contains(F.lit(row.keyword)), F.lit(False)), F.lit(i)).otherwise(pick)
-        keywords = F.array(*[F.lit(r.keyword) for r in small]) if small else F.array().cast("array<string>")
-        docs = (F.array(*[F.array(*[F.lit(x) for x in r.docs]).cast("array<string>") for r in small])
-                if small else F.array().cast("array<array<string>>"))
-        out = requests.withColumn("_pick", pick)
-        return out.select(
-            *requests.columns,
-            F.when(F.col("_pick").isNotNull(), F.element_at(keywords, F.col("_pick") + 1)).alias("keyword"),
-            F.when(F.col("_pick").isNotNull(), F.element_at(docs, F.col("_pick") + 1))
-            .otherwise(F.array(F.lit(fallback))).alias("docs"))
-    return _retrieve_by_join(requests, corpus, low, fallback, key)
-
-
-def _windows(text: Column, n: int) -> Column:
-    """Distinct ``n``-character windows of ``text`` (the text itself if shorter)."""
-    return F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(text) - (n - 1), F.lit(1))),
-        lambda i: F.substring(text, i, n)))
-
-
-def _retrieve_by_join(requests, corpus, low, fallback, key):
-    # A keyword of length L < 3 occurs in the message exactly when it equals
-    # one of the message's L-character windows; a longer keyword is looked
-    # up by its first three characters and then checked with contains. All
-    # three are equi-joins, so no side has to be broadcast.
-    keyed = requests.withColumn("_rid", F.col(key)).withColumn("_low", low)
-    hits = None
-    for n in (1, 2, 3):
-        grams = keyed.select("_rid", "_low", F.explode(_windows(F.col("_low"), n)).alias("_g"))
-        if n < 3:
-            kw = corpus.where(F.length("keyword") == n).withColumn("_g", F.col("keyword"))
-            found = grams.join(kw, "_g")
-        else:
-            kw = corpus.where(F.length("keyword") >= 3).withColumn("_g", F.substring("keyword", 1, 3))
-            found = grams.join(kw, "_g").where(F.col("_low").contains(F.col("keyword")))
-        found = found.select("_rid", "priority", "keyword", "docs")
-        hits = found if hits is None else hits.unionByName(found)
-    best = hits.groupBy("_rid").agg(F.min_by(F.struct("keyword", "docs"), F.col("priority")).alias("_best"))
-    out = keyed.join(best, "_rid", "left")
-    return out.select(*requests.columns, F.col("_best.keyword").alias("keyword"),
-                      F.coalesce(F.col("_best.docs"), F.array(F.lit(fallback))).alias("docs"))
+    entries = F.array_sort(F.collect_list(F.struct("priority", "keyword", "docs")))
+    low = requests.withColumn("_low", F.lower(F.col(message)))
+    found = F.get(F.filter("_corpus", lambda e: F.col("_low").contains(e.keyword)), F.lit(0))
+    return (low.crossJoin(F.broadcast(corpus.agg(entries.alias("_corpus"))))
+            .withColumn("_found", found)
+            .select(*requests.columns, F.col("_found.keyword").alias("keyword"),
+                    F.coalesce("_found.docs", F.array(F.lit(fallback))).alias("docs")))
 
 
 def python_list_text(docs: Column) -> Column:
@@ -232,7 +182,8 @@ def serve_chat_requests(requests: DataFrame, generations: DataFrame, corpus: Dat
     tokens_in = sc.estimated_tokens(chars)
     tokens_out = F.col("tokens_out")
     cost = F.when(tokens_out.isNotNull(), sc.price(tokens_in, tokens_out))
-    quality = sc.quality_tenths(F.col("message"), F.col("answer"), F.size("docs")) / F.lit(10.0)
+    quality = F.when(F.col("answer").isNotNull(), sc.quality_tenths(
+        F.col("message"), F.col("answer"), F.size("docs")) / F.lit(10.0))
     return joined.select(
         "request_id", "correlation_id", pii.pseudonym(F.col("user_id")).alias("user_id_hash"), "session_id",
         "feature", F.col("gen_model").alias("model"),

@@ -17,7 +17,7 @@ b AS (
            sum(cost_usd) AS v FROM facts GROUP BY 1)
   UNION ALL
   SELECT 'quality_score_avg', start, v >= 0.8 FROM (
-    SELECT date_trunc('minute', make_timestamp(epoch_us(ts))) AS start, avg(quality_score) AS v
+    SELECT date_trunc('minute', make_timestamp(epoch_us(ts))) AS start, round(avg(quality_score), 9) AS v
     FROM facts GROUP BY 1 HAVING avg(quality_score) IS NOT NULL)),
 h AS (SELECT sli, date_trunc('hour', start) AS hour, count(*) AS n, count(*) FILTER (WHERE NOT good) AS bad
       FROM b GROUP BY 1, 2),

@@ -11,7 +11,7 @@ b AS (
   UNION ALL
   SELECT 'daily_cost_usd', v, v < 2.5 FROM (SELECT sum(cost_usd) AS v FROM facts GROUP BY DATE '1970-01-01' + CAST(floor((epoch_us(ts) + 25200000000) / 86400000000) AS INTEGER))
   UNION ALL
-  SELECT 'quality_score_avg', v, v >= 0.8 FROM (SELECT avg(quality_score) AS v FROM facts GROUP BY CAST(floor(epoch_us(ts) / 60000000) AS BIGINT))),
+  SELECT 'quality_score_avg', v, v >= 0.8 FROM (SELECT round(avg(quality_score), 9) AS v FROM facts GROUP BY CAST(floor(epoch_us(ts) / 60000000) AS BIGINT))),
 c AS (SELECT sli, count(*) AS buckets, count(*) FILTER (WHERE good) AS good_buckets FROM b WHERE v IS NOT NULL GROUP BY sli),
 o AS (SELECT * FROM (VALUES ('latency_p95_ms', 3000.0::DOUBLE, 99.5::DOUBLE), ('error_rate_pct', 2.0, 99.0),
                             ('daily_cost_usd', 2.5, 100.0), ('quality_score_avg', 0.8, 95.0)) t(sli, objective, target_pct)),

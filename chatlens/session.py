@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "chatlens",
                   shuffle_partitions: int | None = None,
@@ -90,8 +92,14 @@ def store(df, name: str):
 
     Like ``materialize`` this cuts the lineage, so lost executors cost a read
     instead of a recomputation. The compressed columns suit large results, and
-    later readers load only the columns that they use.
+    later readers load only the columns that they use. Shuffle files of the write go
+    with it, as nothing needs them any more.
     """
-    path = new_subdir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_subdir(df.sparkSession, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)

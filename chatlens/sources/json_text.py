@@ -78,7 +78,8 @@ def describe_one(text, nested: bool = True, escaped: bool = True):
             if isinstance(value, dict):
                 ctypes, cvalues = _level(value)
                 children[key] = {"types": ctypes, "values": cvalues}
-    dump = lambda d: json.dumps(d, ensure_ascii=False)
+    # Half of a surrogate pair is no character; it becomes a question mark.
+    dump = lambda d: json.dumps(d, ensure_ascii=False).encode("utf-8", "replace").decode()
     return ("object", dump(types), dump(values), dump(children) if nested else None, again)
 
 

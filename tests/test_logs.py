@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from chatlens.plans import logs
 from chatlens.plans.reference_sql import load
@@ -88,3 +89,12 @@ def test_before_after_with_explicit_cutoff(spark, sf001):
     spanned = logs.before_after_comparison(spark, sf001, cutoff=cutoff, span_minutes=60).collect()
     full = {r.period: r for r in logs.before_after_comparison(spark, sf001, cutoff=cutoff).collect()}
     assert all(r.requests <= full[r.period].requests for r in spanned)
+
+
+def test_division_by_zero_cost_and_null_cutoff(spark, sf0001):
+    from chatlens.operators import incidents, metrics
+    logs = spark.read.parquet(f"{sf0001}/service_logs.parquet")
+    free = logs.withColumn("cost_usd", F.when(F.col("cost_usd").isNotNull(), 0.0))
+    assert all(r.share_pct is None for r in metrics.top_users_by_cost(free).collect())
+    sides = incidents.before_after_comparison(logs, None).collect()
+    assert [r.requests for r in sides] == [0, 0]

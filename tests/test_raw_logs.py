@@ -204,3 +204,15 @@ def test_odd_lines(spark):
     assert reasons == {2: "blank", 3: "malformed", 4: "malformed", 5: "not_object", 6: "no_ts", 8: "malformed"}
     q = R.ingest_quality_by_file(raw).collect()[0]
     assert (q.lines, q.redelivered, q.kept) == (8, 1, 2)
+
+
+def test_audit_and_types_of_odd_lines(spark):
+    # Made-up log lines.
+    rows = [("f", 1, "{}"), ("f", 2, r'{"ts": "2026-03-02T00:00:00Z", "level": "\ud83d", "cost_usd": "12d", "latency_ms": 1e20}')]
+    lines = spark.createDataFrame(rows, "source_file string, line_no long, value string")
+    audit = R.audit_log_file(lines.where("line_no = 1")).first()
+    assert (audit.missing_required, audit.score, audit.passed) == (1, 50, False)
+    kept = R.ingest_log_lines(lines)[0].collect()
+    assert [r.cost_usd for r in kept] == [None]
+    broken = {r.rule: r.violations for r in R.validate_log_schema(lines).collect() if "latency" in r.rule}
+    assert set(broken.values()) <= {0}
