@@ -21,26 +21,41 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 0
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # Words that a task remembers with their ids, before it starts anew.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 1_500_000
 _BETWEEN = b"\x1e"
 
 
 class WordTokenizer:
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
-    For vocabularies whose tokens never cross white space. Each word is tokenised
-    once and remembered, which is several times faster than whole texts.
+    For vocabularies that ignore case and whose tokens never cross white space or join
+    letters with punctuation. Each word is tokenised once and remembered, without the
+    full stops and commas after it, which is several times faster than whole texts.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.between = self._ids(_BETWEEN)
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = {b"": b""}
 
     def _ids(self, text: bytes) -> list[int]:
         return self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
 
-    def _learn(self, words: list[bytes]) -> None:
+    @staticmethod
+    def _parts(word: bytes) -> tuple[bytes, bytes]:
+        word = word.lower()
+        stem = word.rstrip(b".,")
+        return (stem, word[len(stem):]) if stem[-1:].isalnum() else (word, b"")
+
+    def _learn(self, words: set[bytes]) -> None:
+        parts = {word: self._parts(word) for word in words}
+        new = set().union(*parts.values()).difference(self.known)
+        if new:
+            self._tokenise(list(new))
+        for word, (stem, tail) in parts.items():
+            self.known[word] = self.known[stem] + self.known[tail]
+
+    def _tokenise(self, words: list[bytes]) -> None:
         """Tokenise new words together, with a mark between them that no word holds."""
         plain = [w for w in words if _BETWEEN not in w]
         joined = b" " + b" %b " % _BETWEEN + b" "
@@ -58,10 +73,10 @@ class WordTokenizer:
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         words = [text.split() for text in texts]
         if len(self.known) > WORDS_KEPT:
-            self.known.clear()
+            self.known = {b"": b""}
         new = set().union(*words).difference(self.known)
         if new:
-            self._learn(list(new))
+            self._learn(new)
         return (b"".join(map(self.known.__getitem__, w)) for w in words)
 
 
