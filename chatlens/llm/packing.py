@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ CAPACITY = 2048
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 0
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-# Words that a task remembers with their ids, before it starts anew.
+# Words that a Python worker remembers with their ids, before it starts anew.
 WORDS_KEPT = 1_500_000
 _BETWEEN = b"\x1e"
 
@@ -80,6 +81,12 @@ class WordTokenizer:
         return (b"".join(map(self.known.__getitem__, w)) for w in words)
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for each Python worker, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None,
                  capacity: int = CAPACITY) -> DataFrame:
     """Token ids of every document, ended by ``END_ID`` and cut where they exceed ``capacity``.
@@ -93,7 +100,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None,
     end, width = np.array([END_ID], "<u4").tobytes(), 4 * capacity
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(path)
+        tokenizer = word_tokenizer(path)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
