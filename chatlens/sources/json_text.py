@@ -1,124 +1,102 @@
-"""Exact tokenising of JSON text, as an Arrow-batched helper inside tasks.
-
-Spark's JSON readers are lenient in ways that change results here: they
-accept single quotes and trailing text, and they cannot tell an absent key
-from a null one. The helper below parses each text with ordinary JSON rules
-(plus NaN/Infinity literals and duplicate keys, last one winning) and
-describes the top level of an object as flat JSON maps of key -> JSON type
-and key -> value text. Everything else (which keys are required, type
-checks, coercion, timestamps, scoring) is done with Spark expressions on
-those maps.
+"""Describing JSON text with Spark functions, under ordinary JSON rules.
+
+Spark's JSON reader alone is too lenient for log audits: it accepts single quotes and
+text after the end, and cannot tell an absent key from a null one. Here each text is
+wrapped in an array before a marker object: only one complete JSON value leaves exactly
+two elements. NaN and Infinity are read as numbers, and the last of repeated keys wins.
 """
 
 from __future__ import annotations
 
-import json
-import math
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-STRING_MAP = T.MapType(T.StringType(), T.StringType())
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+END = "end of text"
 
-def _type_name(value) -> str:
-    if value is None:
-        return "null"
-    if isinstance(value, bool):
-        return "boolean"
-    if isinstance(value, int):
-        return "integer"
-    if isinstance(value, float):
-        return "number"
-    if isinstance(value, str):
-        return "string"
-    if isinstance(value, dict):
-        return "object"
-    return "array"
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-def _value_text(value):
-    if value is None:
-        return None
-    if isinstance(value, str):
-        return value
-    if isinstance(value, float) and not math.isfinite(value):
-        return "NaN" if math.isnan(value) else ("Infinity" if value > 0 else "-Infinity")
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
+def _last_of_each_key(pairs: Column) -> Column:
+    """A map from entries in which keys may repeat."""
+    def without_repeats(keys: Column) -> Column:
+        last = F.filter(pairs, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), last).otherwise(pairs)
 
-def _level(obj: dict) -> tuple[dict, dict]:
-    return ({k: _type_name(v) for k, v in obj.items()},
-            {k: _value_text(v) for k, v in obj.items()})
+    return F.map_from_entries(_once(F.transform(pairs, lambda e: e["key"]), without_repeats))
 
 
-def describe_one(text, nested: bool = True, escaped: bool = True):
-    """(kind, types, values, children, escaped) for one text.
+def _json_type(text: Column, schema: Column) -> Column:
+    """The JSON type of a value, from its text and its schema as a variant.
 
-    ``nested`` and ``escaped`` can be turned off when a job needs neither
-    the maps of object-valued keys nor the re-serialised text.
+    A record without variants (one that repeats a key in a nested object) has no schema;
+    there the text alone must do, so a string that reads like a number counts as one.
     """
-    if text is None or text.strip() == "":
-        return ("blank", None, None, None, None)
-    try:
-        obj = json.loads(text)
-    except (ValueError, RecursionError):
-        return ("malformed", None, None, None, None)
-    again = json.dumps(obj) if escaped else None
-    if not isinstance(obj, dict):
-        return ("not_object", None, None, None, again)
-    types, values = _level(obj)
-    children = {}
-    if nested:
-        for key, value in obj.items():
-            if isinstance(value, dict):
-                ctypes, cvalues = _level(value)
-                children[key] = {"types": ctypes, "values": cvalues}
-    # Half of a surrogate pair is no character; it becomes a question mark.
-    dump = lambda d: json.dumps(d, ensure_ascii=False).encode("utf-8", "replace").decode()
-    return ("object", dump(types), dump(values), dump(children) if nested else None, again)
-
-
-CHILDREN_TYPE = T.MapType(T.StringType(), T.StructType([
-    T.StructField("types", STRING_MAP), T.StructField("values", STRING_MAP)]))
-
-_RAW = ["_jkind", "_jtypes", "_jvalues", "_jchildren", "_jescaped"]
-
-
-def with_json_description(df: DataFrame, column: str, name: str = "d", nested: bool = True,
-                          escaped: bool = True) -> DataFrame:
+    number = F.when(text.rlike(r"^-?[0-9]+$"), "integer").otherwise("number")
+    looks = (F.when(text.isNull(), "null").when(text.isin("true", "false"), "boolean")
+             .when(text.rlike(r'^(-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?|"NaN"|"-?Infinity")$'), number)
+             .when(text.rlike(r"(?s)^\{.*\}$"), "object").when(text.rlike(r"(?s)^\[.*\]$"), "array")
+             .otherwise("string"))
+    return (F.when(schema.isNull(), looks).when(schema == "STRING", "string").when(schema == "VOID", "null")
+            .when(schema == "BOOLEAN", "boolean").when(schema.startswith("OBJECT"), "object")
+            .when(schema.startswith("ARRAY"), "array").otherwise(number))
+
+
+def _level(texts: Column, variants: Column) -> Column:
+    """Maps of key to JSON type and key to value text, from the same object read in both ways."""
+    schemas = F.coalesce(F.transform(F.map_values(variants), F.schema_of_variant),
+                         F.transform(F.map_keys(texts), lambda k: F.lit(None).cast("string")))
+
+    def typed(entry: Column, schema: Column) -> Column:
+        kind = _once(schema, lambda s: _json_type(entry["value"], s))
+        return F.struct(entry["key"].alias("key"), F.struct(kind.alias("type"), entry["value"].alias("text")).alias("value"))
+
+    def maps(of_key: Column) -> Column:
+        # NaN and Infinity come in quotes, which are no part of the number.
+        return F.struct(
+            F.transform_values(of_key, lambda k, v: v["type"]).alias("types"),
+            F.transform_values(of_key, lambda k, v: F.when(v["type"] == "number", F.btrim(v["text"], F.lit('"')))
+                               .otherwise(v["text"])).alias("values"))
+
+    entries = F.zip_with(F.map_entries(texts), schemas, typed)
+    return _once(_once(entries, _last_of_each_key), maps)
+
+
+def _as_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``value`` through a generator, so that later filters use it and do not repeat its work."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def with_json_description(df: DataFrame, column: str, name: str = "d", nested: tuple[str, ...] = (),
+                          escaped: bool = False) -> DataFrame:
     """Add struct ``name`` describing the JSON text in ``column``.
 
-    The struct holds kind (blank, malformed, not_object or object), types
-    and values (map<string,string> of the top-level keys), children (the
-    same two maps for each object-valued key) and escaped (the text
-    re-serialised with non-ASCII characters as \\uXXXX). Texts are
-    tokenised in Arrow batches by ``mapInPandas``; its output columns are
-    plain attributes, so later filters never repeat the Python work.
+    It holds kind (blank, malformed, not_object or object), types and values
+    (map<string,string> of the top-level keys), a struct of the same two maps for each
+    key of ``nested`` that has an object, and, if asked for, escaped: the text written
+    anew with non-ASCII characters as \\uXXXX.
     """
-    schema = T.StructType(df.schema.fields + [T.StructField(c, T.StringType()) for c in _RAW])
-    position = df.columns.index(column)
-
-    def tokenise(batches):
-        for pdf in batches:
-            described = [describe_one(t, nested, escaped) for t in pdf.iloc[:, position]]
-            extra = pd.DataFrame(described, columns=_RAW, index=pdf.index)
-            yield pd.concat([pdf, extra], axis=1)
-
-    out = df.mapInPandas(tokenise, schema)
-    desc = F.struct(
-        F.col("_jkind").alias("kind"),
-        F.from_json(F.col("_jtypes"), STRING_MAP).alias("types"),
-        F.from_json(F.col("_jvalues"), STRING_MAP).alias("values"),
-        F.from_json(F.col("_jchildren"), CHILDREN_TYPE).alias("children"),
-        F.col("_jescaped").alias("escaped"))
-    return out.withColumn(name, desc).drop(*_RAW)
-
-
-# Ship this module's code with each task so executors need not have the
-# package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    wrapped = F.concat(F.lit("["), F.col(column), F.lit(f',{{"{END}":0}}]'))
+    read = lambda kind: F.from_json(wrapped, f"array<{kind}>", STRICT)
+    parsed = _as_column(df, "_json", F.struct(
+        read("map<string,string>").alias("texts"), read("map<string,variant>").alias("variants")))
+    texts, variants = (F.get(F.col(f"_json.{c}"), F.lit(0)) for c in ("texts", "variants"))
+    whole = (F.when(F.col("_json.texts").isNotNull(), (F.size("_json.texts") == 2)
+                    & F.map_contains_key(F.get("_json.texts", F.lit(1)), F.lit(END)))
+             .otherwise(_once(read("string"), lambda parts: (F.size(parts) == 2) & F.get(parts, F.lit(1)).contains(END))))
+    kind = (F.when(F.col(column).isNull() | ~F.col(column).rlike(r"(?U)[^\s\x1C-\x1F]"), "blank")
+            .when(~F.coalesce(whole, F.lit(False)), "malformed")
+            .when(texts.isNull(), "not_object").otherwise("object"))
+    top = _as_column(parsed.withColumn("_kind", kind), "_top", F.when(F.col("_kind") == "object", _level(texts, variants)))
+    parts = [F.col("_kind").alias("kind"), F.col("_top.types").alias("types"), F.col("_top.values").alias("values")]
+    for key in nested:
+        inner = F.when(F.try_element_at("_top.types", F.lit(key)) == "object", F.try_element_at("_top.values", F.lit(key)))
+        parts.append(_level(F.from_json(inner, "map<string,string>", STRICT),
+                            F.from_json(inner, "map<string,variant>", STRICT)).alias(key))
+    if escaped:
+        ascii_only = {"writeNonAsciiCharacterAsCodePoint": "true"}
+        parts.append(F.coalesce(F.to_json(variants, ascii_only), F.to_json("_top.values", ascii_only)).alias("escaped"))
+    return _as_column(top, name, F.struct(*parts)).drop("_json", "_kind", "_top")

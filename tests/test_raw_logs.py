@@ -11,6 +11,7 @@ import pytest
 
 from chatlens.operators import raw_logs as R
 from chatlens.plans import raw_logs
+from chatlens.sources.json_text import with_json_description
 
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$")
 
@@ -216,3 +217,28 @@ def test_audit_and_types_of_odd_lines(spark):
     assert [r.cost_usd for r in kept] == [None]
     broken = {r.rule: r.violations for r in R.validate_log_schema(lines).collect() if "latency" in r.rule}
     assert set(broken.values()) <= {0}
+
+
+def test_json_description_follows_python_json(spark):
+    # Made-up lines with every kind of odd JSON.
+    lines = ['{"a":1,"b":1.5,"c":"x\\u0040é","d":null,"e":{"k": [1, 2],"a":"q"},"f":[1,{"z":1}],"g":true}',
+             '{"a":1,"a":"2"}', '{"a":1} x', '{"a":1}] x', '{"a":1},{}', "{'a':1}", "[1]", "3", "null", '"s"', "", " \t",
+             None, "{}", '{"e":{"b":1,"b":1.5},"c":"x"}', '{"a":01}', '{"a":1,}', "NaN", '{"a":.5}', '{"a":"x',
+             '{"a":null,"a":1}', '{"a":"12","b":"NaN","c":"null","d":"{}","":"1.5"}', f'{{"a":{"12" * 22}}}',
+             '{"a":NaN,"b":-Infinity}', '[{"a":1,"a":2}]']
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", int: "integer", float: "number",
+             type(None): "null"}
+    frame = spark.createDataFrame(list(enumerate(lines)), "i int, line string")
+    for row in with_json_description(frame, "line", nested=("e",)).collect():
+        try:
+            value = json.loads(row.line) if (row.line or "").strip() else "blank"
+        except ValueError:
+            value = "malformed"
+        if not isinstance(value, dict):
+            assert row.d.kind == (value if value in ("blank", "malformed") else "not_object"), row.line
+            continue
+        assert row.d.kind == "object" and row.d.types == {k: names[type(v)] for k, v in value.items()}, row.line
+        strings = {k: v for k, v in value.items() if isinstance(v, str)}
+        assert strings.items() <= row.d["values"].items(), row.line
+        if "e" in value:
+            assert row.d.e.types == {k: names[type(v)] for k, v in value["e"].items()}, row.line
