@@ -54,7 +54,7 @@ JAVA_DEFAULT_RULES: list[tuple[str, str]] = [
      rf"(?:(?:duong|pho|ngo|hem|to|ap|khu pho|quan|huyen|phuong|xa|tp\.?{_S}*hcm|ha noi|da nang|can tho"
      rf"|phố|đường|ngõ|hẻm|quận|huyện|phường|xã|thành phố)(?!{_W})|[dp]\.{_S}*(?={_W}))"),
 ]
-_SPACE = r"\s\x{1c}-\x{1f}"
+SPACE = r"\s\x{1c}-\x{1f}"
 _BOUNDARY = f"(?:(?<=[{_WORD}])(?![{_WORD}])|(?<![{_WORD}])(?=[{_WORD}]))"
 
 
@@ -72,7 +72,7 @@ def java_unicode_regex(pattern: str, ignore_case: bool = False) -> str:
             elif nxt == "d":
                 out.append(r"\p{Nd}")
             elif nxt == "s":
-                out.append(_SPACE if in_class else f"[{_SPACE}]")
+                out.append(SPACE if in_class else f"[{SPACE}]")
             elif nxt == "b" and not in_class:
                 out.append(_BOUNDARY)
             else:
@@ -167,7 +167,7 @@ def with_redaction(df: DataFrame, text: Column, out_col: str, hits_col: str,
 
 def strip_unicode(text: Column) -> Column:
     """Remove leading and trailing white space of any script."""
-    return F.regexp_replace(text, F.lit(f"(?U)^[{_SPACE}]+|[{_SPACE}]+$"), F.lit(""))
+    return F.regexp_replace(text, F.lit(f"(?U)^[{SPACE}]+|[{SPACE}]+$"), F.lit(""))
 
 
 def safe_preview(text: Column, max_len: int = 80, rules: Sequence[tuple] | None = None) -> Column:

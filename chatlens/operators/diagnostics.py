@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatlens.functions import pii
 from chatlens.functions.pii import redact
 from chatlens.functions.scoring import SLOW_RETRIEVAL_MS, STAGES, stage_cause
 from chatlens.operators.incidents import step_lookup
@@ -106,3 +107,23 @@ def scrub_logs(logs: DataFrame, rules: Sequence[tuple] | None = None,
     for c in extra_columns:
         changed[c] = redact(F.col(c), rules)
     return logs.select(*[changed.get(c, F.col(c)).alias(c) for c in LOG_COLUMNS], *keep)
+
+
+def failure_fingerprints(logs: DataFrame) -> DataFrame:
+    """Failed requests grouped into distinct problems, by error type and message template.
+
+    The template is the first line of the error text with every word that holds a
+    digit replaced by '#', so that ids, times and amounts do not tell problems apart.
+    A problem is new if it was first seen at or after the latest start of the service.
+    """
+    line = F.substring_index(F.coalesce("payload.detail", F.lit("")), "\n", 1)
+    words = F.filter(F.split(line, f"(?U)[{pii.SPACE}]+"), lambda w: w != "")
+    template = F.array_join(F.transform(words, lambda w: F.when(w.rlike("[0-9]"), "#").otherwise(w)), " ")
+    problems = (logs.where(F.col("event") == "request_failed")
+                .groupBy(F.coalesce("error_type", F.lit("unknown")).alias("error_type"), template.alias("template"))
+                .agg(F.count("*").alias("failures"), F.count_distinct("user_id_hash").alias("users"),
+                     F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")))
+    started = logs.where(F.col("event") == "app_started").agg(F.max("ts").alias("_started"))
+    return (problems.crossJoin(F.broadcast(started))
+            .withColumn("new_since_start", F.coalesce(F.col("first_seen") >= F.col("_started"), F.lit(False)))
+            .drop("_started"))

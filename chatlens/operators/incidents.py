@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions import timecols as tc
+from chatlens.functions.scoring import STAGES
 from chatlens.operators.logs import is_response_fact
+from chatlens.session import materialize
 
 # Incident names the service accepts.
 KNOWN_INCIDENTS = ["rag_slow", "tool_fail", "cost_spike"]
@@ -92,10 +94,11 @@ def step_lookup(rows: DataFrame, ts: str, steps: DataFrame, value_cols: Sequence
 
 
 def incident_steps(intervals: DataFrame, known: Sequence[str] = KNOWN_INCIDENTS) -> DataFrame:
-    """Change points of the set of active incidents: (start, active array).
+    """Change points of the set of active incidents: (start, active, intervals).
 
     A running count of starts minus ends per known name, evaluated at each
-    interval boundary; the set holds the names with a positive count.
+    interval boundary; ``active`` holds the names with a positive count and
+    ``intervals`` these names with the start of the interval they are in.
     """
     names = list(dict.fromkeys(known))
     ev = (intervals.select(F.col("started_at").alias("start"), "name", F.lit(1).alias("d"))
@@ -103,13 +106,19 @@ def incident_steps(intervals: DataFrame, known: Sequence[str] = KNOWN_INCIDENTS)
                        .select(F.col("ended_at").alias("start"), "name", F.lit(-1).alias("d"))))
     per_t = ev.groupBy("start").agg(*[
         F.sum(F.when(F.col("name") == n, F.col("d")).otherwise(0)).alias(f"_d{i}")
+        for i, n in enumerate(names)], *[
+        F.max(F.when((F.col("name") == n) & (F.col("d") > 0), F.col("start"))).alias(f"_b{i}")
         for i, n in enumerate(names)])
     w = Window.orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
-    state = per_t.select("start", *[F.sum(f"_d{i}").over(w).alias(f"_s{i}") for i in range(len(names))])
+    state = per_t.select("start", *[F.sum(f"_d{i}").over(w).alias(f"_s{i}") for i in range(len(names))],
+                         *[F.max(f"_b{i}").over(w).alias(f"_b{i}") for i in range(len(names))])
     active = F.array_sort(F.filter(
         F.array(*[F.when(F.col(f"_s{i}") > 0, F.lit(n)) for i, n in enumerate(names)]),
         lambda x: x.isNotNull()))
-    return state.select("start", active.alias("active"))
+    intervals = F.filter(
+        F.array(*[F.when(F.col(f"_s{i}") > 0, F.struct(F.lit(n).alias("name"), F.col(f"_b{i}").alias("started_at")))
+                  for i, n in enumerate(names)]), lambda x: x.isNotNull())
+    return state.select("start", active.alias("active"), intervals.alias("intervals"))
 
 
 def tag_incident_requests(logs: DataFrame, known: Sequence[str] = KNOWN_INCIDENTS) -> DataFrame:
@@ -186,3 +195,40 @@ def before_after_comparison(logs: DataFrame, cutoff, span_minutes: int | None =
                   F.col("failed") / (F.col("failed") + F.col("responses")) * F.lit(100.0))
     return out.select("period", "requests", "failed", "responses", rate.alias("error_rate_pct"),
                       "mean_latency_ms", "p95_latency_ms", "total_cost_usd")
+
+
+def incident_root_cause(logs: DataFrame, known: Sequence[str] = KNOWN_INCIDENTS) -> DataFrame:
+    """Evidence of each incident's cause, against the time without incidents.
+
+    Per interval: failures, the users they hit, the leading error type, the
+    stage whose mean duration rose most (with the rise in ms) and the ratio of
+    mean output tokens. Each log row is read once and counts in every interval
+    that holds it; rows in none are the baseline.
+    """
+    intervals = materialize(incident_intervals(logs, known))
+    failed, fact = F.col("event") == "request_failed", F.col("_fact")
+    rows = (logs.where(F.col("ts").isNotNull())
+            .withColumn("_fact", is_response_fact()).where(failed | fact)
+            .select("ts", "event", "user_id_hash", "error_type", "tokens_out", "spans", "_fact"))
+    tagged = step_lookup(rows, "ts", incident_steps(intervals, known), ["intervals"])
+    inside = tagged.withColumn("_in", F.explode_outer("intervals"))
+    measures = [F.avg(F.when(fact, F.col("spans")[s])).alias(s) for s in STAGES]
+    evidence = materialize(inside.groupBy(F.col("_in.name").alias("name"), F.col("_in.started_at").alias("started_at")).agg(
+        F.count_if(failed).alias("failures"),
+        F.count_distinct(F.when(failed, F.col("user_id_hash"))).alias("affected_users"),
+        F.mode(F.when(failed, F.coalesce("error_type", F.lit("unknown"))), True).alias("top_error_type"),
+        F.avg(F.when(fact, F.col("tokens_out"))).alias("tokens"), *measures))
+    # An aggregate without groups is one row, even if every row lies in an incident.
+    usual = evidence.where(F.col("name").isNull()).agg(
+        *[F.first(c).alias(f"usual_{c}") for c in ["tokens", *STAGES]])
+    increases = F.array(*[
+        F.when((F.col(s) - F.col(f"usual_{s}")).isNotNull(), F.struct(
+            (F.col(s) - F.col(f"usual_{s}")).alias("ms"), F.lit(-i).alias("order"), F.lit(s).alias("stage")))
+        for i, s in enumerate(STAGES)])
+    zero = F.lit(0).cast("long")
+    return (intervals.join(evidence, ["name", "started_at"], "left").crossJoin(F.broadcast(usual))
+            .withColumn("_slowed", F.array_max(increases))
+            .select("name", "started_at", "ended_at", F.coalesce("failures", zero).alias("failures"),
+                    F.coalesce("affected_users", zero).alias("affected_users"), "top_error_type",
+                    F.col("_slowed.stage").alias("slowed_stage"), F.col("_slowed.ms").alias("slowdown_ms"),
+                    F.try_divide("tokens", "usual_tokens").alias("token_ratio")))

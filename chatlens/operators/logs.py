@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatlens.functions import timecols as tc
 from chatlens.sources.tables import LOG_COLUMNS
 
 # Severity order of log levels, lowest first.
@@ -89,17 +90,16 @@ def trailing_window(logs: DataFrame, minutes: int | None = 60) -> DataFrame:
 
     The anchor is the data's own latest timestamp, never the clock, so a
     refresh over the same data always gives the same rows. ``None`` keeps
-    every row with a timestamp.
+    every row with a timestamp. The latest time is fetched first, so that the
+    bound is a plain value that the scan can skip files and row groups by.
     """
     timed = logs.where(F.col("ts").isNotNull())
     if minutes is None:
         return timed
-    anchor = logs.agg(F.max("ts").alias("_anchor"))
-    return (
-        timed.crossJoin(F.broadcast(anchor))
-        .where(F.col("ts") >= F.col("_anchor") - F.make_dt_interval(mins=F.lit(minutes)))
-        .drop("_anchor")
-    )
+    latest = logs.agg(F.unix_micros(F.max("ts"))).first()[0]
+    if latest is None:
+        return timed
+    return timed.where(F.col("ts") >= F.timestamp_micros(F.lit(latest - minutes * tc.MICROS_PER_MINUTE)))
 
 
 TIE_BREAK_COLUMNS = ["level", "service", "env", "user_id_hash", "session_id", "feature", "model",

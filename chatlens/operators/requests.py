@@ -4,7 +4,7 @@ stage timings, the served-request table and what it writes to logs and traces.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions import pii
@@ -162,6 +162,11 @@ def check_expected_answers(requests: DataFrame, generations: DataFrame, expected
 
 
 def serve_chat_requests(requests: DataFrame, generations: DataFrame, corpus: DataFrame) -> DataFrame:
+    """``serve_valid_requests`` for raw request bodies."""
+    return serve_valid_requests(valid_requests(requests), generations, corpus)
+
+
+def serve_valid_requests(valid: DataFrame, generations: DataFrame, corpus: DataFrame) -> DataFrame:
     """Per valid request with a model output: retrieval, tokens, cost, quality,
     stage timings, anomaly flags and outcome (internal columns kept).
 
@@ -169,7 +174,7 @@ def serve_chat_requests(requests: DataFrame, generations: DataFrame, corpus: Dat
     retrieval_ms, stage times and prompt_chars, used to build log events
     and spans.
     """
-    rows = retrieve_by_keyword(valid_requests(requests), corpus)
+    rows = retrieve_by_keyword(valid, corpus)
     # One de-duplicated pass over the model outputs gives both the outputs
     # and their stage times.
     gens = distinct_generations(generations).select(
@@ -299,7 +304,7 @@ def trace_table(served: DataFrame) -> DataFrame:
     gen = F.concat(trace_id, F.lit("/generation"))
     spans = F.array(
         span("http_chat", 0, null_s),
-        span("generation", 1, root, doc_count=F.size("docs").cast("int"),
+        span("generation", 1, root, doc_count=F.when(ok, F.size("docs")).cast("int"),
              preview=F.when(ok, pii.safe_preview(F.col("message"))),
              uin=F.when(ok, F.col("tokens_in")), uout=F.when(ok, F.col("tokens_out")),
              level=F.when(status.isNotNull(), F.lit("ERROR")).otherwise(F.lit("DEFAULT")), message=status),
@@ -369,3 +374,66 @@ def retrieval_hit_rate(requests: DataFrame, corpus: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.count(F.col("keyword")).alias("matched")).withColumn(
         "hit_pct", F.col("matched") / F.col("requests") * F.lit(100.0))
+
+
+def answered_requests(served: DataFrame) -> DataFrame:
+    """Successful served requests with a cost."""
+    return served.where((F.col("status") == "ok") & F.col("cost_usd").isNotNull())
+
+
+def compare_models(served: DataFrame) -> DataFrame:
+    """Mean quality, latency and cost of each pair of models on the questions both answered.
+
+    A question is a feature and a message, compared exactly, and weighs the same however
+    often it was asked. Pairs are made per question from one entry for each model, so
+    their number follows the number of models and not the traffic.
+    """
+    measures = {"quality": "quality_score", "latency_ms": "latency_ms", "cost_usd": "cost_usd"}
+    rows = answered_requests(served).where(F.col("quality_score").isNotNull() & F.col("latency_ms").isNotNull())
+    per_model = rows.groupBy("feature", F.sha2("message", 256).alias("question"), "model").agg(
+        *[F.avg(F.col(c).cast("double")).alias(m) for m, c in measures.items()])
+    answers = per_model.groupBy("feature", "question").agg(
+        F.array_sort(F.collect_list(F.struct("model", *measures))).alias("answers"))
+    pairs = (answers.where(F.size("answers") > 1)
+             .select("answers", F.posexplode("answers").alias("at", "a"))
+             .select("a", F.explode(F.slice("answers", F.col("at") + 2, F.size("answers"))).alias("b")))
+    return pairs.groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
+        F.count("*").alias("questions"),
+        *[F.avg(F.col(side)[m]).alias(f"{m}_{side}") for m in measures for side in ("a", "b")])
+
+
+def corpus_gap_words(requests: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Words of messages for which retrieval found no document: candidates for new keywords.
+
+    Personal data is redacted first. A word counts once per request. Every word of an
+    unmatched message is listed, with its share of unmatched requests.
+    """
+    rows = retrieve_by_keyword(valid_requests(requests), corpus)
+    text = F.lower(F.regexp_replace(pii.redact(F.col("message")), r"\[REDACTED_[A-Z_]+\]", " "))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)))
+    missed = F.col("keyword").isNull()
+    return (rows.select("user_id", missed.alias("missed"), F.explode(words).alias("word"))
+            .groupBy("word").agg(F.count_if("missed").alias("misses"), F.count("*").alias("requests"),
+                                 F.count_distinct(F.when(F.col("missed"), F.col("user_id"))).alias("users"))
+            .where("misses > 0")
+            .select("word", "misses", "requests", (F.col("misses") / F.col("requests") * 100).alias("miss_pct"), "users"))
+
+
+def prompt_cache_savings(served: DataFrame) -> DataFrame:
+    """What a cache for repeated prompts would have saved, per feature.
+
+    Of the requests with the same model and prompt, the first is paid for and the others
+    are hits. Only the digest of a prompt is shuffled, and its requests are summed up
+    before, so a prompt that many send is no large group.
+    """
+    prompt = F.sha2(prompt_text(F.col("feature"), F.col("docs"), F.col("message")), 256)
+    groups = answered_requests(served).groupBy("model", prompt.alias("prompt"), "feature").agg(
+        F.count("*").alias("n"), F.sum("cost_usd").alias("cost"),
+        F.min(F.struct("received_at", "request_id", "cost_usd")).alias("first"))
+    # The feature is part of the prompt; a message that imitates another feature's prompt may still repeat it.
+    paid = F.row_number().over(Window.partitionBy("model", "prompt").orderBy("first")) == 1
+    hits = F.col("n") - F.col("paid").cast("long")
+    saved = F.col("cost") - F.when(F.col("paid"), F.col("first.cost_usd")).otherwise(0)
+    return groups.withColumn("paid", paid).groupBy("feature").agg(
+        F.sum("n").alias("requests"), F.sum(hits).alias("hits"), (F.sum(hits) / F.sum("n") * 100).alias("hit_pct"),
+        F.sum("cost").cast("double").alias("cost_usd"), F.sum(saved).cast("double").alias("saved_usd"))

@@ -112,8 +112,11 @@ def _series_input(logs: DataFrame, start=None, end=None) -> DataFrame:
 def traffic_qps(logs: DataFrame, start=None, end=None, step: str = "1 minute") -> DataFrame:
     """Arrivals per bucket and the rate per second (requests / 60 for minutes)."""
     rows = _series_input(logs, start, end).where(F.col("event") == "request_received")
-    agg = rows.groupBy(tc.bucket("ts", step).alias("bucket")).agg(
-        F.count(F.lit(1)).alias("requests"))
+    return _traffic(rows.groupBy(tc.bucket("ts", step).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("requests")), step)
+
+
+def _traffic(agg: DataFrame, step: str) -> DataFrame:
     filled = fill_gaps(agg, {"requests": F.lit(0).cast("long")}, step)
     seconds = tc.step_micros(step) / tc.MICROS_PER_SECOND
     return filled.withColumn("qps", F.col("requests") / F.lit(float(seconds)))
@@ -131,9 +134,12 @@ def latency_percentiles(logs: DataFrame, start=None, end=None, step: str = "1 mi
 def error_rate(logs: DataFrame, start=None, end=None, step: str = "1 minute") -> DataFrame:
     """Log lines, error-level lines and the error share of lines per bucket."""
     rows = _series_input(logs, start, end)
-    agg = rows.groupBy(tc.bucket("ts", step).alias("bucket")).agg(
+    return _errors(rows.groupBy(tc.bucket("ts", step).alias("bucket")).agg(
         F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("level") == "error").alias("errors"))
+        F.count_if(F.col("level") == "error").alias("errors")), step)
+
+
+def _errors(agg: DataFrame, step: str) -> DataFrame:
     zero = F.lit(0).cast("long")
     filled = fill_gaps(agg, {"total": zero, "errors": zero}, step)
     return filled.withColumn(
@@ -180,9 +186,12 @@ def cost_forecast(logs: DataFrame, start=None, end=None, step: str = "1 minute")
     never materialised.
     """
     facts = response_facts(_series_input(logs, start, end))
+    return _forecast(facts.select(tc.bucket("ts", step).alias("bucket"), "cost_usd"), step)
+
+
+def _forecast(costs: DataFrame, step: str) -> DataFrame:
     step_us = tc.step_micros(step)
-    micros = tc.floor_micros(F.unix_micros("ts"), step_us)
-    one = facts.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi"),
+    one = costs.agg(F.min(F.unix_micros("bucket")).alias("lo"), F.max(F.unix_micros("bucket")).alias("hi"),
                     F.sum("cost_usd").alias("total_cost_usd"))
     minutes = ((F.col("hi") - F.col("lo")) / F.lit(step_us)).cast("long") + F.lit(1)
     return one.select(
@@ -219,30 +228,98 @@ def error_breakdown(logs: DataFrame, window: int | None = None) -> DataFrame:
     return counts.unionByName(sentinel).orderBy(F.col("count").desc(), F.col("error_type"))
 
 
-def minute_health(logs: DataFrame, start=None, end=None, step: str = "1 minute") -> DataFrame:
-    """Traffic, line error rate and latency percentiles on one gap-free spine.
+def minute_measures(logs: DataFrame, start=None, end=None, step: str = "1 minute") -> DataFrame:
+    """Every panel's measures per bucket with rows, from one pass over the log.
 
-    One aggregation computes every measure; percentiles only see response
-    rows because the other rows feed them null.
+    Percentiles and sums only see response rows because the other rows feed them null.
     """
-    rows = _series_input(logs, start, end)
-    lat = F.when(is_response_fact(), F.col("latency_ms"))
-    agg = rows.groupBy(tc.bucket("ts", step).alias("bucket")).agg(
+    def of_facts(c: str) -> Column:
+        return F.when(is_response_fact(), F.col(c))
+
+    agg = _series_input(logs, start, end).groupBy(tc.bucket("ts", step).alias("bucket")).agg(
         F.count_if(F.col("event") == "request_received").alias("requests"),
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("level") == "error").alias("errors"),
-        F.percentile(lat, F.array(*[F.lit(p) for p in PCTS])).alias("_p"))
-    agg = agg.select("bucket", "requests", "total", "errors",
-                     *[F.col("_p")[i].alias(n) for i, n in enumerate(("p50", "p95", "p99"))])
-    zero = F.lit(0).cast("long")
-    filled = fill_gaps(agg, {"requests": zero, "total": zero, "errors": zero,
-                             "p50": None, "p95": None, "p99": None}, step)
+        F.percentile(of_facts("latency_ms"), F.array(*[F.lit(p) for p in PCTS])).alias("_p"),
+        F.count_if(is_response_fact()).alias("responses"),
+        *[F.sum(of_facts(c)).alias(c) for c in ("latency_ms", "cost_usd", "tokens_in", "tokens_out")])
+    return agg.select("*", *[F.col("_p")[i].alias(n) for i, n in enumerate(("p50", "p95", "p99"))]).drop("_p")
+
+
+def _health_columns(step: str) -> list[Column | str]:
     seconds = tc.step_micros(step) / tc.MICROS_PER_SECOND
-    return filled.select(
-        "bucket", "requests", (F.col("requests") / F.lit(float(seconds))).alias("qps"),
-        "total", "errors",
-        (F.col("errors") / F.greatest(F.col("total"), F.lit(1)) * F.lit(100.0)).alias("error_pct"),
-        "p50", "p95", "p99")
+    return ["bucket", "requests", (F.col("requests") / F.lit(float(seconds))).alias("qps"), "total", "errors",
+            (F.col("errors") / F.greatest(F.col("total"), F.lit(1)) * F.lit(100.0)).alias("error_pct"),
+            "p50", "p95", "p99"]
+
+
+def _zeros(*names: str) -> dict[str, Column]:
+    return {name: F.lit(0).cast("long") for name in names}
+
+
+def _health_fills() -> dict[str, Column | None]:
+    return _zeros("requests", "total", "errors") | {"p50": None, "p95": None, "p99": None}
+
+
+def minute_health(logs: DataFrame, start=None, end=None, step: str = "1 minute") -> DataFrame:
+    """Traffic, line error rate and latency percentiles on one gap-free spine."""
+    fills = _health_fills()
+    agg = minute_measures(logs, start, end, step).select("bucket", *fills)
+    return fill_gaps(agg, fills, step).select(*_health_columns(step))
+
+
+def minute_dashboard(logs: DataFrame, start=None, end=None, step: str = "1 minute") -> DataFrame:
+    """The columns of ``minute_health`` with cost, tokens and the running cost total."""
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    fills = _health_fills() | _zeros("tokens_in", "tokens_out") | {
+        "cost_usd": F.lit(0.0), "cumulative_cost_usd": F.lit(0.0)}
+    agg = minute_measures(logs, start, end, step).fillna(0.0, ["cost_usd"]).fillna(0, ["tokens_in", "tokens_out"])
+    agg = materialize(agg).withColumn("cumulative_cost_usd", F.sum("cost_usd").over(before))
+    filled = fill_gaps(agg.select("bucket", *fills), fills, step, carry=["cumulative_cost_usd"])
+    return filled.select(*_health_columns(step), "cost_usd", "tokens_in", "tokens_out", "cumulative_cost_usd")
+
+
+def minute_panels(measures: DataFrame, step: str = "1 minute") -> dict[str, DataFrame]:
+    """The dashboard's minute series, each over its own range, from ``minute_measures``."""
+    answered = measures.where("responses > 0")
+    return {
+        "traffic_qps": _traffic(measures.where("requests > 0").select("bucket", "requests"), step),
+        "latency_percentiles": fill_gaps(
+            answered.select("bucket", "p50", "p95", "p99"), {"p50": None, "p95": None, "p99": None}, step),
+        "error_rate": _errors(measures.select("bucket", "total", "errors"), step),
+        "cost_forecast": _forecast(answered, step),
+        "tokens_per_minute": fill_gaps(
+            answered.select("bucket", "tokens_in", "tokens_out"), _zeros("tokens_in", "tokens_out"), step),
+    }
+
+
+def peak_concurrency(logs: DataFrame) -> DataFrame:
+    """The greatest number of successful requests in flight at once, per hour of their start.
+
+    A request runs from ``latency_ms`` before its log line up to that line. The number in
+    flight changes only at starts and ends. These are summed per instant and numbered on
+    from the total of earlier minutes, so each task holds the instants of single minutes.
+    """
+    sent = logs.where((F.col("event") == "response_sent") & F.col("ts").isNotNull()
+                      & (F.col("latency_ms") > 0)).distinct()
+    end = F.unix_micros("ts")
+    change = F.explode(F.array(F.struct((end - F.col("latency_ms") * 1000).alias("at"), F.lit(1).alias("by")),
+                               F.struct(end.alias("at"), F.lit(-1).alias("by"))))
+    instants = materialize(
+        sent.select(change.alias("c")).groupBy("c.at").agg(
+            F.sum("c.by").alias("change"), F.count_if(F.col("c.by") > 0).alias("started"))
+        .withColumn("minute", tc.floor_micros(F.col("at"), tc.MICROS_PER_MINUTE)))
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried = instants.groupBy("minute").agg(F.sum("change").alias("net")).select(
+        "minute", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("carried"))
+    so_far = F.sum("change").over(Window.partitionBy("minute").orderBy("at"))
+    best = F.max(F.struct("in_flight", (-F.col("at")).alias("before")))
+    return (instants.withColumn("so_far", so_far).join(carried, "minute").where("started > 0")
+            .withColumn("in_flight", F.col("carried") + F.col("so_far"))
+            .groupBy(F.timestamp_micros(tc.floor_micros(F.col("at"), tc.MICROS_PER_HOUR)).alias("hour"))
+            .agg(F.sum("started").alias("started"), best.alias("best"))
+            .select("hour", "started", F.col("best.in_flight").alias("peak"),
+                    F.timestamp_micros(-F.col("best.before")).alias("peak_at")))
 
 
 def pad_to_now(series: DataFrame, as_of, step: str = "1 minute",
@@ -285,25 +362,15 @@ def panel_breaches(latency: DataFrame, errors: DataFrame, quality: DataFrame,
     return lat.unionByName(err).unionByName(qual)
 
 
-def window_summary(logs: DataFrame, window: int | None = None, tz: str = "UTC+7") -> DataFrame:
-    """Headline figures of a dashboard window.
+def window_summary(measures: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Headline figures of a dashboard window, from its minute measures and weekly quality.
 
     Requests, error lines, mean response latency (0 if none) and the latest
     week's quality percentage (100 if none).
     """
-    rows = trailing_window(logs, window)
-    facts = response_facts(rows)
-    week = tc.week_ending_monday(tc.local_date("ts", tz))
-    latest = (facts.groupBy(week.alias("week")).agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.count_if(doubtful_answer(F.col("answer_preview"))).alias("bad"))
-        .agg(F.max_by(F.lit(100.0) - F.col("bad") / F.greatest(F.col("samples"), F.lit(1)) * F.lit(100.0),
-                      F.col("week")).alias("q")))
-    head = rows.agg(
-        F.count_if(F.col("event") == "request_received").alias("requests"),
-        F.count_if(F.col("level") == "error").alias("error_lines"),
-        F.avg(F.when(is_response_fact(), F.col("latency_ms"))).alias("_lat"))
+    head = measures.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("requests", "errors", "responses", "latency_ms")])
+    latest = weeks.agg(F.max_by("quality_pct", "week").alias("q"))
     return head.crossJoin(latest).select(
-        "requests", "error_lines",
-        F.coalesce(F.col("_lat"), F.lit(0.0)).alias("mean_latency_ms"),
+        "requests", F.col("errors").alias("error_lines"),
+        F.coalesce(F.try_divide("latency_ms", "responses"), F.lit(0.0)).alias("mean_latency_ms"),
         F.coalesce(F.col("q"), F.lit(100.0)).alias("latest_quality_pct"))

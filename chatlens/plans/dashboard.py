@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chatlens.operators import logs as L
 from chatlens.operators import series as S
+from chatlens.session import materialize, new_subdir
 from chatlens.sources.tables import read_table
 
 
@@ -80,7 +81,6 @@ def pad_to_now(spark, root, as_of=None):
     log, so the job never reads the clock.
     """
     from chatlens.functions import timecols as tc
-    from chatlens.session import materialize
     logs = service_logs(spark, root)
     arrival = (F.col("event") == "request_received") & F.col("ts").isNotNull()
     # One pass finds both the series' last minute and the log's latest time.
@@ -89,11 +89,16 @@ def pad_to_now(spark, root, as_of=None):
     return S.pad_to_now(S.traffic_qps(logs), ends if as_of is None else as_of, last=ends.select("_last"))
 
 
-def panel_breaches(spark, root, tz="UTC+7"):
-    """Buckets beyond the dashboard's reference lines."""
+def panel_breaches(spark, root, tz="UTC+7", start=None, end=None):
+    """Buckets beyond the dashboard's reference lines, for rows with ts in [start, end)."""
     logs = service_logs(spark, root)
-    return S.panel_breaches(S.latency_percentiles(logs), S.error_rate(logs),
-                            S.weekly_quality(logs, tz))
+    return S.panel_breaches(S.latency_percentiles(logs, start, end), S.error_rate(logs, start, end),
+                            S.weekly_quality(logs, tz, start, end))
+
+
+def peak_concurrency(spark, root):
+    """The most successful requests in flight at once, per hour."""
+    return S.peak_concurrency(service_logs(spark, root))
 
 
 def dashboard_refresh(spark, root, window=None, out=None, tz="UTC+7"):
@@ -104,19 +109,13 @@ def dashboard_refresh(spark, root, window=None, out=None, tz="UTC+7"):
     ``out`` (a fresh folder in the shared folder by default) and returns the
     headline row: requests, error lines, mean latency, latest weekly quality.
     """
-    from chatlens.session import new_subdir
     logs = service_logs(spark, root)
     rows = L.trailing_window(logs, window)
     target = out or new_subdir(spark, "dashboard")
-    panels = {
-        "traffic_qps": S.traffic_qps(rows),
-        "latency_percentiles": S.latency_percentiles(rows),
-        "error_rate": S.error_rate(rows),
-        "error_breakdown": S.error_breakdown(rows),
-        "cost_forecast": S.cost_forecast(rows),
-        "tokens_per_minute": S.tokens_per_minute(rows),
-        "weekly_quality": S.weekly_quality(rows, tz),
-    }
+    # All minute panels and the headline come from one pass over the log.
+    measures = materialize(S.minute_measures(rows))
+    weeks = materialize(S.weekly_quality(rows, tz))
+    panels = S.minute_panels(measures) | {"error_breakdown": S.error_breakdown(rows), "weekly_quality": weeks}
     for name, frame in panels.items():
         frame.write.mode("overwrite").option("compression", "zstd").parquet(f"{target}/{name}")
-    return S.window_summary(logs, window, tz)
+    return S.window_summary(measures, weeks)

@@ -214,8 +214,8 @@ def error_budget_burn_rate(spark, root):
 
 # Incidents and diagnostics ------------------------------------------------
 
-def incident_intervals(spark, root, out=None):
-    """Active intervals per incident.
+def incident_intervals(spark, root, out=None, known=I.KNOWN_INCIDENTS):
+    """Active intervals per incident of the ``known`` names.
 
     Toggles naming an unknown incident are rejected and reported to
     ``<out>/rejected_toggles`` (a fresh folder in the shared folder by
@@ -224,9 +224,9 @@ def incident_intervals(spark, root, out=None):
     from chatlens.session import new_subdir
     logs = _logs(spark, root)
     target = out or new_subdir(spark, "incidents")
-    I.rejected_toggles(logs).write.mode("overwrite").option("compression", "zstd") \
+    I.rejected_toggles(logs, known).write.mode("overwrite").option("compression", "zstd") \
         .parquet(f"{target}/rejected_toggles")
-    return I.incident_intervals(logs)
+    return I.incident_intervals(logs, known)
 
 
 def tag_incident_requests(spark, root):
@@ -250,6 +250,22 @@ def before_after_comparison(spark, root, cutoff=None, span_minutes=None):
     return I.before_after_comparison(logs, cutoff, span_minutes)
 
 
+def incident_root_cause(spark, root):
+    """The slowed stage, leading error and token growth of each incident."""
+    return I.incident_root_cause(_logs(spark, root))
+
+
+def backtest_alert_rules(spark, root):
+    """What the four alert rules caught of the logged incidents, and their false alarms."""
+    logs = _logs(spark, root)
+    return A.backtest_alert_rules(A.all_alerts(logs), I.incident_intervals(logs))
+
+
+def failure_fingerprints(spark, root):
+    """Distinct problems among failed requests, with their reach."""
+    return D.failure_fingerprints(_logs(spark, root))
+
+
 def stage_latency_share(spark, root, window=None):
     """Time per pipeline stage and the dominant stage."""
     return D.stage_latency_share(_logs(spark, root), window)

@@ -10,7 +10,7 @@ from chatlens.functions import pii
 from chatlens.operators import diagnostics as D
 from chatlens.operators import requests as Q
 from chatlens.plans.raw_logs import append_new_keys
-from chatlens.session import new_subdir
+from chatlens.session import new_subdir, store
 from chatlens.sources.json_text import with_json_description
 from chatlens.sources.tables import read_table
 
@@ -36,7 +36,7 @@ def ingest_chat_requests(spark: SparkSession, root: str, out: str | None = None)
     Returns every request as stored, valid and invalid.
     """
     (requests,) = _tables(spark, root, "chat_requests")
-    parsed = Q.parse_requests(requests)
+    parsed = store(Q.parse_requests(requests), "parsed-requests")
     target = out or new_subdir(spark, "requests")
     accepted, quarantine = store_requests(parsed, target)
     return spark.read.parquet(accepted).unionByName(spark.read.parquet(quarantine)).select(*PARSED_COLUMNS)
@@ -49,10 +49,14 @@ def _message_rows(spark, root):
     return rows.where(is_text).select("request_id", F.try_element_at(F.col("_d.values"), F.lit("message")).alias("message"))
 
 
-def redact_pii(spark, root):
-    """Chat messages with personal data redacted and the number of replacements."""
+def redact_pii(spark, root, rules=None):
+    """Chat messages with personal data redacted and the number of replacements.
+
+    ``rules`` are (name, pattern[, ignore_case]) in the order in which they run; by
+    default the service's six.
+    """
     rows = _message_rows(spark, root)
-    return pii.with_redaction(rows, F.col("message"), "redacted", "hits").select("request_id", "redacted", "hits")
+    return pii.with_redaction(rows, F.col("message"), "redacted", "hits", rules).select("request_id", "redacted", "hits")
 
 
 def safe_previews(spark, root):
@@ -127,10 +131,11 @@ def serve_chat_requests(spark: SparkSession, root: str, out: str | None = None,
     ``<out>/spans``; reruns add nothing already stored. Returns the
     per-request results.
     """
-    (requests,) = _tables(spark, root, "chat_requests")
+    requests, gens, corpus = _tables(spark, root, "chat_requests", "generations", "rag_corpus")
     target = out or new_subdir(spark, "serve")
-    store_requests(Q.parse_requests(requests), f"{target}/requests")
-    served = served_requests(spark, root)
+    parsed = store(Q.parse_requests(requests), "parsed-requests")
+    store_requests(parsed, f"{target}/requests")
+    served = store(Q.serve_valid_requests(parsed.where("valid"), gens, corpus), "served-requests")
     events = Q.request_log_events(served, env)
     log_rows = D.scrub_logs(Q.events_as_log_rows(events), keep=["request_id", "position"])
     append_new_keys(log_rows, f"{target}/events", ["request_id", "position"])
@@ -151,3 +156,19 @@ def trace_table(spark, root):
 def span_tree_paths(spark, root):
     """Root, depth and path of every span of the span table."""
     return Q.span_tree_paths(Q.trace_table(served_requests(spark, root)))
+
+
+def compare_models(spark, root):
+    """Quality, latency and cost of models on the questions that both answered."""
+    return Q.compare_models(served_requests(spark, root))
+
+
+def corpus_gap_words(spark, root):
+    """Words of messages for which the corpus had no document."""
+    requests, corpus = _tables(spark, root, "chat_requests", "rag_corpus")
+    return Q.corpus_gap_words(requests, corpus)
+
+
+def prompt_cache_savings(spark, root):
+    """Spend that a cache for repeated prompts would have saved, per feature."""
+    return Q.prompt_cache_savings(served_requests(spark, root))

@@ -262,6 +262,10 @@ def _hour_of(ts: str = "ts"):
     return tc.floor_micros(F.unix_micros(F.col(ts)), tc.MICROS_PER_HOUR)
 
 
+def _hour_of_time(time):
+    return tc.floor_micros(F.unix_micros(F.lit(time)), tc.MICROS_PER_HOUR)
+
+
 def _hours(frame: DataFrame, shift_from: int, shift_to: int) -> list[int]:
     """Distinct hour keys of ``frame``'s rows, widened by whole hours."""
     hours = [r.hour for r in frame.select("hour").distinct().collect()]
@@ -276,11 +280,11 @@ def stream_failed_traces(spark: SparkSession, root: str, out: str | None = None,
     Failures and arrivals are stored by batch and hour. Each batch emits the
     pairs its new rows complete to ``<out>/pairs``: new failures with stored
     arrivals up to ``bound_minutes`` earlier, and older failures with new
-    arrivals; only the hours those rows can reach are read. Failures whose
-    bound has passed since the previous batch (by the stream's latest event
-    time) and that are still unpaired go to ``<out>/unmatched``. A late
-    arrival still pairs later. The returned result is the pairing over
-    everything stored.
+    arrivals; only the hours those rows can reach are read. Unpaired failures
+    go to ``<out>/unmatched`` once their bound has passed by the stream's latest
+    event time, late ones at once. An arrival that comes later still pairs, and
+    the pair then replaces the unmatched row (see ``read_failed_traces``). The
+    returned result has the failures that still wait for their bound, too.
     """
     out = out or new_subdir(spark, "stream-failed-traces")
     fpath, apath, hpath = f"{out}/failures", f"{out}/arrivals", f"{out}/horizon"
@@ -322,29 +326,33 @@ def stream_failed_traces(spark: SparkSession, root: str, out: str | None = None,
         write_batch(spark.range(1).select(F.lit(now).cast("timestamp").alias("now")), hpath, batch_id)
         window = spark.range(1).select(F.lit(prev_now).cast("timestamp").alias("p"),
                                        F.lit(now).cast("timestamp").alias("n"))
-        # Failures whose bound ended in (prev_now, now]; the hour range
-        # prunes the stored partitions.
-        due = (all_f.crossJoin(F.broadcast(window))
-               .where(F.col("n").isNotNull() & (F.col("ts") + bound <= F.col("n"))
-                      & (F.col("p").isNull() | (F.col("ts") + bound > F.col("p"))))
-               .where(F.col("hour") <= _hour_of("n"))
-               .where(F.col("p").isNull() | (F.col("hour") >= _hour_of("p") - F.lit((reach + 1) * tc.MICROS_PER_HOUR)))
-               .select(*f_schema.names))
+        # New failures whose bound has passed, and older ones whose bound ended
+        # in (prev_now, now]; the hour range prunes the stored partitions.
+        older = (all_f.where(F.col("batch_id") < batch_id).crossJoin(F.broadcast(window))
+                 .where((F.col("ts") + bound > F.col("p")) & (F.col("hour") <= _hour_of("n"))
+                        & (F.col("hour") >= _hour_of("p") - F.lit((reach + 1) * tc.MICROS_PER_HOUR))))
+        due = (new_f.crossJoin(F.broadcast(window)).select(*f_schema.names, "n")
+               .unionByName(older.select(*f_schema.names, "n")).where(F.col("ts") + bound <= F.col("n")).drop("n"))
         near = all_a.where(F.col("hour").isin(_hours(due, -reach, 0)))
         write_batch(pairs_of(due, near).where(F.col("arrival_ts").isNull()), f"{out}/unmatched", batch_id)
 
     run_available(_source(spark, root, "service_logs", max_files), out, handle)
-    return pairs_of(spark.read.schema(stored_f).parquet(fpath), spark.read.schema(stored_a).parquet(apath)) \
-        if _has_rows_folder(spark, fpath) else pairs_of(spark.createDataFrame([], f_schema),
-                                                        spark.createDataFrame([], a_schema))
-
-
-def _has_rows_folder(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
+    nothing = pairs_of(spark.createDataFrame([], f_schema), spark.createDataFrame([], a_schema))
+    now = _read(spark, hpath, spark.createDataFrame([], h_schema).drop("batch_id")).agg(F.max("now")).first()[0]
+    if now is None:
+        return nothing
+    waiting = spark.read.schema(stored_f).parquet(fpath).where(
+        (F.col("hour") >= _hour_of_time(now) - F.lit((reach + 1) * tc.MICROS_PER_HOUR))
+        & (F.col("ts") + bound > F.lit(now)))
+    return read_failed_traces(spark, out, pairs_of(waiting, spark.createDataFrame([], a_schema)))
+
+
+def read_failed_traces(spark: SparkSession, out: str, waiting: DataFrame) -> DataFrame:
+    """Stored pairs, and unmatched or ``waiting`` failures that no arrival has paired with since."""
+    pairs = _read(spark, f"{out}/pairs", waiting).select(*waiting.columns)
+    alone = _read(spark, f"{out}/unmatched", waiting).select(*waiting.columns).unionByName(waiting)
+    return pairs.unionByName(alone.join(pairs.select("correlation_id", "ts").distinct(), ["correlation_id", "ts"],
+                                        "left_anti").select(*waiting.columns))
 
 
 # Event log -> alert episodes --------------------------------------------------

@@ -37,6 +37,8 @@ def test_job_runs_on_empty_tables(spark, empty_root, name, fn):
         assert len(rows) == 4
     elif name == "logs.incident_impact_summary":
         assert len(rows) == 4 and all(r.requests == 0 for r in rows)
+    elif name == "logs.backtest_alert_rules":
+        assert [tuple(r)[1:] for r in rows] == [(0, 0, 0, 0, None)] * 4
     elif name == "logs.before_after_comparison":
         assert len(rows) == 2
     elif name == "raw_logs.validate_log_schema":

@@ -74,7 +74,7 @@ def test_panels(seven):
     assert fc.minutes == 1 and round(fc.forecast_1h, 5) == 0.21411
     wk = S.weekly_quality(seven).collect()
     assert [(r.week, r.quality_pct) for r in wk] == [(dt.date(2024, 1, 1), 50.0)]
-    head = S.window_summary(seven).collect()[0]
+    head = S.window_summary(S.minute_measures(seven), S.weekly_quality(seven)).collect()[0]
     assert (head.requests, head.error_lines, head.mean_latency_ms, head.latest_quality_pct) == (3, 2, 1400.0, 50.0)
 
 

@@ -14,7 +14,7 @@ WITH_SQL = ["trailing_window", "select_events", "filter_min_level", "ordered_log
             "alert_quality_drop", "alert_cost_spike", "slo_report", "error_budget_remaining",
             "incident_intervals", "tag_incident_requests", "incident_impact_summary",
             "before_after_comparison", "stage_latency_share", "failures_by_cause", "quality_drift",
-            "low_quality_traces"]
+            "low_quality_traces", "incident_root_cause", "failure_fingerprints"]
 
 # Results that are legitimately empty on the small tables.
 MAY_BE_EMPTY = {"alert_high_latency", "alert_high_error_rate", "alert_quality_drop"}
@@ -54,7 +54,8 @@ def test_scrub_logs_matches_python_rules(spark, sf001):
 
 ODD = ["dedupe_log_events", "enrich_log_context", "request_outcome_reconciliation", "session_usage",
        "failed_traces", "metrics_snapshot", "incident_intervals", "ordered_logs", "trace_catalog",
-       "rank_percentiles", "low_quality_traces", "quality_drift", "incident_impact_summary"]
+       "rank_percentiles", "low_quality_traces", "quality_drift", "incident_impact_summary",
+       "incident_root_cause", "failure_fingerprints"]
 
 
 @pytest.mark.parametrize("name", ODD)
@@ -98,3 +99,27 @@ def test_division_by_zero_cost_and_null_cutoff(spark, sf0001):
     assert all(r.share_pct is None for r in metrics.top_users_by_cost(free).collect())
     sides = incidents.before_after_comparison(logs, None).collect()
     assert [r.requests for r in sides] == [0, 0]
+
+
+def test_trailing_window_bounds_the_scan(spark, sf0001):
+    from chatlens.operators.logs import trailing_window
+    plan = trailing_window(spark.read.parquet(f"{sf0001}/service_logs.parquet"), 30)._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(ts," in plan
+
+
+def test_alert_rules_against_incidents(spark):
+    from chatlens.operators.alerts import backtest_alert_rules
+    at = "timestamp'2026-03-02 {}'".format
+    alerts = spark.sql(f"""SELECT * FROM VALUES
+        ('high_latency_p95', {at('10:00:00')}, {at('10:30:00')}, {at('11:00:00')}),
+        ('high_latency_p95', {at('11:30:00')}, {at('12:00:00')}, {at('12:30:00')}),
+        ('high_latency_p95', {at('15:00:00')}, {at('15:30:00')}, {at('16:00:00')}),
+        ('high_error_rate', {at('09:00:00')}, {at('09:05:00')}, NULL),
+        ('quality_drop', {at('10:00:00')}, {at('10:15:00')}, NULL) AS t(rule, started_at, fired_at, resolved_at)""")
+    incidents = spark.sql(f"""SELECT * FROM VALUES
+        ('rag_slow', {at('10:20:00')}, {at('12:00:00')}), ('rag_slow', {at('16:00:00')}, {at('17:00:00')}),
+        ('tool_fail', {at('10:05:00')}, NULL) AS t(name, started_at, ended_at)""")
+    found = {r.rule: tuple(r)[1:] for r in backtest_alert_rules(alerts, incidents).collect()}
+    assert found == {"high_latency_p95": (3, 1, 2, 1, 600.0), "high_error_rate": (1, 0, 1, 1, -3600.0),
+                     "cost_budget_spike": (0, 0, 0, 0, None), "quality_drop": (1, 1, 0, 0, None)}
+    assert {r.rule for r in backtest_alert_rules(alerts.limit(0), incidents.limit(0)).collect()} == set(found)

@@ -242,3 +242,29 @@ def test_json_description_follows_python_json(spark):
         assert strings.items() <= row.d["values"].items(), row.line
         if "e" in value:
             assert row.d.e.types == {k: names[type(v)] for k, v in value["e"].items()}, row.line
+
+
+def test_log_files_feed_the_dashboard(spark, tmp_path):
+    import datetime as dt
+    from chatlens.plans import dashboard, raw_logs
+    # Made-up log lines; the broken one and the repeated delivery must not count.
+    sent = ('{"ts":"2026-03-02T10:0%d:05Z","level":"info","event":"response_sent","latency_ms":%d,"tokens_in":10,'
+            '"tokens_out":20,"cost_usd":%s,"spans":{"parse":1,"total":%d},"payload":{"answer_preview":"not sure"}}')
+    values = ['{"ts":"2026-03-02T10:00:00Z","level":"info","event":"request_received"}', sent % (0, 100, "0.5", 100),
+              sent % (2, 300, "0.25", 300), sent % (2, 900, "NaN", 900), '{"ts":', "",
+              '{"ts":"2026-03-02T10:02:00Z","level":"error","event":"request_failed","error_type":"tool_fail"}']
+    lines = [("a.jsonl", i, v) for i, v in enumerate(values)] + [("a.jsonl", 1, values[1])]
+    spark.createDataFrame(lines, "source_file string, line_no long, value string").write.parquet(
+        str(tmp_path / "raw_log_lines.parquet"))
+    out = str(tmp_path / "out")
+    rows = raw_logs.log_files_to_dashboard(spark, str(tmp_path), out=out).orderBy("bucket").collect()
+    assert [(r.requests, r.total, r.errors, r.p50, r.cost_usd, r.tokens_in, r.tokens_out, r.cumulative_cost_usd)
+            for r in rows] == [(1, 2, 0, 100.0, 0.5, 10, 20, 0.5), (0, 0, 0, None, 0.0, 0, 0, 0.5),
+                               (0, 3, 1, 300.0, 0.25, 10, 20, 0.75)]
+    health = dashboard.minute_health(spark, out).orderBy("bucket").collect()
+    assert [tuple(r) for r in health] == [tuple(r)[:9] for r in rows]
+    stored = spark.read.parquet(f"{out}/service_logs.parquet").where("latency_ms = 100").first()
+    assert (stored.spans.parse, stored.spans.llm_call, stored.payload.answer_preview) == (1, None, "not sure")
+    assert spark.read.parquet(f"{out}/weekly_quality.parquet").first().quality_pct == 0.0
+    first = raw_logs.log_files_to_dashboard(spark, str(tmp_path), end=dt.datetime(2026, 3, 2, 10, 1)).collect()
+    assert len(first) == 1

@@ -357,3 +357,47 @@ def test_stored_events_use_the_event_log_layout(spark, sf0001, tmp_path):
     stored = spark.read.parquet(f"{out}/events")
     assert stored.columns[:len(LOG_COLUMNS)] == LOG_COLUMNS
     assert stored.where("payload.message_preview like '%@%.%'").count() == 0
+
+
+def test_request_analyses_match_python(spark, sf001):
+    from collections import defaultdict
+    from itertools import combinations
+    from statistics import fmean
+    served = plans.served_requests(spark, sf001).cache()
+    ok = [r for r in served.collect() if r.status == "ok" and r.cost_usd is not None]
+
+    asked = defaultdict(lambda: defaultdict(list))
+    for r in ok:
+        if r.quality_score is not None and r.latency_ms is not None:
+            asked[r.feature, r.message][r.model].append((r.quality_score, r.latency_ms, float(r.cost_usd)))
+    pairs = defaultdict(list)
+    for models in asked.values():
+        for a, b in combinations(sorted(models), 2):
+            means = [[fmean(x) for x in zip(*models[m])] for m in (a, b)]
+            pairs[a, b].append([x for both in zip(*means) for x in both])
+    compared = {(r.model_a, r.model_b): tuple(r)[2:] for r in Q.compare_models(served).collect()}
+    assert compared and compared.keys() == pairs.keys()
+    for key, found in compared.items():
+        assert found == pytest.approx((len(pairs[key]), *map(fmean, zip(*pairs[key]))))
+
+    seen, totals = set(), defaultdict(lambda: [0, 0, 0, 0])
+    for r in sorted(ok, key=lambda r: (r.received_at, r.request_id)):
+        hit = (r.model, r.feature, tuple(r.docs), r.message) in seen
+        seen.add((r.model, r.feature, tuple(r.docs), r.message))
+        totals[r.feature] = [x + y for x, y in zip(totals[r.feature], (1, hit, r.cost_usd, hit * r.cost_usd))]
+    savings = {r.feature: (r.requests, r.hits, r.cost_usd, r.saved_usd) for r in Q.prompt_cache_savings(served).collect()}
+    assert savings.keys() == totals.keys() and any(x[1] for x in savings.values())
+    assert all(savings[f] == pytest.approx(tuple(map(float, totals[f]))) for f in totals)
+
+
+def test_gap_words(spark):
+    # Made-up messages.
+    rows = [(1, "u1", "Ship my Café-order 7, ship it"), (2, "u1", "My order? mail a@b.example"), (3, "u2", "order ORDER"),
+            (4, None, "no user")]
+    requests = spark.createDataFrame(
+        [(i, json.dumps({"user_id": u, "session_id": "s", "message": m})) for i, u, m in rows],
+        "request_id long, body string").withColumns(
+        {"received_at": F.lit(None).cast("timestamp"), "request_id_header": F.lit(None).cast("string")})
+    corpus = spark.createDataFrame([(1, "ship", ["d"])], "priority int, keyword string, docs array<string>")
+    found = {r.word: tuple(r)[1:] for r in Q.corpus_gap_words(requests, corpus).collect()}
+    assert found == {"my": (1, 2, 50.0, 1), "order": (2, 3, pytest.approx(200 / 3), 2), "mail": (1, 1, 100.0, 1)}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chatlens.operators import metrics as M
 from chatlens.operators import raw_logs as R
 from chatlens.operators import requests as Q
+from chatlens.sources.tables import LOG_COLUMNS, SCHEMAS
 from chatlens.streaming import jobs
 from tests.oracle import norm, same_rows
 
@@ -65,14 +66,35 @@ def test_failed_traces_stream_equals_batch(spark, sf0001, tmp_path):
     got = run_in_two_steps(tmp_path, sf0001, "service_logs", lambda **kw: jobs.stream_failed_traces(spark, **kw))
     want = jobs.failed_traces_bounded(spark.read.parquet(f"{sf0001}/service_logs.parquet"))
     assert same_rows(rows(got), rows(want)) and rows(got)
-    emitted = spark.read.parquet(str(tmp_path / "out" / "pairs")).drop("batch_id")
-    assert emitted.count() == got.where("arrival_ts is not null").count()
     latest = spark.read.parquet(f"{sf0001}/service_logs.parquet").agg(F.max("ts")).collect()[0][0]
     final_unmatched = {(r.correlation_id, r.ts) for r in got.where("arrival_ts is null").collect()
                        if r.ts + dt.timedelta(minutes=10) <= latest}
     unmatched = spark.read.parquet(str(tmp_path / "out" / "unmatched")).collect()
-    keys = [(r.correlation_id, r.ts) for r in unmatched]
-    assert final_unmatched <= set(keys) and len(keys) == len(set(keys))
+    assert final_unmatched <= {(r.correlation_id, r.ts) for r in unmatched}
+
+
+def test_late_failures_and_arrivals(spark, tmp_path):
+    root, out = str(tmp_path / "root"), str(tmp_path / "out")
+
+    def arrive(*lines):
+        made = [(dt.datetime.fromisoformat(t), event, cid) for t, event, cid in lines]
+        logs = spark.createDataFrame(made, "ts timestamp, event string, correlation_id string")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["service_logs"] if f.name not in logs.columns]
+        logs.select("*", *missing).select(*LOG_COLUMNS).coalesce(1).write.mode("append").parquet(f"{root}/service_logs.parquet")
+        found = jobs.stream_failed_traces(spark, root, out=out)
+        everything = spark.read.parquet(f"{root}/service_logs.parquet")
+        assert same_rows(rows(found), rows(jobs.failed_traces_bounded(everything)))
+        return {(r.correlation_id, r.arrival_ts is not None) for r in found.collect()}
+
+    failed, received = "request_failed", "request_received"
+    assert arrive(("2026-03-02 10:00:00", failed, "a"), ("2026-03-02 12:00:00", failed, "b")) == {("a", False), ("b", False)}
+    # A late failure is reported at once, though the stream's time has passed it long ago.
+    arrive(("2026-03-02 09:00:00", failed, "c"), ("2100-01-01 00:00:00", received, "z"))
+    assert "c" in {r.correlation_id for r in spark.read.parquet(f"{out}/unmatched").collect()}
+    # A late arrival replaces it, and a stray time in the future stops nothing.
+    assert arrive(("2026-03-02 08:59:00", received, "c"), ("2026-03-02 13:00:00", failed, "d"),
+                  ("2026-03-02 13:00:00", failed, None)) == {
+        ("a", False), ("b", False), ("c", True), ("d", False), (None, False)}
 
 
 def test_alerts_stream_equals_batch(spark, sf0001, tmp_path):
