@@ -31,16 +31,22 @@ ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
     "contentinfo cookie cookies disqus footer header menu modal nav navbar navigation newsletter "
     "notice popup promo related share sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Elements that are text however much of it is linked.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd td th blockquote pre caption figcaption summary".split())
+# A menu has at least so many links, with labels of at most so many characters on average.
+MENU_LINKS, MENU_LABEL_CHARS = 3, 20
 
 
 class Node:
     """An element with the counts of its whole subtree."""
 
-    __slots__ = ("tag", "parent", "aside", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "aside", "chars", "tags", "link_chars", "link_tags", "links", "prose",
+                 "density", "total")
 
     def __init__(self, tag: str, parent: Node | None, aside: bool):
         self.tag, self.parent, self.aside = tag, parent, aside
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.chars = self.tags = self.link_chars = self.link_tags = self.links = 0
+        self.prose = tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6")
         self.density = self.total = 0.0
 
 
@@ -98,13 +104,15 @@ def _measure(nodes: list[Node], pieces: list[tuple[Node, str | None]]) -> None:
             node.chars += len("".join(piece.split()))
     for node in reversed(nodes):
         if node.tag == "a":
-            node.link_chars, node.link_tags = node.chars, node.tags + 1
+            node.link_chars, node.link_tags, node.links = node.chars, node.tags + 1, 1
         if node.parent and not node.aside:
             up = node.parent
             up.chars += node.chars
             up.tags += node.tags + 1
             up.link_chars += node.link_chars
             up.link_tags += node.link_tags
+            up.links += node.links
+            up.prose |= node.prose
     page = nodes[0]
     page_links = page.link_chars / max(page.chars, 1)
     for node in nodes:
@@ -118,6 +126,15 @@ def _measure(nodes: list[Node], pieces: list[tuple[Node, str | None]]) -> None:
             node.parent.total += node.density
 
 
+def _is_menu(node: Node) -> bool:
+    """Whether a block is nothing but several short links, with at most a separator for each.
+
+    A block that holds a heading or a paragraph is no menu, nor is a list of linked titles.
+    """
+    return (node.tag not in INLINE and node.tag not in PROSE and not node.prose and node.links >= MENU_LINKS
+            and node.chars - node.link_chars <= node.links and node.link_chars <= MENU_LABEL_CHARS * node.links)
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, one per line."""
     nodes, pieces = _parse(html or "")
@@ -128,8 +145,7 @@ def main_text(html: str | None) -> str:
         best = best.parent
     inside = {best}
     for node in nodes:
-        mostly_text = node.tag in INLINE or 2 * node.link_chars <= node.chars
-        if node.parent in inside and mostly_text:
+        if node.parent in inside and not _is_menu(node):
             inside.add(node)
     blocks, block = [], []
     for node, piece in [*pieces, (best, None)]:
@@ -145,7 +161,8 @@ def extract_text(html: Column) -> Column:
     """The main text of HTML pages; empty for a null page or one without text.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader
-    comments are left out. White space inside a block becomes one space.
+    comments are left out. Linked headings, paragraphs and references of the article
+    stay. White space inside a block becomes one space.
     """
     @F.arrow_udf("string")
     def of_pages(pages: pa.Array) -> pa.Array:
