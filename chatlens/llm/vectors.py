@@ -10,7 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.llm.components import connected_components
@@ -20,15 +20,16 @@ from chatlens.sources.tables import read_table
 SIMILARITY = 0.95
 # k-means is fitted on about this many vectors for each cell.
 FIT_PER_CELL = 64
-BLOCK_ROWS = 1024
-# Standard deviations of a random direction's share along the line between two centres.
-DEVIATIONS = 3
+# Vectors placed or compared at once.
+TILE_ROWS = 1024
+# Vectors of a cell that travel together; a cell has about as many of its own.
+BLOCK_ROWS = 8192
 SEED = 17
 
 
 def _cell_centres(vectors: DataFrame, total: int) -> np.ndarray:
-    """Unit centres of about half the square root of ``total`` cells."""
-    cells = max(1, round(math.sqrt(total) / 2))
+    """Unit centres of the cells: one for each block, but at most half the square root of ``total``."""
+    cells = max(1, round(min(math.sqrt(total) / 2, total / BLOCK_ROWS)))
     if cells == 1:
         return np.zeros((1, 1))
     sample = (vectors.orderBy(F.xxhash64(F.lit(SEED), "first_id"), "first_id").limit(cells * FIT_PER_CELL)
@@ -42,20 +43,19 @@ def _place_in_cells(vectors: DataFrame, centres: np.ndarray, similarity: float)
 
     A vector can only be similar to one in another cell if it lies near the border
     between the two. There it is copied into that cell, so that a vector meets the
-    similar ones in its home cell. How near depends on the direction in which two
-    similar vectors differ. With many dimensions it is hardly ever the one straight
-    across the border, so a margin for ``DEVIATIONS`` of a random direction suffices.
+    similar ones in its home cell. The margin is the sine of the largest angle between
+    similar vectors, which is as far as one can lie from a border and the other beyond it.
     """
+    reach = math.sqrt(1 - similarity ** 2) if similarity > 0 else 1
     apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T)) if len(centres) > 1 else np.zeros((1, 1))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK_ROWS):
-                part = batch.slice(at, BLOCK_ROWS)
+            for at in range(0, batch.num_rows, TILE_ROWS):
+                part = batch.slice(at, TILE_ROWS)
                 unit = np.array(part["vector"].to_pylist(), dtype=np.float64)
                 unit /= np.abs(unit).max(axis=1, keepdims=True)
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-                reach = math.sqrt(1 - similarity ** 2) * min(1, DEVIATIONS / math.sqrt(unit.shape[1]))
                 if len(centres) > 1:
                     near = unit @ centres.T
                     home = near.argmax(axis=1)
@@ -76,35 +76,42 @@ def _place_in_cells(vectors: DataFrame, centres: np.ndarray, similarity: float)
 
 
 def _compare(similarity: float):
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        """Links of one block of home vectors with one block of their cell."""
-        asked, others = block[block["asks"]], block[~block["asks"]]
-        if asked.empty or others.empty:
-            return pd.DataFrame({"id": [], "root": [], "n_links": []}).astype("int64")
-        a, b = (np.frombuffer(b"".join(x["unit"])).reshape(len(x), -1) for x in (asked, others))
-        a_id, b_id = asked["first_id"].to_numpy(), others["first_id"].to_numpy()
+    def links(a: np.ndarray, b: np.ndarray, a_id: np.ndarray, b_id: np.ndarray, b_rows: np.ndarray) -> pd.DataFrame:
+        """Links of one tile of vectors with another."""
         linked = (a @ b.T >= similarity) & (a_id[:, None] != b_id)
-        n_links = linked @ others["n_rows"].to_numpy()
-        # Spread the smallest id over links, until each connected part of the block has one.
+        a_any, b_any = linked.any(axis=1), linked.any(axis=0)
+        linked, a_id, b_id = linked[a_any][:, b_any], a_id[a_any], b_id[b_any]
+        n_links = linked @ b_rows[b_any]
+        # Spread the smallest id over links, until each connected part of the tile has one.
         a_root, b_root, none = a_id, b_id, np.iinfo(np.int64).max
-        while True:
+        while len(a_id):
             a_new = np.minimum(a_root, np.where(linked, b_root, none).min(axis=1))
             b_new = np.minimum(b_root, np.where(linked, a_new[:, None], none).min(axis=0))
             if (a_new == a_root).all() and (b_new == b_root).all():
                 break
             a_root, b_root = a_new, b_new
-        found = pd.DataFrame({"id": np.concatenate([a_id, b_id]), "root": np.concatenate([a_root, b_root]),
-                              "n_links": np.concatenate([n_links, np.zeros(len(b_id), int)])})
-        return found[(found["n_links"] > 0) | (found["id"] != found["root"])]
+        return pd.DataFrame({"id": np.concatenate([a_id, b_id]), "root": np.concatenate([a_root, b_root]),
+                             "n_links": np.concatenate([n_links, np.zeros(len(b_id), int)])})
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        """Links of one block of home vectors with one block of their cell."""
+        sides = []
+        for side in (block[block["asks"]], block[~block["asks"]]):
+            tiles = [side.iloc[at:at + TILE_ROWS] for at in range(0, len(side), TILE_ROWS)]
+            sides.append([(np.frombuffer(b"".join(t["unit"])).reshape(len(t), -1), t["first_id"].to_numpy(),
+                           t["n_rows"].to_numpy()) for t in tiles])
+        found = [links(a, b, a_id, b_id, b_rows) for a, a_id, _ in sides[0] for b, b_id, b_rows in sides[1]]
+        none = pd.DataFrame({"id": [], "root": [], "n_links": []}).astype("int64")
+        return pd.concat([none, *found]).groupby(["id", "root"], as_index=False)["n_links"].sum()
     return compare
 
 
 def link_similar_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept.
 
-    Vectors with a cosine of at least ``similarity`` are linked. Up to 9 dimensions the
-    search finds all such pairs; beyond, it may miss about one in a thousand of those
-    whose cells differ.
+    Vectors with a cosine of at least ``similarity`` are linked. The search finds all
+    such pairs. The more evenly vectors spread over many dimensions, the fewer
+    comparisons the cells save; at worst every vector meets every other.
     component_id is the smallest vec_id reached over links; that vector is kept. Equal
     vectors are compared once. Vectors that are null, zero, or hold null or non-finite
     numbers link with nothing; shorter ones are filled up with zeros. ``vectors`` needs
@@ -123,14 +130,22 @@ def link_similar_vectors(vectors: DataFrame, similarity: float = SIMILARITY) ->
     centres = _cell_centres(unique, unique.count())
     placed = store(_place_in_cells(unique, centres, similarity), "cells")
 
-    blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    placed = placed.join(blocks, "cell").withColumn(
-        "own", F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    asking = placed.where("home").select("*", every, F.lit(True).alias("asks")).withColumnsRenamed(
-        {"own": "left", "other": "right"})
-    asked = placed.select("*", every, F.lit(False).alias("asks")).withColumnsRenamed(
-        {"own": "right", "other": "left"})
+    def blocks(rows: Column) -> Column:
+        return F.ceil(F.count(rows) / BLOCK_ROWS).cast("int")
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("first_id"), F.col(blocks)).cast("int")
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    # A cell without vectors of its own has nothing to ask.
+    sizes = placed.groupBy("cell").agg(blocks(F.when(F.col("home"), 1)).alias("lefts"),
+                                       blocks(F.lit(1)).alias("rights")).where("lefts > 0")
+    placed = placed.join(F.broadcast(sizes), "cell")
+    asking = placed.where("home").select("*", own("lefts").alias("left"), every("rights").alias("right"),
+                                         F.lit(True).alias("asks"))
+    asked = placed.select("*", every("lefts").alias("left"), own("rights").alias("right"), F.lit(False).alias("asks"))
     found = store(asking.unionByName(asked).select("cell", "left", "right", "asks", "first_id", "n_rows", "unit")
                   .groupBy("cell", "left", "right")
                   .applyInPandas(_compare(similarity), "id long, root long, n_links long"), "links")
