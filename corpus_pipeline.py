@@ -20,10 +20,18 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    first = (link_near_duplicates(docs).where("doc_id = component_id")
-             .select("doc_id").distinct())
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Rows are told apart by a number of their own, so ids may repeat or be null. A
+    document without an id stays only if none of its group has one.
+    """
+    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = link_near_duplicates(rows.withColumn("doc_id", F.col("_row"))).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+            .agg(first.alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
