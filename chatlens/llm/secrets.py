@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from chatlens.session import store
 from chatlens.sources.tables import read_table
 
-# At least 16 characters of keys and encoded bytes, with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
+# At least 16 characters of keys and encoded bytes, with a digit among them; "=" only pads the end.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![^\s\"'`&,;]))?"
 CONTEXT_CHARS = 40
 MASK = "[SECRET]"
 TREES, DEPTH, SEED = 20, 5, 17
