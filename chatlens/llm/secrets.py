@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import string
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -16,18 +19,54 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+(?
 CONTEXT_CHARS = 40
 MASK = "[SECRET]"
 TREES, DEPTH, SEED = 20, 5, 17
-# The forest is fitted on at most this many labelled findings of either kind.
-TRAIN_ROWS = 20_000
+# Beside the examples, the forest is fitted on at most this many labelled findings of either
+# kind, so that one frequent form does not outweigh the others.
+TRAIN_ROWS = 2_000
 
 KEYWORDS = r"(?i)(token|secret|passw|pwd|credential|auth|bearer|api|access|private|key)"
 ASSIGNED = r"[=:]\s*[\"'`]?$"
-TEST_PATHS = r"(?i)(test|example|sample|fixture|mock|dummy)"
+TEST_PATHS = r"(?i)(?<![a-z])(test|example|sample|fixture|mock|dummy)s?(?![a-z])"
 # Frequent words and word parts; random strings hardly hold any.
 DICTIONARY = ("the|and|ing|ion|ent|for|tion|ment|ence|able|ness|with|this|that|from|test|user|name|file|data|"
               "page|item|index|image|main|home|keit|heit|lich|ung|sch|ver|ein|und|der|die|que|les|des|pour|"
               "dans|ción|ado|los|con|para")
 
 
+# Made-up findings that the forest always learns from: text before and after a value.
+SECRET_PLACES = (('token = "', '"'), ("API_KEY=", "\n"), ("Authorization: Bearer ", "\n"), ("?api_key=", "&page=2"),
+                 ('"client_secret": "', '",'), ("password: ", "\n"), ("use ", " for the upload"), ("", ""))
+HARMLESS_PLACES = (("see ", " for more"), ("https://www.site.org/", " "), ("id=", "&page=2"), ('name = "', '"'),
+                   ("", "="), ("", ""), ("the key ", " is"), ("access ", "."))
+HARMLESS_WORDS = ("internationalisation", "Donaudampfschifffahrt", "responsibilities", "user_name_from_file_2",
+                  "main-page-index-2024", "the-best-data-of-2023", "AWS_SECRET_ACCESS_KEY", "2024-01-31T10-15-00",
+                  "images/2021/05/river-stone", "Wissenschaftlichkeit", "OAUTH2_CLIENT_SECRET", "release-notes-v12-final")
+EXAMPLE_VALUES = 120
+
+
+def examples() -> list[tuple[str, str, str, str | None, bool]]:
+    """Labelled findings (value, before, after, path, is_secret), the same at every call.
+
+    Secrets are random hex digests, access key ids, and letters with and without digits,
+    in every one of ``SECRET_PLACES``. Harmless are numbers, words, names and addresses.
+    Both kinds also come from test files, so that a path alone decides nothing.
+    """
+    rng = random.Random(SEED)
+    letters = string.ascii_letters
+
+    def drawn(chars: str, n: int) -> str:
+        return "".join(rng.choices(chars, k=n))
+
+    found = []
+    for i in range(EXAMPLE_VALUES):
+        path = "tests" if i % 5 == 0 else None
+        secrets = (drawn("0123456789abcdef", rng.choice((32, 40, 64))), "AKIA" + drawn(string.ascii_uppercase + "234567", 16),
+                   drawn(letters + string.digits, rng.randint(16, 44)), drawn(letters, rng.randint(16, 32)))
+        harmless = (drawn(string.digits, rng.randint(16, 20)), *rng.sample(HARMLESS_WORDS, 3))
+        found += [(v, *place, path, True) for v in secrets for place in SECRET_PLACES]
+        found += [(v, *place, path, False) for v in harmless for place in HARMLESS_PLACES]
+    return found
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
     """Every string in the whole texts that might be a secret, with the text around it.
 
@@ -87,24 +126,25 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     """The candidates of ``find_candidates`` that the forest takes for secrets, with column score.
 
     ``labelled`` has earlier findings (value, before, after, path, is_secret) to train on.
-    Without it, clear cases among the candidates are used. If these are all of one kind,
-    there is nothing to learn, and just the labelled secrets are returned. Null and
-    empty texts have no candidates.
+    Without it, clear cases among the candidates are used. The forest learns from
+    ``examples`` too, so it knows both kinds and judges every candidate. Null and empty
+    texts have no candidates.
     """
     candidates = store(find_candidates(docs), "candidates")
     if labelled is None:
         labelled = label_clear_cases(candidates)
     inputs = features()
     order = F.xxhash64("value", "before", "after")
-    kinds = [labelled.where(F.col("is_secret") == kind).orderBy(order, "value").limit(TRAIN_ROWS)
-             .select(F.lit(float(kind)).alias("label"), *[c.alias(n) for n, c in inputs.items()])
-             for kind in (True, False)]
-    if any(k.isEmpty() for k in kinds):
-        known = label_clear_cases(candidates).where("is_secret").drop("is_secret")
-        return known.withColumn("score", F.lit(1.0))
+    columns = ["value", "before", "after", "path", "is_secret"]
+    known = docs.sparkSession.createDataFrame(
+        examples(), "value string, before string, after string, path string, is_secret boolean")
+    for kind in (True, False):
+        known = known.unionByName(labelled.where(F.col("is_secret") == kind).orderBy(order, "value")
+                                  .limit(TRAIN_ROWS).select(*columns))
+    known = known.select(F.col("is_secret").cast("double").alias("label"), *[c.alias(n) for n, c in inputs.items()])
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED)
-    model = forest.fit(assembler.transform(store(kinds[0].unionByName(kinds[1]), "labelled")))
+    model = forest.fit(assembler.transform(store(known, "labelled")))
     judged = model.transform(assembler.transform(candidates.withColumns(inputs)))
     score = F.get(vector_to_array("probability"), F.lit(1))
     return judged.where("prediction = 1").withColumn("score", score).select(*candidates.columns, "score")
