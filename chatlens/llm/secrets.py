@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 from chatlens.session import store
 from chatlens.sources.tables import read_table
 
-# At least 16 characters of keys and encoded bytes, with a digit among them; "=" only pads the end.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![^\s\"'`&,;]))?"
+# A value of 6 or more characters, quoted or unbroken, assigned to a name like "password".
+_NAMED = (r"(?<=[=:\s\"'`])(?<=[=:]\s{0,3}[\"'`]?)(?<=(?i:token|secret|passw|pwd|passphrase|credential|auth|api|access"
+          r"|private|key)[A-Za-z0-9_-]{0,20}[\"'`]?\s{0,3}[=:]\s{0,3}")
+ASSIGNED_VALUE = (_NAMED + r"\")[^\"\n]{6,200}(?=\")|" + _NAMED + r"')[^'\n]{6,200}(?=')|"
+                  + _NAMED + r")(?!(?i:bearer|basic|digest|token)\s)(?:[^\s\"'`&]|&(?!\w+=)){5,200}[^\s\"'`&,;.)}\]]")
+# At least 16 characters of keys and encoded bytes; "=" only pads the end.
+CANDIDATE = ASSIGNED_VALUE + r"|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![^\s\"'`&,;]))?"
 CONTEXT_CHARS = 40
 MASK = "[SECRET]"
 TREES, DEPTH, SEED = 20, 5, 17
@@ -40,6 +45,9 @@ HARMLESS_PLACES = (("see ", " for more"), ("https://www.site.org/", " "), ("id="
 HARMLESS_WORDS = ("internationalisation", "Donaudampfschifffahrt", "responsibilities", "user_name_from_file_2",
                   "main-page-index-2024", "the-best-data-of-2023", "AWS_SECRET_ACCESS_KEY", "2024-01-31T10-15-00",
                   "images/2021/05/river-stone", "Wissenschaftlichkeit", "OAUTH2_CLIENT_SECRET", "release-notes-v12-final")
+# Values that follow a name like "password" in prose, forms and code, but are none.
+HARMLESS_VALUES = ("required", "string", "optional", "undefined", "remember", "getenv(name)", "os.environ", "nothing",
+                   "available", "everything")
 EXAMPLE_VALUES = 120
 
 
@@ -47,7 +55,7 @@ def examples() -> list[tuple[str, str, str, str | None, bool]]:
     """Labelled findings (value, before, after, path, is_secret), the same at every call.
 
     Secrets are random hex digests, access key ids, and letters with and without digits,
-    in every one of ``SECRET_PLACES``. Harmless are numbers, words, names and addresses.
+    in every one of ``SECRET_PLACES``, and passwords where a name precedes. Harmless are numbers, words, names and addresses.
     Both kinds also come from test files, so that a path alone decides nothing.
     """
     rng = random.Random(SEED)
@@ -59,10 +67,16 @@ def examples() -> list[tuple[str, str, str, str | None, bool]]:
     found = []
     for i in range(EXAMPLE_VALUES):
         path = "tests" if i % 5 == 0 else None
-        secrets = (drawn("0123456789abcdef", rng.choice((32, 40, 64))), "AKIA" + drawn(string.ascii_uppercase + "234567", 16),
+        secrets = (drawn("0123456789abcdef", rng.choice((32, 40, 64))), "AKIA" + drawn(string.ascii_uppercase + "234567" * (i % 2), 16),
                    drawn(letters + string.digits, rng.randint(16, 44)), drawn(letters, rng.randint(16, 32)))
-        harmless = (drawn(string.digits, rng.randint(16, 20)), *rng.sample(HARMLESS_WORDS, 3))
+        harmless = (drawn(string.digits, rng.randint(16, 20)), *rng.sample(HARMLESS_WORDS, 3),
+                    rng.choice(HARMLESS_WORDS[:3]).upper())
         found += [(v, *place, path, True) for v in secrets for place in SECRET_PLACES]
+        password = (rng.choice(("Tiger", "blue", "Summer", "horse")) + drawn(string.digits, rng.randint(1, 4))
+                    + drawn("!&$#%?*", rng.randint(1, 2)) + drawn(letters, rng.randint(0, 6)))
+        named = [p for p in SECRET_PLACES if p[0].endswith(("=", ": ", '"'))]
+        found += [(v, *place, path, True) for v in (password, drawn(letters + string.digits, 10)) for place in named]
+        found += [(rng.choice(HARMLESS_VALUES), *place, path, False) for place in named * 2]
         found += [(v, *place, path, False) for v in harmless for place in HARMLESS_PLACES]
     return found
 
@@ -75,12 +89,14 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     """
     values = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     around = F.col("around")
+    # A name right before a value can be a candidate itself.
+    before = F.concat(F.coalesce(F.get("values", F.col("occurrence") - 1), F.lit("")), F.get(around, F.col("occurrence")))
     return (docs.where(F.col("text").rlike(CANDIDATE))
             .select("doc_id", F.col("source").alias("path"), F.xxhash64("text").alias("text_key"),
                     values.alias("values"), F.split("text", CANDIDATE).alias("around"))
-            .select("doc_id", "text_key", "path", F.posexplode("values").alias("occurrence", "value"), "around")
+            .select("doc_id", "text_key", "path", F.posexplode("values").alias("occurrence", "value"), "around", "values")
             .select("doc_id", "text_key", "path", "occurrence", "value",
-                    F.right(F.get(around, F.col("occurrence")), F.lit(CONTEXT_CHARS)).alias("before"),
+                    F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
                     F.left(F.get(around, F.col("occurrence") + 1), F.lit(CONTEXT_CHARS)).alias("after")))
 
 
@@ -103,6 +119,10 @@ def features() -> dict[str, Column]:
         "test_path": F.coalesce(F.col("path").rlike(TEST_PATHS), F.lit(False)).cast("double"),
         "keyword_before": near.rlike(KEYWORDS).cast("double"),
         "assigned": F.col("before").rlike(ASSIGNED).cast("double"),
+        "capitals": count(value, "[A-Z]") / size,
+        "symbols": count(value, "[^A-Za-z0-9+/_=\\s-]") / size,
+        "spaces": count(value, "\\s") / size,
+        "names": F.col("after").rlike("^[\"'`]?\\s*[=:]").cast("double"),
         "closed": F.col("after").rlike("^[\"'`]").cast("double"),
     }
 
@@ -111,13 +131,14 @@ def label_clear_cases(candidates: DataFrame) -> DataFrame:
     """Findings that label themselves, with column is_secret.
 
     Letters and digits mixed at random and assigned to a name such as "token" are a
-    secret. Strings of digits only, or mostly of dictionary words, are none. Anything
-    between is left to the forest.
+    secret. Strings of digits only, or mostly of dictionary words, are none unless so
+    assigned. Anything between is left to the forest.
     """
     f = features()
     secret = ((f["keyword_before"] == 1) & (f["assigned"] == 1) & (f["transitions"] > 0.15)
               & (f["dictionary"] < 0.3) & (f["test_path"] == 0))
-    harmless = (f["digits"] == 1) | (f["dictionary"] > 0.5)
+    named = (f["keyword_before"] == 1) & (f["assigned"] == 1)
+    harmless = ((f["digits"] == 1) | (f["dictionary"] > 0.5)) & ~named
     return (candidates.withColumn("is_secret", F.when(secret, True).when(harmless, False))
             .where("is_secret is not null"))
 
