@@ -135,17 +135,15 @@ def redact(text: Column, rules: Sequence[tuple] | None = None) -> Column:
     return F.when(has_digit(text), full).otherwise(without_digits)
 
 
-def with_redaction(df: DataFrame, text: Column, out_col: str, hits_col: str,
-                   rules: Sequence[tuple] | None = None) -> DataFrame:
-    """Add the redacted text and the number of replacements made.
+def _with_rule_steps(df: DataFrame, text: Column, rules: Sequence[tuple] | None) -> tuple[DataFrame, dict[str, Column]]:
+    """Add the text after every rule, the last as ``_redacted``, and count each rule's replacements.
 
     Every rule's output is its own column, so each regex runs once per row;
     matches are counted only where a rule changed the text.
     """
     compiled = compile_rules(rules)
-    step = "_redact_0"
+    step, counts = "_redact_0", {}
     df = df.withColumn(step, text).withColumn("_redact_digits", has_digit(F.col(step)))
-    hits = []
     for i, (name, pattern) in enumerate(compiled, start=1):
         prev, step = step, f"_redact_{i}"
         replaced = F.regexp_replace(F.col(prev), F.lit(pattern), F.lit(f"[REDACTED_{name}]"))
@@ -156,13 +154,25 @@ def with_redaction(df: DataFrame, text: Column, out_col: str, hits_col: str,
         df = df.withColumn(step, replaced)
         df = df.withColumn(f"_hits_{i}", F.when(F.col(step) != F.col(prev), F.regexp_count(F.col(prev), F.lit(pattern)))
                            .otherwise(F.lit(0)))
-        hits.append(F.coalesce(F.col(f"_hits_{i}"), F.lit(0)))
-    total = hits[0] if hits else F.lit(0)
-    for h in hits[1:]:
-        total = total + h
-    df = df.withColumn(out_col, F.col(step)).withColumn(hits_col, total.cast("int"))
-    return df.drop("_redact_digits", *[f"_redact_{i}" for i in range(len(compiled) + 1)],
-                   *[f"_hits_{i}" for i in range(1, len(compiled) + 1)])
+        counts[name] = F.coalesce(F.col(f"_hits_{i}"), F.lit(0))
+    return df.withColumn("_redacted", F.col(step)), counts
+
+
+def with_redaction(df: DataFrame, text: Column, out_col: str, hits_col: str,
+                   rules: Sequence[tuple] | None = None) -> DataFrame:
+    """Add the redacted text and the number of replacements made."""
+    steps, counts = _with_rule_steps(df, text, rules)
+    total = sum(counts.values(), F.lit(0))
+    return steps.select(*[c for c in df.columns if c not in (out_col, hits_col)],
+                        F.col("_redacted").alias(out_col), total.cast("int").alias(hits_col))
+
+
+def rule_matches(df: DataFrame, text: Column, rules: Sequence[tuple] | None = None) -> DataFrame:
+    """One row for each row of ``df`` and rule that matches its text: ``rule`` and ``matches``."""
+    steps, counts = _with_rule_steps(df, text, rules)
+    found = F.array(*[F.struct(F.lit(name).alias("rule"), n.cast("long").alias("matches")) for name, n in counts.items()])
+    return (steps.select(*df.columns, F.explode(F.filter(found, lambda x: x["matches"] > 0)).alias("_found"))
+            .select(*df.columns, "_found.*"))
 
 
 def strip_unicode(text: Column) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlens.session import new_subdir
+
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 END = "end of text"
 
@@ -100,3 +102,50 @@ def with_json_description(df: DataFrame, column: str, name: str = "d", nested: t
         ascii_only = {"writeNonAsciiCharacterAsCodePoint": "true"}
         parts.append(F.coalesce(F.to_json(variants, ascii_only), F.to_json("_top.values", ascii_only)).alias("escaped"))
     return _as_column(top, name, F.struct(*parts)).drop("_json", "_kind", "_top")
+
+
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def _children(value: Column, path: Column) -> Column:
+    """Path and value of everything directly inside a JSON object or list."""
+    def named(name: Column) -> Column:
+        return F.when(path == "", name).otherwise(F.concat(path, F.lit("."), name))
+
+    fields = F.transform(F.map_entries(F.try_variant_get(value, "$", "map<string,variant>")),
+                         lambda e: F.struct(named(e["key"]).alias("path"), e["value"].alias("value")))
+    items = F.transform(F.try_variant_get(value, "$", "array<variant>"),
+                        lambda x: F.struct(named(F.lit("[]")).alias("path"), x.alias("value")))
+    return F.coalesce(fields, items)
+
+
+def string_values(texts: DataFrame, column: str) -> DataFrame:
+    """Every string in the JSON objects and lists of ``column``, at any depth.
+
+    Returns the other columns of ``texts`` with path (keys joined by full stops, "[]" for
+    a list's elements) and text. Of repeated keys the last counts. Texts that are not
+    JSON have none. One pass opens one level of all records; what it finds is stored, so
+    only objects and lists go on to the next pass.
+    """
+    spark, folder = texts.sparkSession, new_subdir(texts.sparkSession, "json-levels")
+    others = [c for c in texts.columns if c != column]
+    whole = F.get(F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")), "array<variant>", STRICT), F.lit(0))
+    level, depth = texts.select(*others, F.lit("").alias("path"), whole.alias("value")), 0
+    before = spark.conf.get(REPEATED_KEYS)
+    spark.conf.set(REPEATED_KEYS, "true")
+    try:
+        while True:
+            inside = level.select(*others, F.explode(_children(F.col("value"), F.col("path"))).alias("_child"))
+            typed = _as_column(inside, "_type", F.schema_of_variant("_child.value"))
+            is_text = F.col("_type") == "STRING"
+            found = typed.where(is_text | F.col("_type").startswith("OBJECT") | F.col("_type").startswith("ARRAY")).select(
+                *others, "_child.path", F.when(is_text, F.try_variant_get("_child.value", "$", "string")).alias("text"),
+                F.when(~is_text, F.col("_child.value")).alias("value"))
+            found.write.parquet(f"{folder}/depth={depth}")
+            level = spark.read.schema(found.schema).parquet(f"{folder}/depth={depth}").where("value is not null")
+            if level.isEmpty():
+                return (spark.read.schema(found.schema).parquet(folder).where("text is not null")
+                        .select(*others, "path", "text"))
+            depth += 1
+    finally:
+        spark.conf.set(REPEATED_KEYS, before)

@@ -9,6 +9,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from chatlens.functions import pii
 from chatlens.operators import raw_logs as R
 from chatlens.plans import raw_logs
 from chatlens.sources.json_text import with_json_description
@@ -268,3 +269,50 @@ def test_log_files_feed_the_dashboard(spark, tmp_path):
     assert spark.read.parquet(f"{out}/weekly_quality.parquet").first().quality_pct == 0.0
     first = raw_logs.log_files_to_dashboard(spark, str(tmp_path), end=dt.datetime(2026, 3, 2, 10, 1)).collect()
     assert len(first) == 1
+
+
+def _strings(value, path=()):
+    """(path, text) of every string inside a parsed JSON value."""
+    if isinstance(value, str):
+        yield ".".join(path), value
+    elif isinstance(value, dict | list):
+        items = value.items() if isinstance(value, dict) else (("[]", x) for x in value)
+        for key, inside in items:
+            yield from _strings(inside, (*path, key))
+
+
+def _inventory(records):
+    expect = {}
+    for record in records:
+        found = Counter()
+        for path, text in _strings(record):
+            for name, pattern, ignore_case in pii.DEFAULT_RULES:
+                text, n = re.subn(pattern, f"[REDACTED_{name}]", text, flags=re.IGNORECASE if ignore_case else 0)
+                found[path, name] += n
+        for key, n in found.items():
+            if n:
+                matches, records_with = expect.get(key, (0, 0))
+                expect[key] = (matches + n, records_with + 1)
+    return expect
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_pii_inventory_matches_brute_force(spark, data_dir, tables):
+    root = f"{data_dir}/{tables}"
+    first, _ = distinct_lines(root)
+    records = [obj for kind, obj in map(parse, first.values()) if kind == "object"]
+    found = {(r.path, r.rule): (r.matches, r.records) for r in raw_logs.pii_inventory(spark, root).collect()}
+    assert found == _inventory(records) and any("." in path for path, _ in found)
+
+
+def test_pii_inventory_of_deep_and_odd_records(spark):
+    # Made-up contact data.
+    deep = '{"a": {"b": [[{"c": {"d": ["x@y.io", 7, null, "call 0901234567 or 0901234568"]}}]]}}'
+    repeated = '{"p": {"k": "old@x.io", "k": "new@x.io and b@x.io"}, "n": NaN, "s": "{\\"q\\": \\"in@text.io\\"}"}'
+    lines = [deep, deep.replace("x@y.io", "none"), repeated, '["a@b.cd"]', '"a@b.cd"', "{'a': 'a@b.cd'}", "", None, "{}"]
+    rows = [("f", i, v) for i, v in enumerate(lines)] + [("f", 0, deep)] * 2
+    raw = spark.createDataFrame(rows, "source_file string, line_no long, value string")
+    found = {(r.path, r.rule): (r.matches, r.records) for r in R.pii_inventory(raw).collect()}
+    assert found == {("a.b.[].[].c.d.[]", "EMAIL"): (1, 1), ("a.b.[].[].c.d.[]", "PHONE_VN"): (4, 2),
+                     ("p.k", "EMAIL"): (2, 1), ("s", "EMAIL"): (1, 1)}
+    assert R.pii_inventory(raw.limit(0)).count() == 0
