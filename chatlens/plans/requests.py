@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from chatlens.functions import pii
 from chatlens.operators import diagnostics as D
 from chatlens.operators import requests as Q
-from chatlens.plans.raw_logs import append_new_keys
 from chatlens.session import new_subdir, store
 from chatlens.sources.json_text import with_json_description
+from chatlens.sources.stored import append_new_keys
 from chatlens.sources.tables import read_table
 
 PARSED_COLUMNS = ["request_id", "received_at", "user_id", "session_id", "feature", "message", "valid",
                   "violations", "correlation_id", "id_from_header"]
 
+# Requests that arrive together have ids near each other.
+NEIGHBOURS = "request_id div 100000"
+
 
 def _tables(spark, root, *names):
     return [read_table(spark, root, n) for n in names]
@@ -25,8 +28,8 @@ def _tables(spark, root, *names):
 def store_requests(parsed: DataFrame, out: str) -> tuple[str, str]:
     """Append valid requests to ``<out>/accepted`` and invalid ones to ``<out>/quarantine``."""
     accepted, quarantine = f"{out}/accepted", f"{out}/quarantine"
-    append_new_keys(parsed.where("valid"), accepted, ["request_id"])
-    append_new_keys(parsed.where(~F.col("valid")), quarantine, ["request_id"])
+    append_new_keys(parsed.where("valid"), accepted, ["request_id"], NEIGHBOURS)
+    append_new_keys(parsed.where(~F.col("valid")), quarantine, ["request_id"], NEIGHBOURS)
     return accepted, quarantine
 
 
@@ -138,8 +141,8 @@ def serve_chat_requests(spark: SparkSession, root: str, out: str | None = None,
     served = store(Q.serve_valid_requests(parsed.where("valid"), gens, corpus), "served-requests")
     events = Q.request_log_events(served, env)
     log_rows = D.scrub_logs(Q.events_as_log_rows(events), keep=["request_id", "position"])
-    append_new_keys(log_rows, f"{target}/events", ["request_id", "position"])
-    append_new_keys(Q.trace_table(served), f"{target}/spans", ["request_id", "span_name"])
+    append_new_keys(store(log_rows, "events"), f"{target}/events", ["request_id", "position"], NEIGHBOURS)
+    append_new_keys(Q.trace_table(served), f"{target}/spans", ["request_id", "span_name"], NEIGHBOURS)
     return served.select(*Q.SERVED_COLUMNS)
 
 

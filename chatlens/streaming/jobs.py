@@ -24,8 +24,10 @@ from chatlens.operators import raw_logs as R
 from chatlens.operators import requests as Q
 from chatlens.operators.logs import is_response_fact, usable_id
 from chatlens.operators.traces import classify_failed_stage
-from chatlens.plans.raw_logs import append_new_keys
-from chatlens.session import new_subdir
+from chatlens.plans.raw_logs import store_ingested
+from chatlens.plans.requests import store_requests
+from chatlens.session import new_subdir, store
+from chatlens.sources.stored import DayTable, read_stored
 from chatlens.sources.tables import SCHEMAS, read_table_stream
 
 
@@ -53,44 +55,6 @@ def _read(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
         return empty.withColumn("batch_id", F.lit(None).cast("int"))
 
 
-def _last_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
-    """The newest committed version of a versioned table (optionally below ``before``)."""
-    try:
-        marks = spark.read.parquet(f"{path}/_committed")
-    except AnalysisException:
-        return None
-    if before is not None:
-        marks = marks.where(F.col("version") < before)
-    row = marks.agg(F.max("version").alias("v")).collect()[0]
-    return row.v
-
-
-def read_current(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
-    """The newest committed version of a versioned table."""
-    version = _last_version(spark, path)
-    if version is None:
-        return empty
-    return spark.read.parquet(f"{path}/version={version}")
-
-
-def upsert_version(spark: SparkSession, path: str, changed: DataFrame, keys: list[str], batch_id: int,
-                   empty: DataFrame) -> DataFrame:
-    """Merge one micro-batch's changed rows into a new version of the table.
-
-    The previous committed version keeps its rows for keys the batch did not
-    change; the merged table is written as version ``batch_id`` and only then
-    marked committed, so a retried batch rewrites the same version and a
-    batch reads one version, not the whole history.
-    """
-    previous = _last_version(spark, path, before=batch_id)
-    base = empty if previous is None else spark.read.parquet(f"{path}/version={previous}")
-    merged = base.join(changed.select(*keys), keys, "left_anti").unionByName(changed.select(*base.columns))
-    merged.write.mode("overwrite").option("compression", "zstd").parquet(f"{path}/version={batch_id}")
-    spark.range(1).select(F.lit(batch_id).cast("long").alias("version")) \
-        .write.mode("overwrite").parquet(f"{path}/_committed/batch={batch_id}")
-    return spark.read.parquet(f"{path}/version={batch_id}")
-
-
 def _empty(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
@@ -106,20 +70,14 @@ def stream_scrubbed_logs(spark: SparkSession, root: str, out: str | None = None,
     written again, so restarts and re-delivered lines add no duplicates.
     """
     out = out or new_subdir(spark, "stream-scrubbed-logs")
-    logs_path, quarantine_path = f"{out}/logs", f"{out}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept, rejected = R.scrubbed_log_lines(batch)
-        dated = kept.withColumn("date", tc.local_date("ts"))
-        append_new_keys(dated, logs_path, ["source_file", "line_no"], ["date"])
-        append_new_keys(rejected, quarantine_path, ["source_file", "line_no"])
+        store_ingested(*R.scrubbed_log_lines(batch), out)
 
     run_available(_source(spark, root, "raw_log_lines", max_files), out, handle)
     empty, _ = R.scrubbed_log_lines(_empty(spark, "raw_log_lines"))
-    try:
-        return spark.read.parquet(logs_path).select(*R.SCRUBBED_COLUMNS)
-    except AnalysisException:
-        return empty
+    stored = read_stored(spark, f"{out}/logs")
+    return empty if stored is None else stored.select(*R.SCRUBBED_COLUMNS)
 
 
 # Chat requests -> accepted / quarantine -------------------------------------
@@ -128,24 +86,16 @@ def stream_request_intake(spark: SparkSession, root: str, out: str | None = None
                           max_files: int | None = None) -> DataFrame:
     """Validate chat requests as they arrive and route them by validity."""
     out = out or new_subdir(spark, "stream-request-intake")
-    accepted, quarantine = f"{out}/accepted", f"{out}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = Q.parse_requests(batch)
-        append_new_keys(parsed.where("valid"), accepted, ["request_id"])
-        append_new_keys(parsed.where(~F.col("valid")), quarantine, ["request_id"])
+        store_requests(store(Q.parse_requests(batch), "parsed-requests"), out)
 
     run_available(_source(spark, root, "chat_requests", max_files), out, handle)
     empty = Q.parse_requests(_empty(spark, "chat_requests"))
-    parts = []
-    for path in (accepted, quarantine):
-        try:
-            parts.append(spark.read.parquet(path).select(*empty.columns))
-        except AnalysisException:
-            pass
     result = empty
-    for part in parts:
-        result = result.unionByName(part)
+    for name in ("accepted", "quarantine"):
+        if (stored := read_stored(spark, f"{out}/{name}")) is not None:
+            result = result.unionByName(stored.select(*empty.columns))
     return result
 
 
@@ -187,17 +137,13 @@ def stream_minute_panels(spark: SparkSession, root: str, out: str | None = None,
     """Keep per-minute traffic, error, latency, cost and token panels current.
 
     The stream aggregates per minute in update mode; each micro-batch merges
-    the minutes it changed into a new version of the minute table.
+    the minutes it changed into the stored table, whose other days stay as they are.
     """
     out = out or new_subdir(spark, "stream-minute-panels")
-    path = f"{out}/minutes"
-    empty = _panel_aggregate(_empty(spark, "service_logs"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(spark, path, batch, ["bucket"], batch_id, empty)
-
-    run_available(_panel_aggregate(_source(spark, root, "service_logs", max_files)), out, handle, "update")
-    return _panel_rows(read_current(spark, path, empty)).select(*PANEL_COLUMNS)
+    minutes = DayTable(f"{out}/minutes", ["bucket"], F.to_date("bucket"),
+                       _panel_aggregate(_empty(spark, "service_logs")))
+    run_available(_panel_aggregate(_source(spark, root, "service_logs", max_files)), out, minutes.update, "update")
+    return _panel_rows(minutes.read(spark)).select(*PANEL_COLUMNS)
 
 
 # Event log -> lifetime snapshot ---------------------------------------------
@@ -373,12 +319,14 @@ def stream_alerts(spark: SparkSession, root: str, out: str | None = None,
     rule's current state (ok, pending, firing or resolved).
     """
     out = out or new_subdir(spark, "stream-alerts")
-    mpath, epath, cpath = f"{out}/minutes", f"{out}/episodes", f"{out}/changes"
+    epath, cpath = f"{out}/episodes", f"{out}/changes"
     empty_m = _minute_stream_aggregate(_empty(spark, "service_logs"))
     empty_e = A.all_alerts_from_minutes(empty_m)
+    stored_minutes = DayTable(f"{out}/minutes", ["m"], F.floor(F.col("m") / 1440), empty_m)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        minutes = upsert_version(spark, mpath, batch, ["m"], batch_id, empty_m)
+        stored_minutes.update(batch, batch_id)
+        minutes = stored_minutes.read(spark)
         current = A.all_alerts_from_minutes(minutes).checkpoint()
         write_batch(current, epath, batch_id)
         stored = _read(spark, epath, empty_e)
@@ -416,11 +364,6 @@ def stream_distinct_ids_approx(spark: SparkSession, root: str, out: str | None =
                                max_files: int | None = None) -> DataFrame:
     """Approximate distinct correlation ids per hour, kept current from the stream."""
     out = out or new_subdir(spark, "stream-distinct-ids")
-    path = f"{out}/hours"
-    empty = _hourly_ids(_empty(spark, "service_logs"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(spark, path, batch, ["hour"], batch_id, empty)
-
-    run_available(_hourly_ids(_source(spark, root, "service_logs", max_files)), out, handle, "update")
-    return read_current(spark, path, empty)
+    hours = DayTable(f"{out}/hours", ["hour"], F.to_date("hour"), _hourly_ids(_empty(spark, "service_logs")))
+    run_available(_hourly_ids(_source(spark, root, "service_logs", max_files)), out, hours.update, "update")
+    return hours.read(spark)
