@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -25,12 +26,16 @@ INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins
 # An element of the key's kind ends an open one of the listed kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-# Parts of a page that are not its article, by element and by class, id or role.
+# Parts of a page that are not its article, by element and by a word of the class, id or role.
 ASIDE_TAGS = frozenset("aside button dialog footer form head header menu nav select svg template".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
-    "contentinfo cookie cookies disqus footer header menu modal nav navbar navigation newsletter "
-    "notice popup promo related share sidebar social sponsor sponsored subscribe toolbar widget".split())
+    "contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter "
+    "notice popup sidebar sponsor sponsored subscribe toolbar".split())
+# Names such as "has-sidebar" tell of another part of the page.
+ELSEWHERE = frozenset("has no with without hide show".split())
+# Parts with these names may be prose, like a section on related work. Their density tells.
+DOUBTFUL_NAMES = frozenset("promo related share social widget".split())
 # Elements that are text however much of it is linked.
 PROSE = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd td th blockquote pre caption figcaption summary".split())
 # A menu has at least so many links, with labels of at most so many characters on average.
@@ -40,27 +45,39 @@ MENU_LINKS, MENU_LABEL_CHARS = 3, 20
 class Node:
     """An element with the counts of its whole subtree."""
 
-    __slots__ = ("tag", "parent", "aside", "chars", "tags", "link_chars", "link_tags", "links", "prose",
-                 "density", "total")
-
-    def __init__(self, tag: str, parent: Node | None, aside: bool):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    __slots__ = ("tag", "parent", "aside", "doubtful", "depth", "block", "article", "chars", "tags", "link_chars",
+                 "link_tags", "links", "prose", "density", "total")
+
+    def __init__(self, tag: str, parent: Node | None, names: set[str] = frozenset()):
+        self.tag, self.parent = tag, parent
+        self.depth = parent.depth + 1 if parent else 0
+        # The innermost block and article around this element's content.
+        self.block = self if parent is None or tag not in INLINE else parent.block
+        self.article = self if tag in ("article", "main") else parent and parent.article
+        is_header = tag == "header" or "header" in names
+        self.aside = bool(parent) and (parent.aside or bool(names & ASIDE_NAMES) or (
+            not self.article if is_header else tag in ASIDE_TAGS))
+        self.doubtful = bool(names & DOUBTFUL_NAMES)
         self.chars = self.tags = self.link_chars = self.link_tags = self.links = 0
         self.prose = tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6")
         self.density = self.total = 0.0
 
 
-def _is_aside(tag: str, attributes: str, stack: list[Node]) -> bool:
-    if tag == "header" and any(x.tag in ("article", "main") for x in stack):
-        return False
-    names = (" ".join(filter(None, m)) for m in NAMES.findall(attributes))
-    return tag in ASIDE_TAGS or any(n in ASIDE_NAMES for x in names for n in x.lower().split())
+def _names(attributes: str) -> set[str]:
+    """The words of an element's class, id and role."""
+    names = [re.split(r"[-_]+", name) for m in NAMES.findall(attributes) for name in "".join(m).lower().split()]
+    return {word for words in names if ELSEWHERE.isdisjoint(words) for word in words}
 
 
 def _parse(html: str) -> tuple[list[Node], list[tuple[Node, str | None]]]:
     """The elements in page order, and the article's text pieces; None marks the edge of a block."""
-    stack = [Node("body", None, False)]
-    nodes, pieces, at = stack[:], [], 0
+    stack = [Node("body", None)]
+    nodes, pieces, at, is_open = stack[:], [], 0, Counter()
+
+    def close(depth: int) -> None:
+        """End the open elements from ``depth`` on."""
+        is_open.subtract(node.tag for node in stack[depth:])
+        del stack[depth:]
 
     def text(until: int) -> None:
         if until > at and not stack[-1].aside:
@@ -76,20 +93,20 @@ def _parse(html: str) -> tuple[list[Node], list[tuple[Node, str | None]]]:
             pieces.append((stack[-1], None))
             # A paragraph ends where the next block starts.
             ended = ENDS.get(tag, set()) if closing else ENDS.get(tag, set()) | {"p"}
-            open_at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag not in INLINE), 0)
-            if not closing and open_at and stack[open_at].tag in ended:
-                del stack[open_at:]
+            block = stack[-1].block
+            if not closing and block.parent and block.tag in ended:
+                close(block.depth)
         elif tag == "br":
             pieces.append((stack[-1], " "))
         if closing:
-            found = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if found:
-                del stack[found:]
+            if is_open[tag] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
             continue
-        node = Node(tag, stack[-1], stack[-1].aside or _is_aside(tag, attributes, stack))
+        node = Node(tag, stack[-1], _names(attributes))
         nodes.append(node)
         if tag not in VOID and not attributes.endswith("/"):
             stack.append(node)
+            is_open[tag] += 1
     text(len(html))
     return nodes, pieces
 
@@ -135,17 +152,32 @@ def _is_menu(node: Node) -> bool:
             and node.chars - node.link_chars <= node.links and node.link_chars <= MENU_LABEL_CHARS * node.links)
 
 
+def _select(nodes: list[Node]) -> tuple[Node, float]:
+    """The subtree that holds the article, and the least density of its parts.
+
+    It starts as the node with the largest sum of densities among its children. The
+    least density on the way from there to the page's body is the threshold. While a
+    neighbour reaches it, the article is spread over several blocks and the subtree
+    grows to hold them. A subtree inside an article element grows to that element.
+    """
+    way = [max(nodes, key=lambda n: n.total)]
+    while way[-1].parent:
+        way.append(way[-1].parent)
+    best, above = way[0], set(way[1:])
+    threshold = min(n.density for n in way)
+    spread = [n.parent for n in nodes if n.parent in above and n not in above and n is not best and n.tag not in INLINE
+              and not n.aside and not _is_menu(n) and n.density >= threshold > 0]
+    return min([best, best.article or best, *spread], key=lambda n: n.depth), threshold
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, one per line."""
     nodes, pieces = _parse(html or "")
     _measure(nodes, pieces)
-    # The densest group of siblings, widened while its surroundings are as dense as the page.
-    best = max(nodes, key=lambda n: n.total)
-    while best.parent and best.parent.density >= nodes[0].density:
-        best = best.parent
+    best, threshold = _select(nodes)
     inside = {best}
     for node in nodes:
-        if node.parent in inside and not _is_menu(node):
+        if node.parent in inside and not _is_menu(node) and not (node.doubtful and node.density < threshold):
             inside.add(node)
     blocks, block = [], []
     for node, piece in [*pieces, (best, None)]:
