@@ -78,8 +78,24 @@ def _settle(units: list[dict], rng: random.Random, last: bool) -> None:
             give["chance"] = 0.0
         held = next((u for u in (take, give) if u["chance"]), None)
     if held and last:
-        held["copies"] += rng.random() < held["chance"]
+        missing = held["chance"] * held["size"] * held["n_rows"]
+        if rng.random() < held["chance"]:
+            held["copies"] += 1
+            missing -= held["size"] * held["n_rows"]
         held["chance"] = 0.0
+        _close_gap(units, missing)
+
+
+def _close_gap(units: list[dict], missing: float) -> None:
+    """Add or drop single copies, the best fit first, as long as that brings the group nearer to its target."""
+    while True:
+        step = 1 if missing > 0 else -1
+        able = [u for u in units if u["size"] and 0 <= u["copies"] + step <= MAX_REPEATS]
+        best = min(able, key=lambda u: abs(abs(missing) - u["size"] * u["n_rows"]), default=None)
+        if best is None or best["size"] * best["n_rows"] >= 2 * abs(missing):
+            return
+        best["copies"] += step
+        missing -= step * best["size"] * best["n_rows"]
 
 
 def choose_copies(docs: DataFrame, seed: int = SEED) -> DataFrame:
@@ -90,7 +106,8 @@ def choose_copies(docs: DataFrame, seed: int = SEED) -> DataFrame:
     source_size and target. A document is taken at most ``MAX_REPEATS`` times. Groups of
     bounded size are settled on their own; what one leaves open is settled with the rest
     of up to ``FAN_IN`` other groups, level by level, until each source has one group.
-    A source's words then miss its target by less than one document. Documents without
+    The last group adds or drops short documents to make up for its last, half taken one,
+    so a source's words miss its target by less than one document. Documents without
     words are not taken. The same rows and seed give the same choice.
     """
     units = store(docs.groupBy("source", "doc_id", "size").agg(F.count("*").alias("n_rows")), "units")
@@ -127,14 +144,14 @@ def choose_copies(docs: DataFrame, seed: int = SEED) -> DataFrame:
 
 def mix_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """The mixture itself: every row of ``docs`` as often as it is taken, with all its columns."""
-    key = {"doc_id": "_id", "source": "_src", "size": "_words"}
-    copies = (choose_copies(docs.select("doc_id", "source", count_words(F.col("text")).alias("size")), seed)
-              .where("copies > 0").select(*[F.col(k).alias(v) for k, v in key.items()], "copies"))
-    same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_src"))
-            & (count_words(F.col("text")) == F.col("_words")))
-    return (docs.join(copies.withColumnRenamed("copies", "_copies"), same)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-            .select(*docs.columns))
+    copies = choose_copies(docs.select("doc_id", "source", count_words(F.col("text")).alias("size")), seed)
+    # The document is one column beside the choice, so that no names clash.
+    rows = docs.select(F.struct("*").alias("row"), count_words(F.col("text")).alias("n_words"))
+    same = (F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source"))
+            & (F.col("n_words") == F.col("size")))
+    return (rows.join(copies.where("copies > 0"), same)
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select("row.*"))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

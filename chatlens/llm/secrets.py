@@ -17,8 +17,10 @@ from chatlens.sources.tables import read_table
 # A value of 6 or more characters, quoted or unbroken, assigned to a name like "password".
 _NAMED = (r"(?<=[=:\s\"'`])(?<=[=:]\s{0,3}[\"'`]?)(?<=(?i:token|secret|passw|pwd|passphrase|credential|auth|api|access"
           r"|private|key)[A-Za-z0-9_-]{0,20}[\"'`]?\s{0,3}[=:]\s{0,3}")
-ASSIGNED_VALUE = (_NAMED + r"\")[^\"\n]{6,200}(?=\")|" + _NAMED + r"')[^'\n]{6,200}(?=')|"
-                  + _NAMED + r")(?!(?i:bearer|basic|digest|token)\s)(?:[^\s\"'`&]|&(?!\w+=)){5,200}[^\s\"'`&,;.)}\]]")
+# An unbroken value leaves out punctuation at its end and ends before the next "&name=".
+_UNBROKEN = (r"(?=\S{6})(?:[^\s\"'`&,;.)}\]]++|[,;.)}\]]++(?=[^\s\"'`&,;.)}\]])|&(?!\w+=)(?=[^\s\"'`&,;.)}\]]))++")
+ASSIGNED_VALUE = (_NAMED + r"\")[^\"\n]{6,}+(?=\")|" + _NAMED + r"')[^'\n]{6,}+(?=')|"
+                  + _NAMED + r")(?!(?i:bearer|basic|digest|token)\s)" + _UNBROKEN)
 # At least 16 characters of keys and encoded bytes; "=" only pads the end.
 CANDIDATE = ASSIGNED_VALUE + r"|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![^\s\"'`&,;]))?"
 CONTEXT_CHARS = 40
@@ -31,10 +33,21 @@ TRAIN_ROWS = 2_000
 KEYWORDS = r"(?i)(token|secret|passw|pwd|credential|auth|bearer|api|access|private|key)"
 ASSIGNED = r"[=:]\s*[\"'`]?$"
 TEST_PATHS = r"(?i)(?<![a-z])(test|example|sample|fixture|mock|dummy)s?(?![a-z])"
-# Frequent words and word parts; random strings hardly hold any.
-DICTIONARY = ("the|and|ing|ion|ent|for|tion|ment|ence|able|ness|with|this|that|from|test|user|name|file|data|"
-              "page|item|index|image|main|home|keit|heit|lich|ung|sch|ver|ein|und|der|die|que|les|des|pour|"
-              "dans|ción|ado|los|con|para")
+# Frequent words and word parts of names, addresses and prose in English, German, French and Spanish,
+# longer ones first. Random strings hardly hold any.
+DICTIONARY = "|".join(sorted("""
+able access account action admin and api app archive auth back base block blog body book button call card
+category center change check city class client close code color comment config content control copy count country
+data date default design document download edit email ence ent error event example export field file filter font for
+form free from function general get group guide head help home http image import index info ing input ion item
+java key label language last left level light line link list load local login mail main manager map media member
+ment message model module name ness network new next number object office online order page password path
+photo plugin point policy post press price product profile project property public query release report request
+response result school script search section select server service session set site social source start state
+static string style support system table tag template test text that the this time title token tool tion type
+update upload url user value version video view web with word work world year
+ado con ción das der des die ein est heit keit les lich los nicht para que sch schaft und ung ver wissen
+""".split(), key=lambda word: (-len(word), word)))
 
 
 # Made-up findings that the forest always learns from: text before and after a value.
@@ -175,20 +188,25 @@ def mask_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     """``docs`` with every secret in its text replaced by ``MASK``; n_chars follows the text.
 
     Only documents with candidates are joined with the findings; all others pass by.
+    Other columns may have any names.
     """
     secrets = (scan_secrets(docs, labelled).groupBy("doc_id", "text_key")
-               .agg(F.collect_set("occurrence").alias("_secrets")).withColumnRenamed("doc_id", "_id"))
+               .agg(F.collect_set("occurrence").alias("secrets")))
     suspect = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
-    masked = F.transform(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), lambda value, i: F.when(
-        F.array_contains("_secrets", i), MASK).otherwise(value))
+    # The document is one column beside the findings, so that no names clash.
+    rows = docs.where(suspect).select(F.struct("*").alias("row"))
+    text = F.col("row.text")
+    masked = F.transform(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), lambda value, i: F.when(
+        F.array_contains("secrets", i), MASK).otherwise(value))
     rebuilt = F.array_join(F.flatten(F.transform(F.arrays_zip(
-        F.split("text", CANDIDATE).alias("text"), masked.alias("value")), lambda x: F.array(
+        F.split(text, CANDIDATE).alias("text"), masked.alias("value")), lambda x: F.array(
             x.text, F.coalesce(x.value, F.lit(""))))), "")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("text_key"))
-    changed = (docs.where(suspect).join(secrets, same, "left")
-               .withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(rebuilt))
-               .withColumn("n_chars", F.length("text").cast("long")))
-    return docs.where(~suspect).unionByName(changed.select(*docs.columns))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64(text) == F.col("text_key"))
+    changed = (rows.join(secrets, same, "left")
+               .withColumn("masked", F.when(F.col("secrets").isNull(), text).otherwise(rebuilt)))
+    new = {"text": F.col("masked"), "n_chars": F.length("masked").cast("long")}
+    return docs.where(~suspect).unionByName(changed.select(*[
+        new.get(c, F.col("row")[c]).alias(c) for c in docs.columns]))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
