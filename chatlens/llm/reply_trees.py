@@ -99,18 +99,20 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format linear conversations and digest what their formatted text gives back.
 
     ``turns`` has conv_id, turn, role and text. A conversation is a tree without branches:
-    every row replies to the one before it, by turn (null last), role and text.
+    every row replies to the one before it, by turn (null last), role and text. Rows
+    without a conv_id are one conversation.
     """
     before = W.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     chain = store(turns.select("conv_id", "role", "text", F.row_number().over(before).alias("id")), "turns")
-    messages = chain.select(F.col("conv_id").alias("tree"), "id", (F.col("id") - 1).alias("parent"),
+    # A struct equals itself even if the id in it is null.
+    messages = chain.select(F.struct("conv_id").alias("tree"), "id", (F.col("id") - 1).alias("parent"),
                             "role", "text", F.lit(0.0).alias("score"))
     read = format_conversations(messages).withColumn("turns", read_turns(F.col("formatted")))
     written = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
     trained = unescape(F.array_join(F.transform("loss_spans", lambda s: F.substr(
         "formatted", (s.start + 1).cast("int"), (s.end - s.start).cast("int"))), ""))
     return read.withColumn("trained", trained).select(
-        F.col("tree").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+        "tree.conv_id", F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(written, ""), 256).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))

@@ -21,9 +21,10 @@ def assign_shards(rows: DataFrame, shards: int = SHARDS, seed: int = SEED) -> Da
     source a row stands. Sorted by that fraction, the sources interleave in
     proportion, and equal cuts give shards whose row counts differ by at most one.
     The same rows and seed give the same shards. A null source is a source of its
-    own. ``rows`` should be narrow: it is stored once.
+    own. A column ``row`` may tell equal rows apart. ``rows`` should be narrow: it is
+    stored once.
     """
-    mixed = F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns])
+    mixed = F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns if c != "row"])
     rows = store(rows.withColumn("_mixed", mixed), "to-shard")
     total = rows.count()
     buckets = bucket_count(total)
@@ -45,10 +46,15 @@ def assign_shards(rows: DataFrame, shards: int = SHARDS, seed: int = SEED) -> Da
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = SEED) -> None:
-    """Write whole documents to ``path``/shard=N, in the order of their slots."""
-    placed = assign_shards(docs.select("doc_id", "source"), shards, seed)
-    (docs.join(placed.drop("source"), "doc_id").repartition("shard")
-     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
+    """Write whole documents to ``path``/shard=N. A shard's files, by name, hold its rows in the order of their slots.
+
+    Ids may repeat or be null. Large shards are written by several tasks.
+    """
+    rows = store(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+    placed = assign_shards(rows.select("row", "doc.doc_id", "doc.source"), shards, seed).select("row", "shard", "slot")
+    tasks = max(shards, bucket_count(rows.count()))
+    (rows.join(placed, "row").repartitionByRange(tasks, "shard", "slot").sortWithinPartitions("shard", "slot")
+     .select("doc.*", "shard").write.partitionBy("shard").parquet(path))
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:

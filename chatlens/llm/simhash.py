@@ -118,6 +118,22 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     return docs.join(named, "print").select("doc_id", "print", "component_id")
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with only the smallest doc_id of each group of near-duplicates.
+
+    Rows are told apart by a number of their own, so ids may repeat or be null, and
+    columns may have any names. A document without an id stays only if none of its
+    group has one.
+    """
+    rows = store(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+    groups = link_near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(
+        F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    kept = (rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id")
+            .agg(first.alias("first")).select("first.row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     linked = link_near_duplicates(read_table(spark, root, "documents"))

@@ -32,7 +32,7 @@ def _cell_centres(vectors: DataFrame, total: int) -> np.ndarray:
     cells = max(1, round(min(math.sqrt(total) / 2, total / BLOCK_ROWS)))
     if cells == 1:
         return np.zeros((1, 1))
-    sample = (vectors.orderBy(F.xxhash64(F.lit(SEED), "first_id"), "first_id").limit(cells * FIT_PER_CELL)
+    sample = (vectors.orderBy(F.xxhash64(F.lit(SEED), "vector"), "vector").limit(cells * FIT_PER_CELL)
               .select(array_to_vector("vector").alias("features")))
     model = KMeans(k=cells, maxIter=5, seed=SEED, distanceMeasure="cosine").fit(store(sample, "sample"))
     return np.array(model.clusterCenters())
@@ -47,7 +47,6 @@ def _place_in_cells(vectors: DataFrame, centres: np.ndarray, similarity: float)
     similar vectors, which is as far as one can lie from a border and the other beyond it.
     """
     reach = math.sqrt(1 - similarity ** 2) if similarity > 0 else 1
-    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T)) if len(centres) > 1 else np.zeros((1, 1))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,7 +59,9 @@ def _place_in_cells(vectors: DataFrame, centres: np.ndarray, similarity: float)
                     near = unit @ centres.T
                     home = near.argmax(axis=1)
                     lead = near.max(axis=1, keepdims=True) - near
-                    rows, cells = np.nonzero(lead <= reach * apart[home] + 1e-9)
+                    own, at_own = np.unique(home, return_inverse=True)
+                    apart = np.sqrt(np.maximum(0, 2 - 2 * centres[own] @ centres.T))
+                    rows, cells = np.nonzero(lead <= reach * apart[at_own] + 1e-9)
                 else:
                     home, rows = np.zeros(len(unit), int), np.arange(len(unit))
                     cells = home
@@ -112,7 +113,8 @@ def link_similar_vectors(vectors: DataFrame, similarity: float = SIMILARITY) ->
     Vectors with a cosine of at least ``similarity`` are linked. The search finds all
     such pairs. The more evenly vectors spread over many dimensions, the fewer
     comparisons the cells save; at worst every vector meets every other.
-    component_id is the smallest vec_id reached over links; that vector is kept. Equal
+    component_id is the smallest vec_id reached over links; that vector is kept. Ids may
+    repeat or be null; null names a component only if none of its vectors has an id. Equal
     vectors are compared once. Vectors that are null, zero, or hold null or non-finite
     numbers link with nothing; shorter ones are filled up with zeros. ``vectors`` needs
     vec_id and embedding. Work within a cell is split into blocks of about
@@ -126,7 +128,8 @@ def link_similar_vectors(vectors: DataFrame, similarity: float = SIMILARITY) ->
     width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
     filled = F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector")))
     unique = store(rows.where("key is not null").groupBy("key").agg(
-        F.min("vec_id").alias("first_id"), F.count("*").alias("n_rows"), F.first(filled).alias("vector")), "unique")
+        F.min("vec_id").alias("least_id"), F.count("*").alias("n_rows"), F.first(filled).alias("vector"))
+        .withColumn("first_id", F.monotonically_increasing_id()), "unique")
     centres = _cell_centres(unique, unique.count())
     placed = store(_place_in_cells(unique, centres, similarity), "cells")
 
@@ -152,15 +155,18 @@ def link_similar_vectors(vectors: DataFrame, similarity: float = SIMILARITY) ->
 
     components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    named = (unique.select("key", "first_id", "n_rows")
+    named = (unique.select("key", "first_id", "least_id", "n_rows")
              .join(counts.withColumnRenamed("id", "first_id"), "first_id", "left")
              .join(components.withColumnRenamed("node", "first_id"), "first_id", "left")
-             .select("key", (F.coalesce("n_links", F.lit(0)) + F.col("n_rows") - 1).alias("n_links"),
-                     F.coalesce("component", "first_id").alias("component_id")))
+             .select("key", "least_id", (F.coalesce("n_links", F.lit(0)) + F.col("n_rows") - 1).alias("n_links"),
+                     F.coalesce("component", "first_id").alias("component")))
+    named = store(named, "named")
+    least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    named = named.join(least, "component").select("key", "n_links", "component_id")
     return (rows.join(named, "key", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
 def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
