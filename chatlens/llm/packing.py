@@ -6,9 +6,11 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,6 +25,7 @@ END_ID = 0
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # Words that a Python worker remembers with their ids, before it starts anew.
 WORDS_KEPT = 700_000
+TEXTS_AT_ONCE = 1_000
 _BETWEEN = b"\x1e"
 
 
@@ -44,17 +47,16 @@ class WordTokenizer:
 
     @staticmethod
     def _parts(word: bytes) -> tuple[bytes, bytes]:
-        word = word.lower()
         stem = word.rstrip(b".,")
         return (stem, word[len(stem):]) if stem[-1:].isalnum() else (word, b"")
 
-    def _learn(self, words: set[bytes]) -> None:
-        parts = {word: self._parts(word) for word in words}
-        new = set().union(*parts.values()).difference(self.known)
+    def _learn(self, words: list[bytes]) -> None:
+        stems, tails = zip(*map(self._parts, words), strict=True)
+        new = {*stems, *tails}.difference(self.known)
         if new:
             self._tokenise(list(new))
-        for word, (stem, tail) in parts.items():
-            self.known[word] = self.known[stem] + self.known[tail]
+        known = self.known
+        known.update({word: known[stem] + known[tail] for word, stem, tail in zip(words, stems, tails, strict=True) if tail})
 
     def _tokenise(self, words: list[bytes]) -> None:
         """Tokenise new words together, with a mark between them that no word holds."""
@@ -71,14 +73,27 @@ class WordTokenizer:
         for word in set(words).difference(self.known):
             self.known[word] = np.array(self._ids(word), "<u4").tobytes()
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        words = [text.split() for text in texts]
+    def encode(self, texts: pa.StringArray) -> Iterator[bytes]:
+        """The ids of each text. Words are told apart in Arrow, so only different ones are looked up."""
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > WORDS_KEPT:
             self.known = {b"": b""}
-        new = set().union(*words).difference(self.known)
-        if new:
-            self._learn(new)
-        return (b"".join(map(self.known.__getitem__, w)) for w in words)
+        of_words = list(map(self.known.get, different))
+        if None in of_words:
+            self._learn([word for word, ids in zip(different, of_words, strict=True) if ids is None])
+            of_words = list(map(self.known.get, different))
+        ids = np.frombuffer(b"".join(of_words), "<u4")
+        lengths = np.fromiter(map(len, of_words), np.int64, len(of_words)) // 4
+        starts = np.cumsum(lengths) - lengths
+        code = words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(lengths[code])])
+        # Where each token of the texts stands among the ids of the different words.
+        found = np.repeat(starts[code] - ends[:-1], lengths[code]) + np.arange(ends[-1])
+        tokens = ids[found].tobytes()
+        edges = 4 * ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return (tokens[a:b] for a, b in pairwise(edges.tolist()))
 
 
 @cache
@@ -102,11 +117,10 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None,
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(path)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
                 rows = []
-                texts = [t or b"" for t in part["text"].to_pylist()]
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode(texts), strict=True):
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode(part["text"]), strict=True):
                     ids += end
                     rows += [(doc_id, i, i * capacity, len(ids[a:a + width]) // 4, ids[a:a + width])
                              for i, a in enumerate(range(0, len(ids), width))]
@@ -115,7 +129,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None,
                         zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()),
                         strict=True)], ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(pieces, PIECES)
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(pieces, PIECES)
 
 
 class OpenBins:
