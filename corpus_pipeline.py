@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chatlens.llm.mixing import mix_documents
 from chatlens.llm.packing import pack_best_fit, token_pieces
 from chatlens.llm.quality import keep_good_text
 from chatlens.llm.secrets import mask_secrets
-from chatlens.llm.simhash import link_near_duplicates
+from chatlens.llm.simhash import keep_one_of_each
 from chatlens.session import store
 from chatlens.sources.tables import read_table
 
@@ -20,18 +19,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
-
-    Rows are told apart by a number of their own, so ids may repeat or be null. A
-    document without an id stays only if none of its group has one.
-    """
-    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = link_near_duplicates(rows.withColumn("doc_id", F.col("_row"))).select(
-        F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
-    kept = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
-            .agg(first.alias("first")).select("first._row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near-duplicates."""
+    return keep_one_of_each(docs)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +34,8 @@ def source_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document's tokens their place in sequences of fixed length."""
-    pieces = token_pieces(docs).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_best_fit(pieces)
+    """The tokens of every document, with their place in sequences of fixed length."""
+    return pack_best_fit(token_pieces(docs))
 
 
 STAGES = [
