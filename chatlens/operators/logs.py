@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions import timecols as tc
+from chatlens.session import store
 from chatlens.sources.tables import LOG_COLUMNS
 
 # Severity order of log levels, lowest first.
@@ -118,7 +119,7 @@ def ordered_logs(logs: DataFrame) -> DataFrame:
     # Rows tied on all three keys may come in any order; the other scalar
     # columns only make reruns agree.
     order += [F.col(c).asc_nulls_first() for c in TIE_BREAK_COLUMNS]
-    numbered = global_row_number(timed, order, "position", F.unix_micros("ts"))
+    numbered = number_in_order(timed, order, "position")
     return numbered.select("position", *LOG_COLUMNS)
 
 
@@ -176,30 +177,18 @@ def enrich_log_context(logs: DataFrame,
             .unionByName(other.select(*[plain.get(c, F.col(c)).alias(c) for c in LOG_COLUMNS])))
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str,
-                      split_key: Column) -> DataFrame:
-    """Number rows 1..n in ``order`` without funnelling them through one task.
+def number_in_order(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number rows from 1 in ``order`` without funnelling them through one task.
 
-    ``split_key`` is a long that never decreases along ``order``. A few of
-    its quantiles (a small driver-side result) cut the rows into ranges; a
-    row's range depends only on its own key, so every pass over the data
-    agrees. Rows are numbered inside their range by a window partitioned by
-    the range, and offset by the sizes of all earlier ranges (one row per
-    range).
+    The rows are sorted by ranges and stored once, each with its task and its place
+    there. What remains is to add how many rows the tasks before it wrote, which is one
+    number per task. A moment with very many rows is split like any other range.
     """
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1) * 4
-    keyed = df.withColumn("_k", split_key)
-    probs = [i / parts for i in range(1, parts)]
-    cuts = sorted(set(v for v in keyed.approxQuantile("_k", probs, 0.001) if v is not None))
-    if cuts:
-        rng = F.size(F.filter(F.array(*[F.lit(int(c)).cast("long") for c in cuts]),
-                              lambda c: c <= F.col("_k")))
-    else:
-        rng = F.lit(0)
-    keyed = keyed.withColumn("_r", rng)
-    sizes = keyed.groupBy("_r").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_r", (F.sum("_n").over(Window.orderBy("_r")) - F.col("_n")).alias("_offset"))
-    local = keyed.withColumn("_idx", F.row_number().over(Window.partitionBy("_r").orderBy(*order)))
-    return (local.join(F.broadcast(offsets), "_r")
-            .withColumn(name, F.col("_offset") + F.col("_idx"))
-            .drop("_k", "_r", "_idx", "_offset"))
+    placed = store(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), "ordered")
+    # The upper bits of the id are the task, the lower 33 the place in its output.
+    placed = placed.withColumn("_task", F.shiftright("_at", 33))
+    sizes = placed.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("_task", (F.sum("_n").over(Window.orderBy("_task")) - F.col("_n")).alias("_before"))
+    return (placed.join(F.broadcast(before), "_task")
+            .withColumn(name, F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
+            .drop("_at", "_task", "_before"))

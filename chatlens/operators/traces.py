@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from chatlens.functions import timecols as tc
 from chatlens.functions.scoring import STAGES, failed_stage
-from chatlens.operators.logs import global_row_number, response_facts, trailing_window
+from chatlens.operators.logs import number_in_order, response_facts, trailing_window, usable_id
+
+SPREAD = 32
 
 
 def classify_failed_stage(logs: DataFrame) -> DataFrame:
@@ -23,41 +25,44 @@ def failed_traces(logs: DataFrame, window: int | None = None) -> DataFrame:
     """Failures paired with every arrival line of the same correlation id.
 
     A left equi-join; null ids never match. Elapsed time is truncated to
-    whole milliseconds and is 0 without an arrival.
+    whole milliseconds and is 0 without an arrival. Ids that stand for none
+    ('' and 'MISSING') are shared by very many lines, so their failures are
+    spread over ``SPREAD`` tasks, each of which gets all of their arrivals.
     """
     rows = trailing_window(logs, window)
     fails = classify_failed_stage(rows.where(F.col("event") == "request_failed"))
     arrivals = rows.where((F.col("event") == "request_received") & F.col("correlation_id").isNotNull()) \
         .select(F.col("correlation_id").alias("_aid"), F.col("ts").alias("arrival_ts"))
-    joined = fails.join(arrivals, F.col("correlation_id") == F.col("_aid"), "left")
+    parts = F.when(usable_id("_aid"), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    arrivals = arrivals.withColumn("_apart", F.explode(parts))
+    part = F.when(usable_id("correlation_id"), 0).otherwise(F.pmod(F.hash("ts", "detail"), F.lit(SPREAD)))
+    joined = fails.withColumn("_part", part).join(
+        arrivals, (F.col("correlation_id") == F.col("_aid")) & (F.col("_part") == F.col("_apart")), "left")
     latency = F.coalesce(tc.millis_between(F.col("ts"), F.col("arrival_ts")), F.lit(0).cast("long"))
     return joined.select("correlation_id", "ts", "arrival_ts", latency.alias("latency_ms"),
                          "error_type", "detail", "stage")
 
 
-def trace_catalog(logs: DataFrame, window: int | None = None, tz: str = "UTC+7") -> DataFrame:
-    """Every viewable trace, successes then failures, numbered from 1."""
+def trace_entries(logs: DataFrame, window: int | None = None, tz: str = "UTC+7") -> DataFrame:
+    """Every viewable trace, in no order."""
     rows = trailing_window(logs, window).where(F.col("spans").isNotNull())
     facts = response_facts(rows, extra=[F.col("spans.total").alias("_total")])
     ok = facts.select("correlation_id", "ts", F.lit("success").alias("status"),
                       F.coalesce(F.col("_total"), F.col("latency_ms")).alias("duration_ms"),
-                      F.lit(None).cast("string").alias("error_type"), F.lit(0).alias("_grp"))
+                      F.lit(None).cast("string").alias("error_type"))
     bad = failed_traces(logs, window).select(
-        "correlation_id", "ts", F.lit("failed").alias("status"),
-        F.col("latency_ms").alias("duration_ms"), "error_type", F.lit(1).alias("_grp"))
-    # Numbering reads the catalog rows several times (quantiles, range sizes,
-    # numbering); the narrow rows are materialised once instead of
-    # re-deriving them from the log each time.
-    from chatlens.session import materialize
-    both = materialize(ok.unionByName(bad))
+        "correlation_id", "ts", F.lit("failed").alias("status"), F.col("latency_ms").alias("duration_ms"), "error_type")
+    return ok.unionByName(bad).select("correlation_id", "ts", tc.local_clock("ts", tz).alias("local_time"), "status",
+                                      "duration_ms", "error_type")
+
+
+def trace_catalog(logs: DataFrame, window: int | None = None, tz: str = "UTC+7") -> DataFrame:
+    """Every viewable trace, successes then failures, numbered from 1."""
     # Ties in ts may be numbered in any order; the extra keys only make
     # reruns agree.
-    numbered = global_row_number(both, [F.col("_grp"), F.col("ts"), F.col("correlation_id"),
-                                        F.col("duration_ms"), F.col("error_type")], "entry_no",
-                                 F.col("_grp").cast("long") * F.lit(1 << 56) + F.unix_micros("ts"))
-    return numbered.select("entry_no", "correlation_id", "ts",
-                           tc.local_clock("ts", tz).alias("local_time"), "status",
-                           "duration_ms", "error_type")
+    order = [F.col("status") == "failed", F.col("ts"), F.col("correlation_id"), F.col("duration_ms"), F.col("error_type")]
+    entries = trace_entries(logs, window, tz)
+    return number_in_order(entries, order, "entry_no").select("entry_no", *entries.columns)
 
 
 def trace_waterfall(logs: DataFrame, window: int | None = None) -> DataFrame:
@@ -98,14 +103,16 @@ def span_details(logs: DataFrame) -> DataFrame:
                         F.coalesce(F.col("_spans.total"), zero).alias("total_ms"))
 
 
-def select_trace(catalog: DataFrame, entry_no: int | None = None) -> DataFrame:
-    """One catalog entry: by number, else the latest failure, else the latest success."""
-    cols = ["correlation_id", "ts", "local_time", "status", "duration_ms", "error_type"]
+def select_trace(logs: DataFrame, entry_no: int | None = None, window: int | None = None) -> DataFrame:
+    """One catalog entry: by number, else the latest failure, else the latest success.
+
+    Only a number needs the catalog in order. The latest entry is found in one pass.
+    """
     if entry_no is not None:
-        return catalog.where(F.col("entry_no") == F.lit(entry_no)).select(*cols)
-    failed = F.col("status") == "failed"
-    best = catalog.agg(F.max_by(F.struct(*cols), F.struct(failed.alias("f"), F.col("ts"),
-                                                          F.col("correlation_id"))).alias("_t"))
+        return trace_catalog(logs, window).where(F.col("entry_no") == F.lit(entry_no)).drop("entry_no")
+    entries = trace_entries(logs, window)
+    latest = F.struct((F.col("status") == "failed").alias("f"), F.col("ts"), F.col("correlation_id"))
+    best = entries.agg(F.max_by(F.struct(*entries.columns), latest).alias("_t"))
     return best.where(F.col("_t").isNotNull()).select("_t.*")
 
 

@@ -159,7 +159,7 @@ def span_details(spark, root):
 
 def select_trace(spark, root, entry_no=None, window=None):
     """One trace: by entry number, else the latest failure, else the latest success."""
-    return T.select_trace(T.trace_catalog(_logs(spark, root), window), entry_no)
+    return T.select_trace(_logs(spark, root), entry_no, window)
 
 
 def slowest_traces(spark, root, k=10, minutes=60):

@@ -1,8 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chatlens.operators import logs as L
+from chatlens.operators import traces
 from chatlens.plans import logs
 from chatlens.plans.reference_sql import load
+from chatlens.sources.tables import SCHEMAS
 from tests.oracle import assert_same
 
 WITH_SQL = ["trailing_window", "select_events", "filter_min_level", "ordered_logs", "dedupe_log_events",
@@ -123,3 +126,27 @@ def test_alert_rules_against_incidents(spark):
     assert found == {"high_latency_p95": (3, 1, 2, 1, 600.0), "high_error_rate": (1, 0, 1, 1, -3600.0),
                      "cost_budget_spike": (0, 0, 0, 0, None), "quality_drop": (1, 1, 0, 0, None)}
     assert {r.rule for r in backtest_alert_rules(alerts.limit(0), incidents.limit(0)).collect()} == set(found)
+
+
+def test_numbers_have_no_gaps_around_a_crowded_moment(spark):
+    rows = spark.range(5000).select(F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id")).alias("at"), F.hash("id").alias("h"))
+    numbered = L.number_in_order(rows.repartition(6), [F.col("at"), F.col("h")], "n").collect()
+    assert [r.n for r in sorted(numbered, key=lambda r: (r["at"], r.h))] == list(range(1, 5001))
+    assert L.number_in_order(rows.limit(0), [F.col("at")], "n").count() == 0
+
+
+def test_a_trace_by_number_is_its_catalog_entry(spark, sf0001):
+    catalog = logs.trace_catalog(spark, sf0001).orderBy("entry_no").collect()
+    for entry_no in (1, len(catalog)):
+        assert tuple(logs.select_trace(spark, sf0001, entry_no).first()) == tuple(catalog[entry_no - 1])[1:]
+    assert logs.select_trace(spark, sf0001, len(catalog) + 1).count() == 0
+
+
+def test_failures_without_an_id_pair_with_all_their_arrivals(spark):
+    made = [("request_failed", "", i) for i in range(40)] + [("request_received", "", 100), ("request_received", "", 101),
+                                                            ("request_failed", None, 1), ("request_received", None, 1)]
+    rows = spark.createDataFrame(made, "event string, correlation_id string, s int")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["service_logs"] if f.name not in (*rows.columns, "ts")]
+    table = rows.select("event", "correlation_id", F.timestamp_seconds("s").alias("ts"), *missing)
+    found = traces.failed_traces(table)
+    assert found.where("arrival_ts is not null").count() == 80 and found.count() == 81
