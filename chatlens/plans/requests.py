@@ -42,7 +42,9 @@ def ingest_chat_requests(spark: SparkSession, root: str, out: str | None = None)
     parsed = store(Q.parse_requests(requests), "parsed-requests")
     target = out or new_subdir(spark, "requests")
     accepted, quarantine = store_requests(parsed, target)
-    return spark.read.parquet(accepted).unionByName(spark.read.parquet(quarantine)).select(*PARSED_COLUMNS)
+    # Read back with the known schema: a table without rows has no data files.
+    reader = spark.read.schema(parsed.schema)
+    return reader.parquet(accepted).unionByName(reader.parquet(quarantine)).select(*PARSED_COLUMNS)
 
 
 def _message_rows(spark, root):
