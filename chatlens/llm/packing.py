@@ -24,8 +24,8 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 0
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # Words that a Python worker remembers with their ids, before it starts anew.
-WORDS_KEPT = 700_000
-TEXTS_AT_ONCE = 1_000
+WORDS_KEPT = 300_000
+TEXTS_AT_ONCE = 500
 _BETWEEN = b"\x1e"
 
 
