@@ -212,18 +212,21 @@ def pack_best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     spark = pieces.sparkSession
     order = [F.col(c) for c in pieces.columns if c not in ("length", "ids")]
-    pieces = store(pieces.withColumn("_salt", F.xxhash64(*order)), "pieces")
+    pieces = store(pieces.withColumns({"_salt": F.xxhash64(*order), "_row": F.monotonically_increasing_id()}), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = spark.createDataFrame(
         best_fit_plan(counts, capacity),
         "_length long, _first long, _last long, _bin long, _each long, _used long")
     buckets = bucket_count(sum(counts.values()))
-    numbered = number_rows(pieces, "_n", F.pmod("_salt", F.lit(buckets)), ["_salt", *order], "length")
+    numbered = number_rows(pieces.drop("ids"), "_n", F.pmod("_salt", F.lit(buckets)), ["_salt", *order], "length")
     found = (F.col("length") == F.col("_length")) & F.col("_n").between(F.col("_first"), F.col("_last"))
-    return (numbered.join(F.broadcast(plan), found)
-            .withColumn("sequence_id", F.expr("_bin + (_n - _first) div _each"))
-            .withColumn("offset", F.expr("_used + (_n - _first) % _each * length"))
-            .drop("_salt", "_n", *plan.columns))
+    placed = (numbered.join(F.broadcast(plan), found)
+              .withColumn("sequence_id", F.expr("_bin + (_n - _first) div _each"))
+              .withColumn("offset", F.expr("_used + (_n - _first) % _each * length")))
+    if "ids" in pieces.columns:
+        # The tokens themselves are moved once, in evenly sized parts.
+        placed = placed.join(pieces.select("_row", "ids"), "_row")
+    return placed.drop("_salt", "_n", "_row", *plan.columns)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
