@@ -177,6 +177,42 @@ def enrich_log_context(logs: DataFrame,
             .unionByName(other.select(*[plain.get(c, F.col(c)).alias(c) for c in LOG_COLUMNS])))
 
 
+def enrich_recent_context(logs: DataFrame, within_minutes: int = 10,
+                          fields: Sequence[str] = ("user_id_hash", "session_id",
+                                                   "feature", "model", "env"),
+                          default_env: str = "dev") -> DataFrame:
+    """Fill null request context from the latest arrival line, at most ``within_minutes`` earlier.
+
+    Short correlation ids are used again after a while. Here a later request
+    never gets the context of an earlier one: all fields come from the same
+    arrival, even where that has none to give. Arrivals of one id at the same
+    moment count as one, with the smallest value per field. Rows without a
+    timestamp or a usable id only get ``default_env``.
+
+    The rows of an id are cut into blocks as long as the time bound, and each
+    arrival is also copied into the next block. An id that stands in much of
+    the log is thus spread over many tasks.
+    """
+    bound = within_minutes * tc.MICROS_PER_MINUTE
+    keyed = usable_id("correlation_id") & F.col("ts").isNotNull()
+    lines = logs.where(keyed).withColumn("_at", F.unix_micros("ts")).withColumn(
+        "_block", F.floor(F.col("_at") / F.lit(bound)))
+    arrivals = (lines.where(F.col("event") == "request_received")
+                .groupBy("correlation_id", "_block", "_at").agg(*[F.min(f).alias(f) for f in fields])
+                .select("correlation_id", "_at", F.struct("_at", *fields).alias("_arrival"),
+                        F.explode(F.array(F.col("_block"), F.col("_block") + 1)).alias("_block")))
+    so_far = (Window.partitionBy("correlation_id", "_block").orderBy("_at")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = (lines.withColumn("_line", F.lit(True)).unionByName(arrivals, allowMissingColumns=True)
+              .withColumn("_latest", F.last("_arrival", ignorenulls=True).over(so_far))
+              .where("_line"))
+    near = F.col("_latest._at") >= F.col("_at") - F.lit(bound)
+    filled = {f: F.coalesce(F.col(f), F.when(near, F.col(f"_latest.{f}"))) for f in fields}
+    result = (placed.select(*[filled.get(c, F.col(c)).alias(c) for c in LOG_COLUMNS])
+              .unionByName(logs.where(~keyed).select(*LOG_COLUMNS)))
+    return result.withColumn("env", F.coalesce("env", F.lit(default_env)))
+
+
 def number_in_order(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number rows from 1 in ``order`` without funnelling them through one task.
 

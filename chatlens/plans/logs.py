@@ -68,6 +68,11 @@ def enrich_log_context(spark, root):
     return L.enrich_log_context(_logs(spark, root))
 
 
+def enrich_recent_context(spark, root, within_minutes=10):
+    """As ``enrich_log_context``, but only from the latest arrival within a time bound."""
+    return L.enrich_recent_context(_logs(spark, root), within_minutes)
+
+
 def scrub_logs(spark, root):
     """Log rows with event names and payload text redacted."""
     return D.scrub_logs(_logs(spark, root))

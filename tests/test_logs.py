@@ -9,7 +9,7 @@ from chatlens.sources.tables import SCHEMAS
 from tests.oracle import assert_same
 
 WITH_SQL = ["trailing_window", "select_events", "filter_min_level", "ordered_logs", "dedupe_log_events",
-            "flag_slow_retrieval", "flag_cost_spikes", "enrich_log_context", "rank_percentiles",
+            "flag_slow_retrieval", "flag_cost_spikes", "enrich_log_context", "enrich_recent_context", "rank_percentiles",
             "metrics_snapshot", "session_usage", "top_users_by_cost", "daily_cost", "usage_by_feature_model",
             "price_requests", "flag_doubtful_answers", "classify_failed_stage", "failed_traces",
             "trace_catalog", "select_trace", "span_details", "slowest_traces",
@@ -55,7 +55,7 @@ def test_scrub_logs_matches_python_rules(spark, sf001):
     assert any("[REDACTED_" in (v or "") for _, p, _ in got if p for v in p)
 
 
-ODD = ["dedupe_log_events", "enrich_log_context", "request_outcome_reconciliation", "session_usage",
+ODD = ["dedupe_log_events", "enrich_log_context", "enrich_recent_context", "request_outcome_reconciliation", "session_usage",
        "failed_traces", "metrics_snapshot", "incident_intervals", "ordered_logs", "trace_catalog",
        "rank_percentiles", "low_quality_traces", "quality_drift", "incident_impact_summary",
        "incident_root_cause", "failure_fingerprints"]
@@ -67,6 +67,26 @@ def test_log_jobs_on_odd_tables(spark, odd_dir, name):
     assert got
 
 
+def test_requests_that_share_an_id_keep_their_own_context(spark):
+    # Made-up log lines for the test.
+    lines = [("10:00:00", "request_received", "id", "ann", "chat"), ("10:00:02", "response_sent", "id", None, None),
+             ("10:09:59", "request_received", "id", "bob", None), ("10:10:01", "response_sent", "id", None, None),
+             ("10:19:59", "tool_called", "id", None, None), ("10:20:00", "tool_called", "id", None, None),
+             ("09:59:59", "tool_called", "id", None, None), ("10:00:01", "tool_called", "", None, None),
+             (None, "tool_called", "id", None, None)]
+    rows = [(t and f"2026-03-02 {t}", *rest) for t, *rest in lines]
+    made = spark.createDataFrame(rows, "ts string, event string, correlation_id string, user_id_hash string, feature string")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["service_logs"] if f.name not in made.columns]
+    made = made.withColumn("ts", F.to_timestamp("ts")).select("*", *missing)
+    found = {(r.at, r.correlation_id): (r.user_id_hash, r.feature, r.env) for r in
+             L.enrich_recent_context(made).withColumn("at", F.date_format("ts", "HH:mm:ss")).collect()}
+    assert found == {
+        ("10:00:00", "id"): ("ann", "chat", "dev"), ("10:00:02", "id"): ("ann", "chat", "dev"),
+        ("10:09:59", "id"): ("bob", None, "dev"), ("10:10:01", "id"): ("bob", None, "dev"),
+        ("10:19:59", "id"): ("bob", None, "dev"), ("10:20:00", "id"): (None, None, "dev"),
+        ("09:59:59", "id"): (None, None, "dev"), ("10:00:01", ""): (None, None, "dev"), (None, "id"): (None, None, "dev")}
+
+
 def test_error_budget_burn_rate(spark, sf0001, sf001):
     got = assert_same(logs.error_budget_burn_rate(spark, sf0001), load("error_budget_burn_rate"), sf0001)
     assert got
