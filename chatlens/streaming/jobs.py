@@ -22,6 +22,7 @@ from chatlens.operators import alerts as A
 from chatlens.operators import metrics as M
 from chatlens.operators import raw_logs as R
 from chatlens.operators import requests as Q
+from chatlens.operators import sketches as K
 from chatlens.operators.logs import is_response_fact, usable_id
 from chatlens.operators.traces import classify_failed_stage
 from chatlens.plans.raw_logs import store_ingested
@@ -146,6 +147,22 @@ def stream_minute_panels(spark: SparkSession, root: str, out: str | None = None,
     return _panel_rows(minutes.read(spark)).select(*PANEL_COLUMNS)
 
 
+# Event log -> latency percentiles of hours and days --------------------------
+
+def stream_latency_percentiles(spark: SparkSession, root: str, out: str | None = None,
+                               max_files: int | None = None) -> DataFrame:
+    """Keep latency percentiles of hours and days current, within 1% of each value.
+
+    The stream stores how many responses of each minute fall into each latency bin.
+    Hours and days are added up from those counts, so no response is read again.
+    """
+    out = out or new_subdir(spark, "stream-latency-percentiles")
+    minutes = DayTable(f"{out}/minutes", ["bucket", "bin"], F.to_date("bucket"),
+                       K.latency_counts(_empty(spark, "service_logs")))
+    run_available(K.latency_counts(_source(spark, root, "service_logs", max_files)), out, minutes.update, "update")
+    return K.latency_by_period(minutes.read(spark))
+
+
 # Event log -> lifetime snapshot ---------------------------------------------
 
 def _snapshot_keys(logs: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def test_job_runs_on_empty_tables(spark, empty_root, name, fn):
 
 
 STREAMS = ["stream_scrubbed_logs", "stream_minute_panels", "stream_snapshot", "stream_failed_traces",
-           "stream_alerts", "stream_distinct_ids_approx", "stream_request_intake"]
+           "stream_alerts", "stream_distinct_ids_approx", "stream_request_intake", "stream_latency_percentiles"]
 
 
 @pytest.mark.parametrize("name", STREAMS)

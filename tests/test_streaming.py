@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from chatlens.operators import metrics as M
 from chatlens.operators import raw_logs as R
 from chatlens.operators import requests as Q
+from chatlens.operators import sketches
+from chatlens.operators.logs import response_facts
 from chatlens.sources.tables import LOG_COLUMNS, SCHEMAS
 from chatlens.streaming import jobs
 from tests.oracle import norm, same_rows
@@ -56,6 +58,31 @@ def test_minute_panels_stream_equals_batch(spark, sf0001, tmp_path):
     assert same_rows(rows(got), rows(want.select(*got.columns))) and got.count() > 100
 
 
+def test_latency_percentiles_of_periods(spark, sf0001, tmp_path):
+    found = run_in_two_steps(tmp_path, sf0001, "service_logs",
+                             lambda **kw: jobs.stream_latency_percentiles(spark, **kw)).collect()
+    latencies = {}
+    for r in response_facts(spark.read.parquet(f"{sf0001}/service_logs.parquet")).select(
+            F.date_format("ts", "yyyy-MM-dd HH").alias("hour"), "latency_ms").collect():
+        latencies.setdefault(("1 hour", r.hour), []).append(r.latency_ms)
+        latencies.setdefault(("1 day", r.hour[:10] + " 00"), []).append(r.latency_ms)
+    assert len(found) == len(latencies) > 20
+    for r in found:
+        values = sorted(latencies[r.period, f"{r.bucket:%Y-%m-%d %H}"])
+        assert r.n == len(values)
+        for percent, got in ((50, r.p50), (95, r.p95), (99, r.p99)):
+            exact = values[-(-len(values) * percent // 100) - 1]
+            assert abs(got - exact) <= 0.0100001 * abs(exact)
+
+
+def test_latency_bins_rise_with_the_value(spark):
+    values = [-10 ** 6, -7, -1, 0, 1, 2, 3, 99, 100, 30_000, 10 ** 10]
+    rows = (spark.createDataFrame([(v,) for v in values], "v long").withColumn("bin", sketches.latency_bin(F.col("v")))
+            .withColumn("back", sketches.bin_latency(F.col("bin"))).orderBy("v").collect())
+    assert [r.bin for r in rows] == sorted({r.bin for r in rows})
+    assert all(abs(r.back - r.v) <= 0.0100001 * abs(r.v) for r in rows)
+
+
 def test_snapshot_stream_equals_batch(spark, sf0001, tmp_path):
     got = run_in_two_steps(tmp_path, sf0001, "service_logs", lambda **kw: jobs.stream_snapshot(spark, **kw))
     want = M.metrics_snapshot(spark.read.parquet(f"{sf0001}/service_logs.parquet"))
