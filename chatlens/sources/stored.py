@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -83,8 +84,13 @@ class DayTable:
             return self.empty
         return spark.read.schema(self.empty.schema).parquet(*[self._folder(d, b) for d, b in days.items()])
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, self._current(spark))
+    def read(self, spark: SparkSession, days: Collection | None = None, before: int | None = None) -> DataFrame:
+        """The table, or only its rows of some ``days``, or as it was ``before`` a batch."""
+        current = self._current(spark, before)
+        if days is not None:
+            wanted = {str(day) for day in days}
+            current = {day: batch for day, batch in current.items() if day in wanted}
+        return self._read(spark, current)
 
     def _remove_replaced(self, spark: SparkSession, batch_id: int) -> None:
         for folder in [f for f, by in self.replaced.items() if by < batch_id]:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from chatlens.functions import timecols as tc
+from chatlens.operators import alert_runs as N
 from chatlens.operators import alerts as A
 from chatlens.operators import metrics as M
 from chatlens.operators import raw_logs as R
@@ -330,28 +331,43 @@ def stream_alerts(spark: SparkSession, root: str, out: str | None = None,
     """Evaluate the four alert rules as minutes close and revise on late rows.
 
     Per-minute rule inputs are aggregated in update mode and upserted by
-    minute; after each batch the rules run over the stored minutes and the
-    full episode set is written for that batch, together with the episodes
-    that started, fired or resolved since the previous batch and each
-    rule's current state (ok, pending, firing or resolved).
+    minute. Each day keeps its runs of breaching minutes, and a batch judges
+    only the days that its minutes can change. From the runs it writes the
+    full episode set, the episodes that started, fired or resolved since the
+    previous batch and each rule's current state (ok, pending, firing or
+    resolved).
     """
     out = out or new_subdir(spark, "stream-alerts")
     epath, cpath = f"{out}/episodes", f"{out}/changes"
-    empty_m = _minute_stream_aggregate(_empty(spark, "service_logs"))
-    empty_e = A.all_alerts_from_minutes(empty_m)
-    stored_minutes = DayTable(f"{out}/minutes", ["m"], F.floor(F.col("m") / 1440), empty_m)
+    stored_minutes = DayTable(f"{out}/minutes", ["m"], N.day_number(),
+                              _minute_stream_aggregate(_empty(spark, "service_logs")))
+    # A day is one row here, so a file holds about a month.
+    stored_runs = DayTable(f"{out}/runs", ["day_no"], F.floor(F.col("day_no") / 32), spark.createDataFrame([], N.DAY_ROWS))
+    empty_e = N.episodes_of(N.joined_runs(stored_runs.empty))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = store(batch, "minutes")
         stored_minutes.update(batch, batch_id)
-        minutes = stored_minutes.read(spark)
-        current = A.all_alerts_from_minutes(minutes).checkpoint()
+        fact = F.when(F.col("facts") > 0, F.col("m"))
+        new = batch.agg(F.collect_set(N.day_number()).alias("days"), F.min(fact).alias("first")).first()
+        known = stored_runs.read(spark, before=batch_id).agg(F.min("first_fact")).first()[0]
+        changed, first = set(new.days), min((m for m in (known, new.first) if m is not None), default=None)
+        if known is not None and first < known:
+            # The cost rule begins 25 hours after the first response, which is now an earlier one.
+            changed.add(known // N.DAY)
+        if changed:
+            judged = N.days_to_judge(changed)
+            minutes = stored_minutes.read(spark, N.days_to_read(judged))
+            stored_runs.update(N.runs_by_day(minutes, judged, first), batch_id)
+        runs = N.joined_runs(stored_runs.read(spark)).checkpoint()
+        current = N.episodes_of(runs)
         write_batch(current, epath, batch_id)
         stored = _read(spark, epath, empty_e)
         previous = stored.where(F.col("batch_id") < batch_id)
         last = previous.agg(F.max("batch_id").alias("_b"))
         before = previous.join(last, previous["batch_id"] == last["_b"]).select(*empty_e.columns)
         write_batch(current.exceptAll(before), cpath, batch_id)
-        write_batch(A.rule_states(minutes), f"{out}/states", batch_id)
+        write_batch(N.states_of(runs), f"{out}/states", batch_id)
 
     run_available(_minute_stream_aggregate(_source(spark, root, "service_logs", max_files)), out, handle, "update")
     stored = _read(spark, epath, empty_e)

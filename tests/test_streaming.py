@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from chatlens.operators import alert_runs, alerts
 from chatlens.operators import metrics as M
 from chatlens.operators import raw_logs as R
 from chatlens.operators import requests as Q
@@ -130,6 +131,46 @@ def test_alerts_stream_equals_batch(spark, sf0001, tmp_path):
     assert same_rows(rows(got), rows(want)) and rows(want)
 
 
+def _made_minutes(spark, minutes):
+    """Made-up measures: minute -> (failed, ok, cost, p95)."""
+    rows = [(m, failed, ok, ok, cost if ok else None, 0.9 * ok, ok, p95 if ok else None)
+            for m, (failed, ok, cost, p95) in sorted(minutes.items())]
+    return spark.createDataFrame(rows, "m long, failed long, ok long, facts long, cost double, q_sum double, "
+                                       "q_n long, p95 double")
+
+
+def test_alert_runs_judged_day_by_day(spark):
+    """Days judged one batch after the other give the episodes of all minutes at once."""
+    draw = random.Random(5)
+    day = alert_runs.DAY
+    minutes, day_rows, first = {}, {}, None
+    # Days arrive out of order: the first one last, which moves the start of the cost rule.
+    for batch, days in enumerate([(3, 4), (7,), (3, 6), (1,)]):
+        new = {}
+        for d in days:
+            for m in range(d * day, (d + 1) * day):
+                # Bursts of cost, errors and latency, some of them across midnight.
+                burst = (m + 700) // 90 % 8 == batch
+                if draw.random() < (0.99 if burst else 0.3):
+                    new[m] = (1, int(draw.random() < 0.99), 9.0, 9000.0) if burst else (0, 2, 1.0, 50.0)
+        minutes |= new
+        facts = [m for m, (_, ok, *_) in new.items() if ok]
+        changed = {m // day for m in new}
+        if first is not None and min(facts) < first:
+            changed.add(first // day)
+        first = min(facts + ([] if first is None else [first]))
+        judged = alert_runs.days_to_judge(changed)
+        read = set(alert_runs.days_to_read(judged))
+        near = _made_minutes(spark, {m: v for m, v in minutes.items() if m // day in read})
+        day_rows |= {r.day_no: r for r in alert_runs.runs_by_day(near, judged, first).collect()}
+        runs = alert_runs.joined_runs(spark.createDataFrame(list(day_rows.values()), alert_runs.DAY_ROWS)).checkpoint()
+        everything = _made_minutes(spark, minutes).checkpoint()
+        found = rows(alert_runs.episodes_of(runs))
+        assert same_rows(found, rows(alerts.all_alerts_from_minutes(everything)))
+    assert same_rows(rows(alert_runs.states_of(runs)), rows(alerts.rule_states(everything)))
+    assert {r[0] for r in found} == {"high_latency_p95", "high_error_rate", "cost_budget_spike"}
+
+
 def test_distinct_ids_stream_within_bound(spark, sf0001, tmp_path):
     got = run_in_two_steps(tmp_path, sf0001, "service_logs",
                            lambda **kw: jobs.stream_distinct_ids_approx(spark, **kw))
