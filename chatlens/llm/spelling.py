@@ -63,11 +63,12 @@ def near_words(words: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``words`` (word, n), each once, that one inserted, deleted or replaced letter separates.
 
     ``a`` and ``b`` are structs of word and n. Words meet where they share a signature
-    and are then compared.
+    and are then compared. There are many signatures to a word, which Spark's estimate of
+    their size leaves out; the hint keeps it from sending them all to the driver.
     """
     signed = with_signatures(words).select("signature", F.struct("word", "n").alias("a"))
     others = signed.select("signature", F.col("a").alias("b"))
-    return (signed.join(others, "signature").where("a.word < b.word")
+    return (signed.join(others.hint("merge"), "signature").where("a.word < b.word")
             .where(F.levenshtein(F.col("a.word"), F.col("b.word"), 1) == 1).select("a", "b").distinct())
 
 
@@ -75,11 +76,12 @@ def follow_forms(words: DataFrame) -> DataFrame:
     """Add root: the last word reached from each word over column ``form``, or the word itself.
 
     Every pass doubles the steps taken, so passes grow with the logarithm of the longest chain.
+    Stored words are small files but many rows, hence the hint against a broadcast.
     """
     reached = store(words.withColumn("root", F.coalesce("form", "word")), "roots")
     while True:
         steps = reached.where("form is not null").select(F.col("word").alias("root"), F.col("root").alias("next"))
-        reached = store(reached.join(steps, "root", "left").withColumn("moved", F.col("next").isNotNull())
+        reached = store(reached.join(steps.hint("merge"), "root", "left").withColumn("moved", F.col("next").isNotNull())
                         .withColumn("root", F.coalesce("next", "root")).drop("next"), "roots")
         if reached.where("moved").isEmpty():
             return reached.drop("moved")
@@ -103,7 +105,7 @@ def group_spellings(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: in
                 "word"))).alias("best")))
     form_n = -F.col("best.less")
     is_variant = form_n >= ratio * F.col("n")
-    formed = words.join(best, "word", "left").select(
+    formed = words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(is_variant, F.col("best.word")).alias("form"),
         F.when(is_variant, form_n).alias("form_n"))
     return follow_forms(formed)

@@ -42,3 +42,12 @@ def test_only_ascii_letters_are_lower_cased(spark):
     docs = spark.createDataFrame([("ÉCOLES écoles " * 3,)], "text string")
     assert {r.word for r in spelling.group_spellings(docs).collect()} == {"Écoles", "écoles"}
     assert spelling.group_spellings(docs.limit(0)).count() == 0
+
+
+def test_no_join_collects_words_on_the_driver(spark, capsys):
+    # Small enough for Spark to choose a broadcast by itself.
+    words = spark.createDataFrame([("spelling", 9), ("speling", 3)], "word string, n long")
+    pairs = spelling.near_words(words)
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [(p.a.word, p.b.word) for p in pairs.collect()] == [("speling", "spelling")]
