@@ -5,7 +5,7 @@ from chatlens.operators import logs as L
 from chatlens.operators import traces
 from chatlens.plans import logs
 from chatlens.plans.reference_sql import load
-from chatlens.sources.tables import SCHEMAS
+from chatlens.sources.tables import SCHEMAS, SERVICE_LOGS
 from tests.oracle import assert_same
 
 WITH_SQL = ["trailing_window", "select_events", "filter_min_level", "ordered_logs", "dedupe_log_events",
@@ -170,3 +170,14 @@ def test_failures_without_an_id_pair_with_all_their_arrivals(spark):
     table = rows.select("event", "correlation_id", F.timestamp_seconds("s").alias("ts"), *missing)
     found = traces.failed_traces(table)
     assert found.where("arrival_ts is not null").count() == 80 and found.count() == 81
+
+
+def test_copies_are_counted_after_the_shuffle(spark, capsys):
+    row = {"event": "response_sent", "level": "info"}
+    lines = spark.createDataFrame([row | {"cost_usd": c} for c in (0.0, -0.0, 1.5)] + [row] * 2, SERVICE_LOGS)
+    found = L.dedupe_log_events(lines)
+    assert sorted((r.cost_usd or 0, r.copies) for r in found.collect()) == [(0, 2), (0, 2), (1.5, 1)]
+    capsys.readouterr()
+    lines.transform(L.dedupe_log_events).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
