@@ -4,11 +4,14 @@ stage timings, the served-request table and what it writes to logs and traces.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions import pii
 from chatlens.functions import scoring as sc
+from chatlens.session import store
 from chatlens.sources.json_text import with_json_description
 
 # Checks of a request body, in the order their names are reported.
@@ -170,9 +173,9 @@ def serve_valid_requests(valid: DataFrame, generations: DataFrame, corpus: DataF
     """Per valid request with a model output: retrieval, tokens, cost, quality,
     stage timings, anomaly flags and outcome (internal columns kept).
 
-    Extra columns: received_at, message, answer, error_message, docs,
-    retrieval_ms, stage times and prompt_chars, used to build log events
-    and spans.
+    Extra columns: received_at, message, answer, their previews,
+    error_message, docs, retrieval_ms and stage times, used to build log
+    events and spans.
     """
     rows = retrieve_by_keyword(valid, corpus)
     # One de-duplicated pass over the model outputs gives both the outputs
@@ -199,7 +202,8 @@ def serve_valid_requests(valid: DataFrame, generations: DataFrame, corpus: DataF
         F.when(ok, cost).alias("cost_usd"), F.when(ok, quality).alias("quality_score"),
         F.when(ok, F.coalesce(F.col("retrieval_ms") > sc.SLOW_RETRIEVAL_MS, F.lit(False))).alias("slow_retrieval"),
         F.when(ok, F.coalesce(tokens_out > sc.COST_SPIKE_TOKENS, F.lit(False))).alias("cost_spike"),
-        "received_at", "message", "answer", "error_message", "docs", "parse_ms", "retrieval_ms", "llm_call_ms",
+        "received_at", "message", "answer", pii.safe_preview(F.col("message")).alias("message_preview"),
+        pii.safe_preview(F.col("answer")).alias("answer_preview"), "error_message", "docs", "parse_ms", "retrieval_ms", "llm_call_ms",
         "quality_check_ms", "post_process_ms", "total_ms")
 
 
@@ -290,77 +294,63 @@ def trace_table(served: DataFrame) -> DataFrame:
     status = (F.when(F.coalesce(F.col("cost_spike"), F.lit(False)), F.lit("cost_spike"))
               .when(F.coalesce(F.col("slow_retrieval"), F.lit(False)), F.lit("rag_slow"))
               .when(F.col("status") == "failed", F.col("error_type")))
-    null_s, null_l, null_i = F.lit(None).cast("string"), F.lit(None).cast("long"), F.lit(None).cast("int")
-
-    def span(name, depth, parent, doc_count=null_i, preview=null_s, uin=null_l, uout=null_l,
-             level=null_s, message=null_s, duration=null_l):
-        sid = F.concat(trace_id, F.lit("/"), F.lit(name))
-        return F.struct(sid.alias("span_id"), parent.alias("parent_span_id"), F.lit(name).alias("span_name"),
-                        F.lit(depth).alias("depth"), doc_count.alias("doc_count"),
-                        preview.alias("query_preview"), uin.alias("usage_input"), uout.alias("usage_output"),
-                        level.alias("level"), message.alias("status_message"), duration.alias("duration_ms"))
-
-    root = F.concat(trace_id, F.lit("/http_chat"))
-    gen = F.concat(trace_id, F.lit("/generation"))
-    spans = F.array(
-        span("http_chat", 0, null_s),
-        span("generation", 1, root, doc_count=F.when(ok, F.size("docs")).cast("int"),
-             preview=F.when(ok, pii.safe_preview(F.col("message"))),
-             uin=F.when(ok, F.col("tokens_in")), uout=F.when(ok, F.col("tokens_out")),
-             level=F.when(status.isNotNull(), F.lit("ERROR")).otherwise(F.lit("DEFAULT")), message=status),
-        span("rag_retrieval", 2, gen, duration=F.col("retrieval_ms")))
-    rows = served.select("request_id", trace_id.alias("trace_id"), "correlation_id", "user_id_hash",
-                         "session_id", F.array(F.lit("lab"), F.col("feature"), F.col("model")).alias("tags"),
-                         F.inline(spans))
-    return rows.select(*SPAN_COLUMNS)
-
-
-def span_tree_paths(spans: DataFrame, checkpoint: bool = True) -> DataFrame:
+    names = ["http_chat", "generation", "rag_retrieval"]
+    # Only names go through the generator, so a reader of few columns computes only those.
+    rows = served.select("*", F.posexplode(F.array(*[F.lit(n) for n in names])).alias("_depth", "span_name"))
+    parent = F.get(F.array(*[F.lit(n) for n in names]), F.col("_depth") - 1)
+
+    def on(name: str, value: Column) -> Column:
+        return F.when(F.col("span_name") == name, value)
+
+    level = F.when(status.isNotNull(), F.lit("ERROR")).otherwise(F.lit("DEFAULT"))
+    return rows.select(
+        "request_id", trace_id.alias("trace_id"), F.concat(trace_id, F.lit("/"), "span_name").alias("span_id"),
+        F.concat(trace_id, F.lit("/"), parent).alias("parent_span_id"), "span_name", F.col("_depth").alias("depth"),
+        "correlation_id", "user_id_hash", "session_id",
+        F.array(F.lit("lab"), F.col("feature"), F.col("model")).alias("tags"),
+        on("generation", F.when(ok, F.size("docs"))).alias("doc_count"),
+        on("generation", F.when(ok, F.col("message_preview"))).alias("query_preview"),
+        on("generation", F.when(ok, F.col("tokens_in"))).alias("usage_input"),
+        on("generation", F.when(ok, F.col("tokens_out"))).alias("usage_output"),
+        on("generation", level).alias("level"), on("generation", status).alias("status_message"),
+        on("rag_retrieval", F.col("retrieval_ms")).alias("duration_ms")).select(*SPAN_COLUMNS)
+
+
+def span_tree_paths(spans: DataFrame) -> DataFrame:
     """Root, depth and name path of each span by following parent links.
 
     Each round joins every unresolved span with its current ancestor, so
-    the number of rounds is the greatest depth. A chain that reaches a
+    the number of rounds is the greatest depth. The links are stored once and
+    a round stores only what it resolved or goes on with. A chain that reaches a
     missing parent, or is still open after as many hops as its trace has
     spans (a loop), gets nulls.
     """
-    if checkpoint:
-        from chatlens.session import shared_dir
-        shared_dir(spans.sparkSession)
-    nodes = spans.select("request_id", "span_id", "parent_span_id", "span_name")
-    sizes = nodes.groupBy("request_id").agg(F.count(F.lit(1)).alias("_size"))
-    state = nodes.join(sizes, "request_id").select(
-        "request_id", "span_id", "span_name", "_size",
-        F.col("parent_span_id").alias("_cur"), F.array(F.col("span_name")).alias("_path"),
-        F.lit(0).alias("_depth"),
-        F.when(F.col("parent_span_id").isNull(), F.lit("done")).alias("_state"))
-    parents = nodes.select(F.col("request_id").alias("_pr"), F.col("span_id").alias("_pid"),
-                           F.col("parent_span_id").alias("_pparent"), F.col("span_name").alias("_pname"))
-    rounds = 0
+    nodes = store(spans.select("request_id", "span_id", "parent_span_id", "span_name"), "spans")
+    parents = nodes.select("request_id", F.col("span_id").alias("_cur"), F.lit(True).alias("_found"),
+                           F.col("parent_span_id").alias("_next"), F.col("span_name").alias("_name"))
+    def resolved(rows: DataFrame, good: Column, depth: int) -> DataFrame:
+        return rows.select("request_id", "span_name", F.when(good, F.lit(depth)).alias("depth"),
+                           F.when(good, F.array_join("_path", "/")).alias("path"),
+                           F.when(good, F.get("_path", F.lit(0))).alias("root_name"))
+
+    size = F.count(F.lit(1)).over(Window.partitionBy("request_id"))
+    started = nodes.where("request_id is not null").withColumn("_path", F.array("span_name"))
+    finished = [resolved(started.where("parent_span_id is null"), F.lit(True), 0)]
+    pending = started.withColumn("_size", size).where("parent_span_id is not null").select(
+        "request_id", "span_name", "_size", F.col("parent_span_id").alias("_cur"), "_path")
+    depth = 0
     while True:
-        pending = state.where(F.col("_state").isNull())
+        depth += 1
+        # Many ids may take few bytes on disk, hence the hint against a broadcast.
+        step = store(pending.join(parents.hint("merge"), ["request_id", "_cur"], "left").select(
+            "request_id", "span_name", "_size", F.col("_next").alias("_cur"),
+            F.concat(F.array("_name"), "_path").alias("_path"),
+            (F.col("_found") & F.col("_next").isNull()).alias("_done"),
+            (F.col("_next").isNotNull() & (F.lit(depth) < F.col("_size"))).alias("_open")), "span-paths")
+        finished.append(resolved(step.where("not _open"), F.col("_done"), depth))
+        pending = step.where("_open").select("request_id", "span_name", "_size", "_cur", "_path")
         if pending.isEmpty():
-            break
-        rounds += 1
-        step = pending.join(parents, (F.col("request_id") == F.col("_pr")) & (F.col("_cur") == F.col("_pid")), "left")
-        depth = F.col("_depth") + 1
-        step = step.select(
-            "request_id", "span_id", "span_name", "_size",
-            F.col("_pparent").alias("_cur"),
-            F.when(F.col("_pid").isNotNull(), F.concat(F.array(F.col("_pname")), F.col("_path")))
-            .otherwise(F.col("_path")).alias("_path"),
-            depth.alias("_depth"),
-            F.when(F.col("_pid").isNull(), F.lit("broken"))
-            .when(F.col("_pparent").isNull(), F.lit("done"))
-            .when(depth >= F.col("_size"), F.lit("loop")).alias("_state"))
-        state = state.where(F.col("_state").isNotNull()).unionByName(step)
-        if checkpoint:
-            state = state.checkpoint()
-    good = F.col("_state") == "done"
-    return state.select(
-        "request_id", "span_name",
-        F.when(good, F.col("_depth")).cast("int").alias("depth"),
-        F.when(good, F.array_join(F.col("_path"), "/")).alias("path"),
-        F.when(good, F.element_at(F.col("_path"), 1)).alias("root_name"))
+            return reduce(DataFrame.unionByName, finished)
 
 
 def retrieval_hit_rate(requests: DataFrame, corpus: DataFrame) -> DataFrame:

@@ -314,6 +314,14 @@ def test_span_paths_with_broken_links(spark):
                    (2, "loop2"): (None, None, None)}
 
 
+def test_span_links_are_read_without_redacting_previews(spark, sf0001, capsys):
+    spans = Q.trace_table(plans.served_requests(spark, sf0001))
+    spans.select("request_id", "span_id", "parent_span_id", "span_name").explain()
+    assert "REDACTED" not in capsys.readouterr().out
+    spans.explain()
+    assert "REDACTED" in capsys.readouterr().out
+
+
 def test_ingest_and_serve_write_without_duplicates(spark, sf0001, tmp_path):
     out = str(tmp_path / "req")
     first = plans.ingest_chat_requests(spark, sf0001, out=out).count()
