@@ -186,8 +186,8 @@ def safe_preview(text: Column, max_len: int = 80, rules: Sequence[tuple] | None
     '...' is appended only when the text was cut.
     """
     flat = F.replace(strip_unicode(redact(text, rules)), F.lit("\n"), F.lit(" "))
-    return F.when(F.length(flat) > F.lit(max_len),
-                  F.concat(F.substring(flat, 1, max_len), F.lit("..."))).otherwise(flat)
+    # One replacement reads the redacted text once; a condition on its length would redact again.
+    return F.regexp_replace(flat, F.lit(f"(?s)^(.{{{max_len}}}).+$"), F.lit("$1..."))
 
 
 def pseudonym(user_id: Column, digits: int = 12) -> Column:

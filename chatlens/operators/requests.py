@@ -242,7 +242,7 @@ def request_log_events(served: DataFrame, env: str = "dev") -> DataFrame:
                         ans.alias("answer_preview"), detail.alias("detail"))
 
     cost = F.col("cost_usd").cast("double")
-    msg_preview = pii.safe_preview(F.col("message"))
+    msg_preview = F.col("message_preview")
     events = F.array(
         event("request_received", "info", "api", F.col("received_at"), msg=msg_preview),
         F.when(F.coalesce(F.col("slow_retrieval"), F.lit(False)),
@@ -254,7 +254,7 @@ def request_log_events(served: DataFrame, env: str = "dev") -> DataFrame:
         F.when(F.col("status") == "ok",
                event("response_sent", "info", "api", at(done), latency=F.col("latency_ms"),
                      tin=F.col("tokens_in"), tout=F.col("tokens_out"), cost=cost,
-                     quality=F.col("quality_score"), ans=pii.safe_preview(F.col("answer"))))
+                     quality=F.col("quality_score"), ans=F.col("answer_preview")))
         .otherwise(event("request_failed", "error", "api", at(done), error=F.col("error_type"),
                          detail=F.col("error_message"), msg=msg_preview)))
     kept = F.filter(events, lambda e: e.isNotNull())

@@ -13,6 +13,7 @@ from chatlens.functions import pii
 from chatlens.functions.scoring import FALLBACK_DOCUMENT
 from chatlens.operators import requests as Q
 from chatlens.plans import requests as plans
+from chatlens.session import store
 
 PY_RULES = [(name, re.compile(p, re.IGNORECASE if ci else 0)) for name, p, ci in pii.DEFAULT_RULES]
 
@@ -322,6 +323,19 @@ def test_span_links_are_read_without_redacting_previews(spark, sf0001, capsys):
     assert "REDACTED" in capsys.readouterr().out
 
 
+def test_previews_redact_a_text_once(spark, capsys):
+    spark.range(1).select(pii.safe_preview(F.col("id").cast("string")).alias("preview")).explain()
+    # Texts with and without digits have a chain of rules each.
+    assert capsys.readouterr().out.count("[REDACTED_VN_ADDRESS]") == 2
+
+
+def test_events_and_spans_share_stored_previews(spark, sf0001, capsys):
+    served = store(plans.served_requests(spark, sf0001), "served")
+    Q.request_log_events(served).explain()
+    Q.trace_table(served).explain()
+    assert "REDACTED" not in capsys.readouterr().out
+
+
 def test_ingest_and_serve_write_without_duplicates(spark, sf0001, tmp_path):
     out = str(tmp_path / "req")
     first = plans.ingest_chat_requests(spark, sf0001, out=out).count()
